@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.jobs.common import clean_table
-from curbside.operators.outcomes import slot_rank_frequency
+from curbside.operators.outcomes import request_count, slot_rank_frequency
 
 
-def _requests_per(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("requests"))
+def _requests_per(df: DataFrame, keys: list[str], weight: str | None = None) -> DataFrame:
+    return df.groupBy(*keys).agg(request_count(weight).alias("requests"))
 
 
 def _per_sql(keys: str) -> str:
@@ -46,8 +46,7 @@ CHART_STATUS_SQL = _per_sql("status")
 
 def chart_hour_stacked(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests per hour and status, with each hour's total."""
-    counts = _requests_per(clean_table(spark, base_dir), ["req_hour", "status"])
-    return counts.withColumn("hour_total", F.sum("requests").over(Window.partitionBy("req_hour")))
+    return chart_tables(clean_table(spark, base_dir))["chart_hour_stacked"]
 
 
 CHART_HOUR_STACKED_SQL = f"""
@@ -91,9 +90,7 @@ CHART_STATUS_BY_PICKUP_SQL = _per_sql("status, pickup_point")
 
 def chart_status_by_slot_pickup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests per slot, status and pickup point, with each (slot, status) bar's total."""
-    counts = _requests_per(clean_table(spark, base_dir), ["req_slot", "status", "pickup_point"])
-    bar = Window.partitionBy("req_slot", "status")
-    return counts.withColumn("bar_total", F.sum("requests").over(bar))
+    return chart_tables(clean_table(spark, base_dir))["chart_status_by_slot_pickup"]
 
 
 CHART_STATUS_BY_SLOT_PICKUP_SQL = f"""
@@ -103,20 +100,20 @@ FROM ({_per_sql("req_slot, status, pickup_point")})
 """
 
 
-def chart_tables(clean: DataFrame) -> dict[str, DataFrame]:
-    """All chart tables of one clean table, for jobs that write them together."""
-    counts_hs = _requests_per(clean, ["req_hour", "status"])
-    counts_ssp = _requests_per(clean, ["req_slot", "status", "pickup_point"])
+def chart_tables(clean: DataFrame, weight: str | None = None) -> dict[str, DataFrame]:
+    """All chart tables of one clean table (or of its counts in ``weight``)."""
+    counts_hs = _requests_per(clean, ["req_hour", "status"], weight)
+    counts_ssp = _requests_per(clean, ["req_slot", "status", "pickup_point"], weight)
     return {
-        "chart_rank_frequency": slot_rank_frequency(clean).select("rank", "requests"),
-        "chart_status": _requests_per(clean, ["status"]),
+        "chart_rank_frequency": slot_rank_frequency(clean, weight=weight).select("rank", "requests"),
+        "chart_status": _requests_per(clean, ["status"], weight),
         "chart_hour_stacked": counts_hs.withColumn(
             "hour_total", F.sum("requests").over(Window.partitionBy("req_hour"))
         ),
-        "chart_status_by_slot": _requests_per(clean, ["status", "req_slot"]),
-        "chart_status_by_hour": _requests_per(clean, ["status", "req_hour"]),
-        "chart_status_by_weekday": _requests_per(clean, ["status", "req_weekday"]),
-        "chart_status_by_pickup": _requests_per(clean, ["status", "pickup_point"]),
+        "chart_status_by_slot": _requests_per(clean, ["status", "req_slot"], weight),
+        "chart_status_by_hour": _requests_per(clean, ["status", "req_hour"], weight),
+        "chart_status_by_weekday": _requests_per(clean, ["status", "req_weekday"], weight),
+        "chart_status_by_pickup": _requests_per(clean, ["status", "pickup_point"], weight),
         "chart_status_by_slot_pickup": counts_ssp.withColumn(
             "bar_total", F.sum("requests").over(Window.partitionBy("req_slot", "status"))
         ),

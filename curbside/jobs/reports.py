@@ -353,3 +353,31 @@ FROM (SELECT *, epoch_us(drop_ts - request_ts) / 60000000.0 AS m FROM clean_requ
         AND drop_ts >= request_ts)
 GROUP BY ALL
 """
+
+
+def report_tables(df: DataFrame, weight: str | None = None) -> dict[str, DataFrame]:
+    """The twelve reports of a clean table, or of its request counts in column ``weight``.
+
+    With a pre-aggregated input (one row per key combination and status, the
+    count in ``weight``) every report is a roll-up of that small table.
+    """
+    def counts(keys: list[str]) -> DataFrame:
+        return oc.outcome_counts(df, keys, weight=weight).select(*keys, *_COUNTS)
+
+    def ratios(keys: list[str]) -> DataFrame:
+        return oc.outcome_ratios(df, keys, weight=weight).select(*keys, *_COUNTS, *_RATIOS)
+
+    return {
+        "slot_rank_frequency": oc.slot_rank_frequency(df, weight=weight).select("req_slot", "requests", "rank"),
+        "status_totals": oc.status_totals(df, weight=weight),
+        "success_percentage": oc.success_percentage(df, weight=weight),
+        "outcomes_by_slot": counts(["req_slot"]),
+        "outcomes_by_hour": counts(["req_hour"]),
+        "outcomes_by_weekday": counts(["req_weekday"]),
+        "outcomes_by_pickup": counts(["pickup_point"]),
+        "outcomes_by_pickup_slot": counts(["req_slot", "pickup_point"]),
+        "ratios_by_hour": ratios(["req_hour"]),
+        "ratios_by_slot": ratios(["req_slot"]),
+        "ratios_by_weekday": ratios(["req_weekday"]),
+        "ratios_by_pickup_slot": ratios(["req_slot", "pickup_point"]),
+    }
