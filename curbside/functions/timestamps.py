@@ -91,3 +91,16 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
     mins = F.extract(F.lit("MINUTE"), gap).cast("double")
     secs = F.extract(F.lit("SECOND"), gap).cast("double")
     return days * 1440.0 + hours * 60.0 + mins + secs / 60.0
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The ``timestamp_ntz`` at the start of a timestamp's clock hour."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def week_start(ts: Column | str) -> Column:
+    """The Monday on or before a timestamp's date."""
+    d = F.to_date(_col(ts))
+    # dayofweek: 1 = Sunday ... 7 = Saturday; days since Monday = (dayofweek + 5) % 7.
+    return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
