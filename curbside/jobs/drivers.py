@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from curbside.functions.labels import CANCELLED, COMPLETED
 from curbside.functions.ratios import half_even_ratio
 from curbside.jobs.common import clean_table, roster
+from curbside.operators.membership import keep_members
 
 
 def _status_count(label: str) -> Column:
@@ -68,12 +69,12 @@ def driver_roster_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean requests whose driver is not on the roster.
 
     Requests are semi-joined to the set of unknown ids, which holds only ids
-    off the roster (the hot account is on it); adaptive execution broadcasts
-    that set when its measured size is small and shuffles otherwise.
+    off the roster (the hot account is on it); the set is broadcast when its
+    counted size is under a bound and shuffled otherwise.
     """
     clean = clean_table(spark, base_dir)
     unknown = unknown_driver_ids(clean, roster(spark, base_dir))
-    return clean.join(unknown, "driver_id", "left_semi").select("request_id", "driver_id")
+    return keep_members(clean, "driver_id", unknown).select("request_id", "driver_id")
 
 
 def driver_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from curbside.jobs import charts, drivers, exports, profiling, reports, tables, timeline
+from curbside.jobs import changes, charts, drivers, exports, profiling, quality, reports, tables, timeline
 from curbside.jobs.common import CLEAN_REQUESTS_SQL, with_clean_requests
 from curbside.plans.master import MASTER_TABLE_SQL
 
@@ -86,6 +86,9 @@ CASES = {
     "trips_in_progress_hourly": (timeline.trips_in_progress_hourly, W(timeline.TRIPS_IN_PROGRESS_HOURLY_SQL)),
     "driver_shift_sessions": (timeline.driver_shift_sessions, W(timeline.DRIVER_SHIFT_SESSIONS_SQL)),
     "no_car_streaks": (timeline.no_car_streaks, W(timeline.NO_CAR_STREAKS_SQL)),
+    "request_quality_gate": (quality.request_quality_gate, quality.REQUEST_QUALITY_GATE_SQL),
+    "request_updates_merge": (changes.request_updates_merge, changes.REQUEST_UPDATES_MERGE_SQL),
+    "request_version_history": (changes.request_version_history, changes.REQUEST_VERSION_HISTORY_SQL),
 }
 
 TABLES = ("ride_requests", "request_updates", "request_exports", "drivers")
