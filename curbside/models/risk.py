@@ -47,14 +47,15 @@ def risk_pipeline(max_iter: int = 200) -> Pipeline:
     return Pipeline(stages=stages)
 
 
-def train(clean: DataFrame) -> PipelineModel:
-    return risk_pipeline().fit(with_features(training_cells(clean)))
+def train(cells: DataFrame) -> PipelineModel:
+    """Fit the model on the weighted cells of ``training_cells``."""
+    return risk_pipeline().fit(with_features(cells))
 
 
-def score(model: PipelineModel, clean: DataFrame) -> DataFrame:
+def score(model: PipelineModel, cells: DataFrame) -> DataFrame:
     """Every cell that occurs among the training rows with its requests and failure probability."""
-    cells = training_cells(clean).groupBy(*CELL_KEYS).agg(F.sum("weight").cast("bigint").alias("requests"))
-    scored = model.transform(with_features(cells))
+    per_cell = cells.groupBy(*CELL_KEYS).agg(F.sum("weight").cast("bigint").alias("requests"))
+    scored = model.transform(with_features(per_cell))
     return scored.select(
         *CELL_KEYS,
         "requests",
