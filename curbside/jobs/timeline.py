@@ -18,6 +18,7 @@ from curbside.functions.ratios import half_even_ratio, ratio_columns
 from curbside.functions.timestamps import hour_start, minutes_between, week_start
 from curbside.jobs.common import clean_table
 from curbside.operators.sequence import sequence_scan, time_bucket
+from curbside.storage import new_run_dir, write_table
 
 
 def _count_of(label: str) -> F.Column:
@@ -78,6 +79,7 @@ def completed_trips(clean: DataFrame) -> DataFrame:
 def driver_turnaround_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Minutes from each completed trip's drop-off to the same driver's next trip request."""
     trips = completed_trips(clean_table(spark, base_dir)).select("driver_id", "request_id", "request_ts", "drop_ts")
+    trips = write_table(trips, f"{new_run_dir(spark, 'driver_turnaround_gaps')}/trips")
     scanned = sequence_scan(trips, ["driver_id"], ["request_ts", "request_id"], carry=["request_id", "request_ts"])
     return scanned.where(F.col("next_request_id").isNotNull()).select(
         "driver_id",
@@ -97,6 +99,10 @@ def driver_overlapping_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     count grows with the number of trips, never with pairs.
     """
     trips = completed_trips(clean_table(spark, base_dir)).where(F.col("drop_ts") >= F.col("request_ts"))
+    trips = write_table(
+        trips.select("driver_id", "request_id", "request_ts", "drop_ts"),
+        f"{new_run_dir(spark, 'driver_overlapping_trips')}/trips",
+    )
     counts = trips.groupBy("driver_id").agg(F.count(F.lit(1)).alias("trips"))
     spans = trips.where(F.col("drop_ts") > F.col("request_ts")).select("driver_id", "request_id", "request_ts", "drop_ts")
     events = spans.select(
@@ -163,7 +169,8 @@ def trips_in_progress_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 def driver_shift_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 120) -> DataFrame:
     """Each driver's requests split into sessions at pauses longer than ``gap_minutes``."""
     clean = clean_table(spark, base_dir).where(F.col("driver_id").isNotNull() & F.col("request_ts").isNotNull())
-    reqs = clean.select("driver_id", "request_id", "request_ts", "status")
+    run = new_run_dir(spark, "driver_shift_sessions")
+    reqs = write_table(clean.select("driver_id", "request_id", "request_ts", "status"), f"{run}/requests")
     order = ["request_ts", "request_id"]
     with_prev = sequence_scan(reqs, ["driver_id"], order, carry=["request_ts"])
     starts = with_prev.withColumn(
@@ -174,6 +181,7 @@ def driver_shift_sessions(spark: SparkSession, base_dir: str, gap_minutes: int =
             F.lit(1),
         ).otherwise(F.lit(0)),
     ).drop("prev_request_ts", "next_request_ts")
+    starts = write_table(starts, f"{run}/session_starts")
     numbered = sequence_scan(starts, ["driver_id"], order, sums={"session_no": F.col("_starts")})
     return numbered.groupBy("driver_id", "session_no").agg(
         F.min("request_ts").alias("session_start"),
@@ -195,7 +203,10 @@ def no_car_streaks(spark: SparkSession, base_dir: str, min_length: int = 5, widt
     clean = clean_table(spark, base_dir).where(
         F.col("pickup_point").isNotNull() & F.col("request_ts").isNotNull() & F.col("status").isNotNull()
     )
-    reqs = clean.select("pickup_point", "request_id", "request_ts", "status")
+    reqs = write_table(
+        clean.select("pickup_point", "request_id", "request_ts", "status"),
+        f"{new_run_dir(spark, 'no_car_streaks')}/requests",
+    )
     is_no_car = (F.col("status") == F.lit(NO_CARS)).cast("int")
     positioned = sequence_scan(
         reqs,

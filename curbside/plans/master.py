@@ -71,9 +71,15 @@ def grain_lookup(fine: DataFrame, grain: str) -> DataFrame:
     return rolled.select(*cols)
 
 
-def master_table(clean: DataFrame) -> DataFrame:
-    """The 34-column master table of a clean request table."""
-    fine = fine_grain_counts(clean)
+def master_table(clean: DataFrame, fine: DataFrame | None = None) -> DataFrame:
+    """The 34-column master table of a clean request table.
+
+    ``fine`` is the finest-grain count table; when not given it is computed
+    and cached, so the five roll-ups read the request rows once between them.
+    Callers that pass their own may unpersist it after the master table is
+    written.
+    """
+    fine = fine if fine is not None else fine_grain_counts(clean).persist()
     out = clean
     for grain, keys in GRAINS.items():
         lookup = F.broadcast(grain_lookup(fine, grain))
