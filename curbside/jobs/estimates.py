@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from curbside.jobs.common import clean_table, raw_log
 from curbside.jobs.reports import completed_trips
 from curbside.plans.clean import clean_requests
+from curbside.storage import new_run_dir, write_table
 
 # Relative standard deviation of the distinct-driver sketch: 1%, so the stated
 # 5% bound lies five standard errors out.
@@ -64,26 +65,36 @@ def approx_trip_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFr
     return duration_quantiles(completed_trips(clean_table(spark, base_dir)))
 
 
-def heavy_drivers(clean: DataFrame, share: float = 0.01) -> DataFrame:
-    """Drivers taking at least ``share`` of all requests that have a driver.
-
-    Per-driver counts are partial-aggregated map-side, so a hot account
-    shuffles as one row per task. The total is a scalar subquery over the
-    per-driver table, not a window, so no step runs in one task. The counts
-    are exact, well inside the allowed error of a tenth of the threshold.
-    """
-    per_driver = (
+def driver_request_counts(clean: DataFrame) -> DataFrame:
+    """Requests per non-NULL driver, partial-aggregated map-side."""
+    return (
         clean.where(F.col("driver_id").isNotNull())
         .groupBy("driver_id")
         .agg(F.count(F.lit(1)).alias("requests_estimate"))
     )
+
+
+def heavy_drivers(per_driver: DataFrame, share: float = 0.01) -> DataFrame:
+    """Drivers taking at least ``share`` of all requests that have a driver.
+
+    ``per_driver`` holds one row per driver (``driver_request_counts``); a hot
+    account reached it as one partial row per task. The total is a scalar
+    subquery over the per-driver table, not a window, so no step runs in one
+    task. The counts are exact, well inside the allowed error of a tenth of
+    the threshold.
+    """
     total = per_driver.agg(F.sum("requests_estimate")).scalar()
     return per_driver.where(F.col("requests_estimate") >= F.lit(share) * total)
 
 
 def approx_heavy_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Drivers holding at least one percent of the assigned requests, with their counts."""
-    return heavy_drivers(clean_table(spark, base_dir))
+    """Drivers holding at least one percent of the assigned requests, with their counts.
+
+    The per-driver counts are written once, so the total and the filter read
+    them rather than cleaning the log twice.
+    """
+    run = new_run_dir(spark, "approx_heavy_drivers")
+    return heavy_drivers(write_table(driver_request_counts(clean_table(spark, base_dir)), f"{run}/driver_counts"))
 
 
 def request_draw(request_id: Column | str, seed: int) -> Column:

@@ -55,7 +55,8 @@ def sequence_scan(
     order each key's rows without ties. For each name ``c`` in ``carry`` the
     result has ``prev_c`` and ``next_c`` (NULL at either end), and for each
     ``name -> expr`` in ``sums`` the running sum ``name`` of ``expr`` over the
-    key's rows up to and including the current one. Keys must not be NULL.
+    key's rows up to and including the current one, NULL values counting as
+    0. Keys must not be NULL.
     """
     sums = dict(sums or {})
     keys, order, carry = list(keys), list(order), list(carry)
@@ -70,8 +71,8 @@ def sequence_scan(
         local_cols["_prev"] = F.lag(row_struct).over(local)
         local_cols["_next"] = F.lead(row_struct).over(local)
     for name, expr in sums.items():
-        local_cols[f"_local_{name}"] = F.sum(expr).over(upto)
-        rows = rows.withColumn(f"_in_{name}", expr)
+        rows = rows.withColumn(f"_in_{name}", F.coalesce(expr, F.lit(0)))
+        local_cols[f"_local_{name}"] = F.sum(f"_in_{name}").over(upto)
     rows = rows.withColumns(local_cols)
 
     order_struct = F.struct(*[F.col(c) for c in order])
