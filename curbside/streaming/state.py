@@ -105,7 +105,9 @@ def upsert_records(
     best = keep_first(flat, ["request_id"], [*side_order, *order]).select(
         "request_id", F.struct(*[F.col(c) for c in RAW_REQUEST_COLUMNS]).alias("after")
     )
-    resolved = joined.join(best, "request_id", "left")
+    # Written once: the new state and the batch's changes both come from this
+    # copy, which no longer depends on the table it is about to replace.
+    resolved = write_table(joined.join(best, "request_id", "left"), new_run_dir(spark, f"stream-resolved-{batch_id}"))
     changed = ~F.col("after").eqNullSafe(F.col("before"))
     stamp = F.col("new").isNotNull() & (changed | (F.col("batch") == F.lit(batch_id)))
     state = resolved.select(
@@ -115,19 +117,14 @@ def upsert_records(
         F.when(stamp, F.lit(batch_id)).otherwise(F.col("batch")).cast("bigint").alias("batch"),
         "id_block",
     )
-    staged = write_table(state, new_run_dir(spark, f"stream-state-{batch_id}"), partition_by=["id_block"])
-    changes = write_table(
-        resolved.where(F.col("new").isNotNull() & changed).select("request_id", "before", "after"),
-        new_run_dir(spark, f"stream-changes-{batch_id}"),
-    )
     (
-        staged.select(*STATE_COLUMNS)
+        state.select(*STATE_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("id_block")
         .parquet(table)
     )
-    return changes
+    return resolved.where(F.col("new").isNotNull() & changed).select("request_id", "before", "after")
 
 
 def current_records(spark: SparkSession, table: str) -> DataFrame:
