@@ -2,7 +2,8 @@
 
 Each table is stored as ``<base_dir>/<name>.parquet``. Readers only name the
 path; projection and filters applied later are pushed into the Parquet scan
-by Catalyst, so a query that needs two columns reads two columns.
+by Catalyst, so a query that needs two columns reads two columns (column
+pruning reaches through the spreading of small tables too).
 """
 
 from __future__ import annotations
@@ -30,6 +31,19 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` split into at least the cluster's default parallelism.
+
+    A large table reads as one split per row group or file block, far more
+    than there are cores, and is returned unchanged. A table too small to
+    fill the cluster (one row group, say) would run all its per-row work
+    (parsing, pattern matching) in one task; its rows are spread round-robin
+    over the cores instead, at the cost of shuffling that small table once.
+    """
+    wanted = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table of the dispatch system from ``base_dir``."""
-    return spark.read.parquet(table_path(base_dir, name))
+    return spread(spark.read.parquet(table_path(base_dir, name)))
