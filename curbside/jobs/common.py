@@ -1,4 +1,4 @@
-"""Inputs shared by the jobs, and composition of their reference SQL."""
+"""Inputs shared by the jobs, and composition of the DuckDB statements that state their results."""
 
 from __future__ import annotations
 

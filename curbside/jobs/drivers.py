@@ -128,7 +128,7 @@ def driver_tenure_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     return _group_outcomes(per_driver, F.year("joined_on").cast("int"), "joined_year", with_drivers=True)
 
 
-# Reference statements in DuckDB SQL over the clean request table
+# DuckDB statements of what these jobs compute, over the clean request table
 # (``clean_requests``) and the roster (``drivers``).
 _RATIO = "CASE WHEN {c} + {x} <> 0 THEN round_even(100.0 * {x} / ({c} + {x}), 0) / 100.0 END"
 _PER_DRIVER = """

@@ -239,7 +239,7 @@ __all__ = [
 ]
 
 
-# Reference statements in DuckDB SQL over the clean request table (``clean_requests``).
+# DuckDB statements of what these jobs compute, over the clean request table (``clean_requests``).
 _RATIO = "CASE WHEN {d} <> 0 THEN round_even(100.0 * {x} / ({d}), 0) / 100.0 END"
 
 ROLLING_DAILY_CANCEL_RATIO_SQL = f"""

@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference statement, on the hand-made tables.
+"""Each job against the DuckDB statement of what it computes, on the hand-made tables.
 
 The statements are plain SQL over the same Parquet files, so a match shows the
 Spark plan computes what the statement says, odd rows included.
@@ -124,13 +124,13 @@ def assert_same(spark_df, base_dir: str, sql: str) -> None:
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sample_dir, name):
+def test_job_matches_its_sql(spark, sample_dir, name):
     job, sql = CASES[name]
     assert_same(job(spark, sample_dir), sample_dir, sql)
 
 
 @pytest.mark.parametrize("name", ["request_clean_table", "outcomes_by_pickup_slot", "no_car_streaks", "column_summary"])
-def test_job_matches_reference_sql_on_smallest_tables(spark, data_dir, name):
+def test_job_matches_its_sql_on_smallest_tables(spark, data_dir, name):
     base = f"{data_dir}/sf0.001"
     job, sql = CASES[name]
     assert_same(job(spark, base), base, sql)
