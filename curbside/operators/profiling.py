@@ -55,7 +55,7 @@ def schema_profile(df: DataFrame) -> DataFrame:
 
 
 def exact_order_statistics(
-    df: DataFrame, wanted: dict[str, list[int]], buckets: int = 4096
+    df: DataFrame, wanted: dict[str, list[int]], buckets: int = 65536
 ) -> dict[tuple[str, int], int | None]:
     """Exact k-th smallest (0-based) non-NULL values of integral columns.
 
@@ -63,7 +63,8 @@ def exact_order_statistics(
     values per bucket of the interval known to hold the answer, finds with a
     running sum the bucket where rank k falls and keeps only that bucket.
     The interval shrinks ``buckets``-fold per pass, so 64-bit ranges resolve
-    in at most six passes; only one row per (column, k) returns each pass.
+    in at most four passes (ids below four billion in two); only one row per
+    (column, k) returns each pass.
     """
     bounds = df.agg(
         *[F.min(c).alias(f"lo_{i}") for i, c in enumerate(wanted)],
