@@ -82,15 +82,11 @@ def time_features(ts: Column | str) -> dict[str, Column]:
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     """Fractional minutes from ``start`` to ``end`` (negative when end is earlier).
 
-    Works on the day-time interval of the two ``timestamp_ntz`` values, so no
-    time zone or daylight-saving shift enters the difference.
+    One microsecond difference of the two ``timestamp_ntz`` values, so no
+    time zone or daylight-saving shift enters it and each input is
+    evaluated once.
     """
-    gap = _col(end) - _col(start)
-    days = F.extract(F.lit("DAY"), gap).cast("double")
-    hours = F.extract(F.lit("HOUR"), gap).cast("double")
-    mins = F.extract(F.lit("MINUTE"), gap).cast("double")
-    secs = F.extract(F.lit("SECOND"), gap).cast("double")
-    return days * 1440.0 + hours * 60.0 + mins + secs / 60.0
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / F.lit(60_000_000.0)
 
 
 def hour_start(ts: Column | str) -> Column:

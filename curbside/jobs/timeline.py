@@ -53,17 +53,12 @@ def weekly_outcome_trend(spark: SparkSession, base_dir: str) -> DataFrame:
         _count_of(NO_CARS).alias("no_cars"),
     )
     weekly = weekly.withColumns(ratio_columns())
-    earlier = weekly.select(
-        "pickup_point",
-        F.date_add("week_start", 7).alias("week_start"),
-        F.col("cancel_ratio").alias("_prev_ratio"),
-    )
-    change = F.round(F.col("cancel_ratio") - F.col("_prev_ratio"), 2)
-    return (
-        weekly.join(earlier, ["pickup_point", "week_start"], "left")
-        .withColumn("cancel_ratio_change", change)
-        .drop("_prev_ratio")
-    )
+    # The frame holds exactly the week seven days earlier, if it has requests;
+    # the window runs over one row per pickup point and week.
+    week_no = F.datediff(F.col("week_start"), F.lit("1970-01-05").cast("date")) / 7
+    week_before = Window.partitionBy("pickup_point").orderBy(week_no).rangeBetween(-1, -1)
+    change = F.round(F.col("cancel_ratio") - F.max("cancel_ratio").over(week_before), 2)
+    return weekly.withColumn("cancel_ratio_change", change)
 
 
 def completed_trips(clean: DataFrame) -> DataFrame:
@@ -150,6 +145,8 @@ def trips_in_progress_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
         "pickup_point",
         F.explode(F.array(F.struct(start_hour.alias("h"), F.lit(1).alias("d")), F.struct(end_hour.alias("h"), F.lit(-1).alias("d")))).alias("e"),
     ).groupBy("pickup_point", F.col("e.h").alias("hour_start")).agg(F.sum("e.d").alias("delta"))
+    # One row per pickup point and hour, read twice below: written once.
+    deltas = write_table(deltas, f"{new_run_dir(spark, 'trips_in_progress_hourly')}/hour_deltas")
     bounds = deltas.groupBy("pickup_point").agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
     grid = bounds.select(
         "pickup_point", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
