@@ -46,6 +46,37 @@ ORDER BY requests DESC, req_slot
 """
 
 
+def slot_rank_by_pickup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The slots of each pickup point ranked by requests, busiest first; ties share the mean position.
+
+    Counts are one aggregation; the ranking windows run per pickup point over
+    its at most eight slot rows.
+    """
+    counts = (
+        clean_table(spark, base_dir)
+        .where(F.col("pickup_point").isNotNull() & F.col("req_slot").isNotNull())
+        .groupBy("pickup_point", "req_slot")
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
+    by_count = Window.partitionBy("pickup_point").orderBy(F.col("requests").desc())
+    tied = by_count.rangeBetween(0, 0)
+    mean_rank = F.rank().over(by_count) + (F.count(F.lit(1)).over(tied) - F.lit(1)) / F.lit(2.0)
+    return counts.withColumn("rank", mean_rank.cast("double")).orderBy(
+        "pickup_point", F.col("requests").desc(), "req_slot"
+    )
+
+
+SLOT_RANK_BY_PICKUP_SQL = """
+SELECT pickup_point, req_slot, requests, CAST(rank AS DOUBLE) AS rank FROM (
+    SELECT pickup_point, req_slot, requests,
+           rank() OVER (PARTITION BY pickup_point ORDER BY requests DESC)
+             + (count(*) OVER (PARTITION BY pickup_point, requests) - 1) / 2.0 AS rank
+    FROM (SELECT pickup_point, req_slot, count(*) AS requests FROM clean_requests
+          WHERE pickup_point IS NOT NULL AND req_slot IS NOT NULL GROUP BY ALL)
+)
+"""
+
+
 def status_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests per non-NULL status."""
     return oc.status_totals(clean_table(spark, base_dir))

@@ -24,6 +24,7 @@ CASES = {
     "request_master_table": (tables.request_master_table, W(MASTER_TABLE_SQL)),
     "full_report_run": (tables.full_report_run, W(reports.RATIOS_BY_PICKUP_SLOT_SQL)),
     "slot_rank_frequency": (reports.slot_rank_frequency, W(reports.SLOT_RANK_FREQUENCY_SQL)),
+    "slot_rank_by_pickup": (reports.slot_rank_by_pickup, W(reports.SLOT_RANK_BY_PICKUP_SQL)),
     "status_totals": (reports.status_totals, W(reports.STATUS_TOTALS_SQL)),
     "success_percentage": (reports.success_percentage, W(reports.SUCCESS_PERCENTAGE_SQL)),
     "outcomes_by_slot": (reports.outcomes_by_slot, W(reports.OUTCOMES_BY_SLOT_SQL)),
