@@ -7,6 +7,8 @@ rather than recompute the lineage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from curbside.storage import new_run_dir, write_table
 # bounded domains, so the cube has at most 3 x 9 x 25 x 8 x 4 rows.
 CUBE_KEYS = ("pickup_point", "req_slot", "req_hour", "req_weekday", "status")
 
+# Report and chart tables written at the same time by ``full_report_run``.
+REPORT_WRITERS = 8
+
 
 def assert_unique(df: DataFrame, keys: list[str]) -> None:
     """Raise if any key combination occurs twice."""
@@ -60,7 +65,10 @@ def full_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
     cube = write_table(
         clean.groupBy(*CUBE_KEYS).agg(F.count(F.lit(1)).alias("requests_n")), f"{run}/status_cube"
     )
-    written = {}
-    for name, df in {**report_tables(cube, "requests_n"), **chart_tables(cube, "requests_n")}.items():
-        written[name] = write_table(df.coalesce(1), f"{run}/{name}")
+    tables = {**report_tables(cube, "requests_n"), **chart_tables(cube, "requests_n")}
+    # Independent one-task jobs over the small cube: submitted together so
+    # they run side by side instead of one after another.
+    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+        futures = {name: pool.submit(write_table, df.coalesce(1), f"{run}/{name}") for name, df in tables.items()}
+        written = {name: f.result() for name, f in futures.items()}
     return written["ratios_by_pickup_slot"]
