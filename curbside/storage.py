@@ -8,18 +8,28 @@ lost executor only recomputes from the last written table.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job output: the session's ``spark.checkpoint.dir``."""
+    """The shared folder for job output: the session's ``spark.checkpoint.dir``.
+
+    A local session without one gets a fresh folder of its own (local mode
+    has one machine, so local disk is shared by all tasks). A cluster session
+    must name a shared folder; a machine-local one would lose output with its
+    executor.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -14,6 +14,7 @@ present at start and stops. Scheduled again, it picks up only new files.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,7 +61,7 @@ def run_until_caught_up(
 ) -> None:
     """Run ``handler`` on every micro-batch of the files present now, then stop."""
     query = (
-        stream.writeStream.queryName(name)
+        stream.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}")
         .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
