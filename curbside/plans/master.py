@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.ratios import ratio_columns
 from curbside.operators.outcomes import outcome_aggs
+from curbside.storage import new_run_dir, write_table
 
 FINE_KEYS = ("pickup_point", "req_slot", "req_hour", "req_weekday")
 
@@ -75,11 +76,11 @@ def master_table(clean: DataFrame, fine: DataFrame | None = None) -> DataFrame:
     """The 34-column master table of a clean request table.
 
     ``fine`` is the finest-grain count table; when not given it is computed
-    and cached, so the five roll-ups read the request rows once between them.
-    Callers that pass their own may unpersist it after the master table is
-    written.
+    and written to the job folder, so the five roll-ups read the request rows
+    once between them.
     """
-    fine = fine if fine is not None else fine_grain_counts(clean).persist()
+    if fine is None:
+        fine = write_table(fine_grain_counts(clean), new_run_dir(clean.sparkSession, "fine_counts"))
     out = clean
     for grain, keys in GRAINS.items():
         lookup = F.broadcast(grain_lookup(fine, grain))
