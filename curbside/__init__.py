@@ -7,4 +7,4 @@ per-request table plus chart-ready summaries. Every step is a DataFrame
 transformation built from native Spark expressions.
 """
 
-__all__ = ["functions", "sources", "operators", "plans", "streaming", "models"]
+__all__ = ["functions", "sources", "operators", "plans", "jobs", "streaming", "models"]

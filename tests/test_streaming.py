@@ -80,3 +80,16 @@ def test_dedupe_keeps_first_record(spark, sample_dir):
     assert got[6].status == "Cancelled"  # the first of two records
     assert got[27].status == "Cancelled"  # tie at one instant: the tie rule
     assert len(got) == len({r[0] for r in REQUESTS})
+
+
+def test_no_car_alert_logged_once_when_final(spark, sample_dir):
+    import datetime as dt
+
+    run = _local(new_run_dir(spark, "test-alerts"))
+    landing, out = f"{run}/landing", f"{run}/out"
+    _land(landing, REQUESTS, 5)
+    final = rs.no_car_alerts(spark, landing, out, files_per_batch=1).collect()
+    window = dt.datetime(2025, 3, 4, 19, 0)
+    assert [(r.pickup_point, r.window_start, r.requests, r.no_cars) for r in final] == [("Airport", window, 7, 6)]
+    log = spark.read.parquet(f"{out}/alerts").collect()
+    assert [(r.pickup_point, r.window_start) for r in log] == [("Airport", window)]
