@@ -215,11 +215,14 @@ def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
         if hi is not None:
             cond = cond & (delay_s < F.lit(hi))
         band = F.when(cond, F.lit(name)) if band is None else band.when(cond, F.lit(name))
+    # Only records with a valid request time count. The condition sits in the
+    # aggregate rather than a filter, which Catalyst would push into the scan
+    # (a single task when the table is small).
     return (
-        raw.where(req.isNotNull())
-        .withColumn("_delay", minutes_between(event, F.col("received_at")) * 60.0)
+        raw.withColumn("_delay", minutes_between(event, F.col("received_at")) * 60.0)
         .groupBy(band.alias("delay_band"))
-        .agg(F.count(F.lit(1)).alias("records"))
+        .agg(F.count(F.when(req.isNotNull(), 1)).alias("records"))
+        .where(F.col("records") > 0)
     )
 
 
