@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Rows that map_rows turns into Python values at a time.
 ROWS = 500
@@ -18,13 +19,14 @@ def text_bytes(df: DataFrame, text: str) -> Column:
     return F.coalesce(F.col(text).cast("binary"), F.lit(b""))
 
 
-def map_rows(df: DataFrame, function: Callable[..., tuple], schema: str) -> DataFrame:
+def map_rows(df: DataFrame, function: Callable[..., tuple], results: str) -> DataFrame:
     """``df`` with its first column kept and the rest replaced by ``function(*rest)`` of each row.
 
-    ``schema`` names all result columns; ``function`` returns one value for each after the first. Rows are
-    handled a few at a time, so long texts and their results never pile up in a task.
+    ``results`` is the schema of what ``function`` returns. Rows are handled a few at a time, so long texts
+    and their results never pile up in a task.
     """
-    names = [part.split()[0] for part in schema.split(", ")]
+    schema = StructType([df.schema[0], *StructType.fromDDL(results)])
+    names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

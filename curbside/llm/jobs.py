@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.llm.classifier import score_quality
 from curbside.llm.embeddings import near_duplicate_vectors
 from curbside.llm.mixing import mix_sources
+from curbside.llm.passages import remove_repeated_passages
+from curbside.llm.rules import judge_quality
 from curbside.llm.simhash import near_duplicates
 from curbside.llm.tokens import encode_and_decode
 from curbside.sources.tables import table_path
@@ -22,6 +25,11 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def _fold(folds: int) -> Column:
+    """One of ``folds`` equal parts of the documents, by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def piece_model() -> str:
     """The SentencePiece model in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -51,3 +59,26 @@ def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per vector its links at cosine 0.98 or more within its label, its group, and whether it stays."""
     return near_duplicate_vectors(_table(spark, base_dir, "embeddings"))
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document its base statistics, whether it fails the base check, and whether the learned rules keep it."""
+    judged = judge_quality(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document the probability that it is good text, learned from four fifths of the labels."""
+    labels = _table(spark, base_dir, "labels").where(_fold(5) != 0)
+    scores = score_quality(_table(spark, base_dir, "documents"), labels)
+    return scores.select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def unrepeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document how many bytes lie in 400-byte passages found elsewhere too, and a digest of the others."""
+    cut = remove_repeated_passages(_table(spark, base_dir, "documents"))
+    return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

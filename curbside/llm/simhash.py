@@ -143,9 +143,8 @@ def near_duplicates(
     as its id. Repeated rows come out repeated; an empty table gives an empty result; other columns are ignored.
     """
     spark = docs.sparkSession
-    kind = docs.schema[doc_id].dataType.simpleString()
     texts = docs.select(F.col(doc_id).alias("id"), text_bytes(docs, text).alias("content"))
-    prints = map_rows(texts, lambda content: (fingerprint(content, shingle),), f"id {kind}, fingerprint long")
+    prints = map_rows(texts, lambda content: (fingerprint(content, shingle),), "fingerprint long")
     prints = write_table(prints, new_run_dir(spark, "fingerprints"))
     distinct = write_table(prints.groupBy("fingerprint").agg(F.min("id").alias("first")), new_run_dir(spark, "fingerprints"))
 

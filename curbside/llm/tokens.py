@@ -165,5 +165,4 @@ def encode_and_decode(docs: DataFrame, model_file: str, doc_id: str = "doc_id",
         return np.array(ids, dtype="<u4").tobytes(), processor.decode(ids)
 
     texts = docs.select(F.col(doc_id).alias("id"), text_bytes(docs, text).alias("content"))
-    kind = docs.schema[doc_id].dataType.simpleString()
-    return map_rows(texts, convert, f"id {kind}, ids binary, decoded string").withColumnRenamed("id", doc_id)
+    return map_rows(texts, convert, "ids binary, decoded string").withColumnRenamed("id", doc_id)
