@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from curbside.llm.classifier import score_quality
 from curbside.llm.embeddings import near_duplicate_vectors
+from curbside.llm.language_model import score_texts
 from curbside.llm.mixing import mix_sources
 from curbside.llm.passages import remove_repeated_passages
 from curbside.llm.rules import judge_quality
 from curbside.llm.simhash import near_duplicates
 from curbside.llm.tokens import encode_and_decode
+from curbside.llm.toxicity import score_toxicity
 from curbside.sources.tables import table_path
 
 
@@ -82,3 +84,19 @@ def unrepeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document how many bytes lie in 400-byte passages found elsewhere too, and a digest of the others."""
     cut = remove_repeated_passages(_table(spark, base_dir, "documents"))
     return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document its log10 probability under a language model learned from six sevenths of the documents."""
+    docs = _table(spark, base_dir, "documents")
+    scores = score_texts(docs, docs.where(_fold(7) != 2))
+    return scores.withColumn("held_out", _fold(7) == 2)
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document the probability that it is toxic, learned from two thirds of the labels."""
+    labels = _table(spark, base_dir, "labels").where(_fold(3) != 1)
+    scores = score_toxicity(_table(spark, base_dir, "documents"), labels)
+    return scores.select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )

@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
 from curbside.llm.arrow import group_starts, map_rows, text_bytes, whole_groups
 from curbside.llm.groups import CELL, deal_out, side_by_side
@@ -90,7 +90,7 @@ def _find_runs(length: int, gram: int):
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS):
                 found = [
-                    (key, *r, xxh3_128_digest(content[r[2] : r[3] + length]))
+                    (key, *r, xxh3_64_intdigest(content[r[2] : r[3] + length]) - (1 << 63))
                     for key, content in zip(*[c.to_pylist() for c in whole.slice(at, ROWS).columns])
                     for r in runs(content, length, gram)
                 ]
@@ -246,7 +246,7 @@ def repeated_passages(
     """Ranges of places (``first`` to ``last``, per document ``key``) where a passage starts that occurs elsewhere too."""
     spark = docs.sparkSession
     texts = docs.select(_key(doc_id, text).alias("key"), F.col(text).cast("binary").alias("content")).where(F.length("content") >= length)
-    schema = "key long, anchor long, place long, first long, last long, context binary"
+    schema = "key long, anchor long, place long, first long, last long, context long"
     found = write_table(texts.mapInArrow(_find_runs(length, gram), schema), new_run_dir(spark, "runs"))
 
     one = F.min(F.struct("key", "place", "first", "last")).alias("one")
