@@ -100,7 +100,7 @@ def _scores(rows: DataFrame, columns: str, features: Fourier, weights: np.ndarra
 def score_quality(
     docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
     most_labelled: int = MOST_LABELLED,
-) -> DataFrame:
+) -> DataFrame:
     """Per document the id and ``score``, the probability that its label is 1.
 
     ``labels`` has the id and the labels to learn from, 0 or 1; scores depend on texts alone. NULL and empty

@@ -242,7 +242,7 @@ def _key(doc_id: str, text: str) -> Column:
 
 def repeated_passages(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH, gram: int = GRAM, group_limit: int = GROUP_LIMIT
-) -> DataFrame:
+) -> DataFrame:
     """Ranges of places (``first`` to ``last``, per document ``key``) where a passage starts that occurs elsewhere too."""
     spark = docs.sparkSession
     texts = docs.select(_key(doc_id, text).alias("key"), F.col(text).cast("binary").alias("content")).where(F.length("content") >= length)

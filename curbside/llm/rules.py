@@ -93,7 +93,7 @@ def learn_rules(values: dict[str, np.ndarray], bad: np.ndarray) -> list[Rule]:
         for name, column in values.items()
         for t in thresholds(column)
         for above in (True, False)
-    ] if len(bad) else []
+    ] if len(bad) else []
     seen = np.arange(len(bad)) % 3 > 0  # two thirds grow rules, the rest prunes them
     left = np.ones(len(bad), dtype=bool)
     while candidates and len(rules) < MOST_RULES and bad[left & seen].any():
@@ -123,7 +123,7 @@ def base_failed() -> Column:
 def judge_quality(
     docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
     most_labelled: int = MOST_LABELLED,
-) -> DataFrame:
+) -> DataFrame:
     """Per document its text statistics, ``base_failed`` and ``kept``.
 
     ``labels`` has the id and a label of 1 for good texts and 0 for bad ones. Texts that fail the base check

@@ -18,7 +18,7 @@ WINDOW = 5
 COUNTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_distinct_words", "n_lines", "n_capitals", "n_digits", "n_marks",
-)
+)
 
 # What quality is judged by: one SQL expression over the counts for each measure.
 MEASURES = {
