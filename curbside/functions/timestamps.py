@@ -2,7 +2,7 @@
 
 Request and drop times arrive as text in two day-first forms,
 ``d/M/yyyy H:mm`` (seconds dropped) and ``dd-MM-yyyy HH:mm:ss``. Parsing is
-strict: the text, trimmed of spaces, must be day, separator, month,
+strict: the text, trimmed of white space, must be day, separator, month,
 separator, four-digit year, one space, hour:minute and optionally :second,
 with '/' or '-' as separators; impossible dates and times give NULL. All
 results are ``timestamp_ntz``, so the session time zone never shifts them.
@@ -35,9 +35,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trim_space(text: Column) -> Column:
+    """``text`` without white space at its ends: spaces, tabs, line ends and the like."""
+    return F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+
+
 def parse_day_first(text: Column | str) -> Column:
     """Parse day-first text into ``timestamp_ntz``; NULL when it is not valid."""
-    trimmed = F.trim(_col(text))
+    trimmed = trim_space(_col(text))
     parts = F.split(trimmed, r"[-/ :]")
     day, month, year = parts[0].cast("int"), parts[1].cast("int"), parts[2].cast("int")
     hour, minute = parts[3].cast("int"), parts[4].cast("int")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from curbside.functions.labels import normalise_status
 from curbside.jobs.common import CLEAN_REQUESTS_SQL, change_feed, clean_table, raw_log
 from curbside.operators.latest import keep_first
-from curbside.operators.membership import bounded_broadcast
+from curbside.operators.membership import stored_keys
 from curbside.plans.clean import CLEAN_COLUMNS, latest_records, to_clean_columns
 from curbside.storage import new_run_dir, write_table
 
@@ -76,7 +76,7 @@ def merge_changes(spark: SparkSession, table_path: str, changes: DataFrame, bloc
     """
     incoming = incoming_rows(changes, block_size)
     staged_in = write_table(incoming, new_run_dir(spark, "merge-incoming"))
-    touched = bounded_broadcast(staged_in.select("id_block").distinct())
+    touched = stored_keys(staged_in.select("id_block").distinct())
     current = spark.read.parquet(table_path).join(touched, "id_block", "left_semi")
 
     cur = current.select(*[F.col(c).alias(f"cur_{c}") for c in STATE_COLUMNS])

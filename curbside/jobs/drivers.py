@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.labels import CANCELLED, COMPLETED
 from curbside.functions.ratios import half_even_ratio
-from curbside.jobs.common import clean_table, roster
+from curbside.jobs.common import clean_table, roster, raw_log
 from curbside.operators.membership import keep_members
 
 
@@ -55,13 +55,13 @@ def top_cancelling_drivers(spark: SparkSession, base_dir: str, top: int = 10) ->
     return ranked.select("driver_id", "cancelled", position.cast("int").alias("position"))
 
 
-def unknown_driver_ids(clean: DataFrame, drivers: DataFrame) -> DataFrame:
+def unknown_driver_ids(requests: DataFrame, drivers: DataFrame) -> DataFrame:
     """Distinct driver ids of the requests that the roster lacks.
 
     Distinct ids are folded map-side, so the hot account never crosses the
     network as request rows.
     """
-    ids = clean.where(F.col("driver_id").isNotNull()).select("driver_id").distinct()
+    ids = requests.where(F.col("driver_id").isNotNull()).select("driver_id").distinct()
     return ids.join(drivers.select("driver_id"), "driver_id", "left_anti")
 
 
@@ -69,11 +69,11 @@ def driver_roster_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean requests whose driver is not on the roster.
 
     Requests are semi-joined to the set of unknown ids, which holds only ids
-    off the roster (the hot account is on it); the set is broadcast when its
-    counted size is under a bound and shuffled otherwise.
+    off the roster (the hot account is on it). They come from the raw log, so
+    the log is cleaned once.
     """
     clean = clean_table(spark, base_dir)
-    unknown = unknown_driver_ids(clean, roster(spark, base_dir))
+    unknown = unknown_driver_ids(raw_log(spark, base_dir), roster(spark, base_dir))
     return keep_members(clean, "driver_id", unknown).select("request_id", "driver_id")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.timestamps import minutes_between, parse_day_first
+from curbside.functions.timestamps import minutes_between, parse_day_first, trim_space
 from curbside.jobs.common import clean_table, raw_log
 from curbside.operators import profiling as pf
 from curbside.sources.tables import RAW_REQUEST_COLUMNS
@@ -161,7 +161,7 @@ SELECT raw_text, {duckdb_parse("raw_text")} AS parsed FROM (
 def timestamp_format_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Request-time texts of every record by format class: null, blank, slash, dash, invalid."""
     text = F.col("request_timestamp")
-    trimmed = F.trim(text)
+    trimmed = trim_space(text)
     parsed = parse_day_first(text)
     sep = F.regexp_extract(trimmed, r"^\d{1,2}([/-])", 1)
     cls = (
@@ -215,9 +215,7 @@ def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
         if hi is not None:
             cond = cond & (delay_s < F.lit(hi))
         band = F.when(cond, F.lit(name)) if band is None else band.when(cond, F.lit(name))
-    # Only records with a valid request time count. The condition sits in the
-    # aggregate rather than a filter, which Catalyst would push into the scan
-    # (a single task when the table is small).
+    # Only records with a valid request time count.
     return (
         raw.withColumn("_delay", minutes_between(event, F.col("received_at")) * 60.0)
         .groupBy(band.alias("delay_band"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from curbside.operators.latest import keep_first
-from curbside.operators.membership import bounded_broadcast
+from curbside.operators.membership import stored_keys
 from curbside.sources.tables import RAW_REQUEST_COLUMNS
 from curbside.storage import new_run_dir, write_table
 
@@ -50,7 +50,7 @@ def record_struct(df: DataFrame) -> Column:
 def _stored_blocks(spark: SparkSession, table: str, blocks: DataFrame, schema: StructType) -> DataFrame:
     if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table).join(bounded_broadcast(blocks), "id_block", "left_semi")
+    return spark.read.schema(schema).parquet(table).join(stored_keys(blocks), "id_block", "left_semi")
 
 
 def _state_schema(records: DataFrame) -> StructType:

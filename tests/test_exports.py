@@ -40,3 +40,16 @@ def test_reconciliation(spark, sample_dir):
     assert {k: v for k, v in got.items() if v != "only_log"} == {
         1: "match", 2: "match", 3: "status_differs", 4: "match", 600: "only_export", 28: "match", 31: "match",
     }
+
+
+def test_quotes_inside_fields(spark):
+    lines = [
+        "Request id,Pickup point,Driver id,Status,Request timestamp,Drop timestamp",
+        '1,"City" ,5,Cancelled,3/3/2025 6:00,NA',
+        '2,"Ci""ty",5,Cancelled,3/3/2025 6:00,NA',
+        '3,"City, north",5,Cancelled,3/3/2025 6:00,NA',
+        "4,City, north,5,Cancelled,3/3/2025 6:00,NA",
+    ]
+    df = spark.createDataFrame([("f", n, line) for n, line in enumerate(lines, 1)], "export_file string, line_no long, line string")
+    typed = {r.request_id: r.pickup_point for r in typed_rows(classified_lines(df)).collect()}
+    assert typed == {1: '"City" ', 2: 'Ci""ty', 3: "City, north"}

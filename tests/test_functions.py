@@ -16,6 +16,7 @@ def test_parse_day_first(spark):
         "3/3/2025 0:14": dt.datetime(2025, 3, 3, 0, 14),
         "03-03-2025 01:07:54": dt.datetime(2025, 3, 3, 1, 7, 54),
         "  4/3/2025 7:30  ": dt.datetime(2025, 3, 4, 7, 30),
+        "\t4/3/2025 7:30\r\n": dt.datetime(2025, 3, 4, 7, 30),
         "11-7-2016 8:05": dt.datetime(2016, 7, 11, 8, 5),
         "3/3-2025 9:00": dt.datetime(2025, 3, 3, 9, 0),
         "31-02-2025 10:00:00": None,

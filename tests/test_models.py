@@ -79,3 +79,12 @@ def test_hour_clusters_cover_every_hour(spark, base):
     for r in sorted(rows, key=lambda r: r.req_hour):
         firsts.setdefault(r.cluster, r.req_hour)
     assert [firsts[c] for c in sorted(firsts)] == sorted(firsts.values())
+
+
+def test_one_request_from_the_future_leaves_the_forecast_whole(spark, data_dir, tmp_path):
+    """The added record, dated far ahead of its arrival, is made up."""
+    log = spark.read.parquet(f"{data_dir}/sf0.001/ride_requests.parquet")
+    future = log.limit(1).withColumns({"request_id": F.lit(-1).cast("long"), "request_timestamp": F.lit("1/1/2052 10:00")})
+    log.unionByName(future).write.parquet(f"{tmp_path}/ride_requests.parquet")
+    dates = {r.forecast_date for r in modelling.hourly_demand_forecast(spark, str(tmp_path)).select("forecast_date").collect()}
+    assert len(dates) == 7 and max(dates).year == 2025
