@@ -1,0 +1,131 @@
+"""Stored tables that are changed in steps: small whole tables, and large ones in blocks of request ids.
+
+Nothing is replaced in place. A step writes new files beside the old ones and
+then an index, a single file, which says where the rows of every block are.
+Until that file is there the table reads as before, so a job that stops
+half-way loses nothing and can repeat its step.
+
+Files that a later step has made useless are removed one step afterwards, but
+only those that the same object wrote. What an earlier run left stays and can
+be removed once no index names it.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Request ids per block: about 4 million rows, some 100 MB of Parquet.
+BLOCK_SIZE = 1 << 22
+
+
+def id_block(block_size: int = BLOCK_SIZE) -> Column:
+    """The block that holds ``request_id``."""
+    return F.floor(F.col("request_id") / F.lit(block_size)).cast("bigint")
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    files, hadoop_path = _file_system(spark, path)
+    files.delete(hadoop_path, True)
+
+
+class StepTable:
+    """A small table, stored whole after each step as one file under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+        self._written: list[int] = []
+
+    def steps(self) -> list[int]:
+        """The steps that are stored, in order."""
+        files, pattern = _file_system(self.spark, f"{self.path}/step=*/part-*")
+        found = files.globStatus(pattern) or []
+        return sorted({int(f.getPath().getParent().getName().removeprefix("step=")) for f in found})
+
+    def read(self, step: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/step={step}")
+
+    def before(self, step: int) -> DataFrame | None:
+        """The table after the last step before ``step``, if there is one."""
+        earlier = [s for s in self.steps() if s < step]
+        return self.read(earlier[-1]) if earlier else None
+
+    def latest(self) -> DataFrame:
+        return self.read(self.steps()[-1])
+
+    def write(self, rows: DataFrame, step: int) -> None:
+        """Store the table after ``step``, unless it is stored already; the newest two steps stay."""
+        if step in self.steps():
+            return
+        rows.coalesce(1).write.mode("append").parquet(f"{self.path}/step={step}")
+        self._written.append(step)
+        while len(self._written) > 2:
+            _remove(self.spark, f"{self.path}/step={self._written.pop(0)}")
+
+
+class BlockTable:
+    """Rows with ``request_id`` and ``id_block``, of which a step rewrites only the blocks that it touches."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, f"{path}/rows"
+        self.index = StepTable(spark, f"{path}/index")
+        self._written: set[str] = set()
+        self._useless: list[str] = []
+
+    def _versions(self, index: DataFrame | None) -> dict[int, str]:
+        # One short row per block, that is per some million requests.
+        return {} if index is None else {r.id_block: r.version for r in index.collect()}
+
+    def _folder(self, block: int, version: str) -> str:
+        return f"{self.path}/version={version}/id_block={block}"
+
+    def _read(self, versions: dict[int, str]) -> DataFrame | None:
+        if not versions:
+            return None
+        folders = [self._folder(*item) for item in versions.items()]
+        rows = self.spark.read.option("basePath", self.path).parquet(*folders)
+        return rows.withColumn("id_block", F.col("id_block").cast("bigint")).drop("version")
+
+    def blocks_of(self, rows: DataFrame) -> list[int]:
+        """The blocks that ``rows`` (with an ``id_block``) touch."""
+        return [r.id_block for r in rows.select("id_block").distinct().collect()]
+
+    def before(self, step: int, blocks: list[int]) -> DataFrame | None:
+        """The rows of ``blocks`` as they were before ``step``; None if there were none."""
+        versions = self._versions(self.index.before(step))
+        return self._read({b: versions[b] for b in blocks if b in versions})
+
+    def written_by(self, step: int) -> DataFrame | None:
+        """The rows of the blocks that ``step`` wrote."""
+        versions = self._versions(self.index.read(step))
+        return self._read({b: v for b, v in versions.items() if v.startswith(f"v{step}-")})
+
+    def latest(self) -> DataFrame | None:
+        """All rows after the last step."""
+        return self._read(self._versions(self.index.latest()))
+
+    def write(self, rows: DataFrame, blocks: list[int], step: int) -> None:
+        """Store ``rows`` as the new content of ``blocks``."""
+        version = f"v{step}-{uuid.uuid4().hex[:8]}"
+        # Rows of a block come together first, so the number of files follows its size, not the number of tasks.
+        (
+            rows.hint("rebalance", "id_block")
+            .withColumn("version", F.lit(version))
+            .write.mode("append")
+            .partitionBy("version", "id_block")
+            .parquet(self.path)
+        )
+        old = self._versions(self.index.before(step))
+        new = old | dict.fromkeys(blocks, version)
+        self.index.write(self.spark.createDataFrame(list(new.items()), "id_block bigint, version string"), step)
+        self._written.add(version)
+        for folder in self._useless:
+            _remove(self.spark, folder)
+        self._useless = [self._folder(b, old[b]) for b in blocks if old.get(b) in self._written]

@@ -1,12 +1,11 @@
 """The change feed: applying corrections to the stored clean table, and version history.
 
-The stored clean table is Parquet partitioned by ``id_block`` (a range of
-request ids). Each row carries ``version_at``, the time of the version it
-holds (the log record's ``received_at`` or the change's ``updated_at``), and
-``is_deleted``: a delete leaves a tombstone, so a later, older change cannot
-bring the request back and a block never empties. Merging a feed rewrites
-only the blocks that the feed touches, through dynamic partition overwrite;
-untouched blocks are never read or written.
+The clean table is stored in blocks of request ids (see ``curbside.blocks``).
+Each row carries ``version_at``, the time of the version it holds (the log
+record's ``received_at`` or the change's ``updated_at``), and ``is_deleted``:
+a delete leaves a tombstone, so a later, older change cannot bring the
+request back. Merging a feed reads and rewrites only the blocks that the feed
+touches, and the table reads as before until all of them are in place.
 
 Last writer wins: per request, the feed's last change (latest ``updated_at``,
 ties to the larger ``update_id``) replaces the stored row when it is at or
@@ -20,35 +19,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curbside.blocks import BLOCK_SIZE, BlockTable, id_block
 from curbside.functions.labels import normalise_status
 from curbside.jobs.common import CLEAN_REQUESTS_SQL, change_feed, clean_table, raw_log
 from curbside.operators.latest import keep_first
-from curbside.operators.membership import stored_keys
 from curbside.plans.clean import CLEAN_COLUMNS, latest_records, to_clean_columns
 from curbside.storage import new_run_dir, write_table
 
-# Request ids per stored partition: about 4 million rows, some 100 MB of Parquet.
-ID_BLOCK_SIZE = 1 << 22
-
 STATE_COLUMNS = (*CLEAN_COLUMNS, "version_at", "is_deleted", "id_block")
 
 
-def id_block(request_id: str = "request_id", block_size: int = ID_BLOCK_SIZE):
-    return F.floor(F.col(request_id) / F.lit(block_size)).cast("bigint")
-
-
-def stored_state(clean_with_stamp: DataFrame, block_size: int = ID_BLOCK_SIZE) -> DataFrame:
+def stored_state(clean_with_stamp: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Clean rows (with ``received_at``) in the layout of the stored table."""
     return clean_with_stamp.select(
         *CLEAN_COLUMNS,
         F.col("received_at").alias("version_at"),
         F.lit(False).alias("is_deleted"),
-        id_block(block_size=block_size).alias("id_block"),
+        id_block(block_size).alias("id_block"),
     )
 
 
 def write_state(state: DataFrame, path: str) -> None:
-    state.select(*STATE_COLUMNS).write.mode("errorifexists").partitionBy("id_block").parquet(path)
+    """Store the rows of ``stored_state`` as a new table at ``path``."""
+    table = BlockTable(state.sparkSession, path)
+    table.write(state, table.blocks_of(state), 0)
 
 
 def last_changes(changes: DataFrame) -> DataFrame:
@@ -56,7 +50,7 @@ def last_changes(changes: DataFrame) -> DataFrame:
     return keep_first(changes, ["request_id"], [F.col("updated_at").desc(), F.col("update_id").desc()])
 
 
-def incoming_rows(changes: DataFrame, block_size: int = ID_BLOCK_SIZE) -> DataFrame:
+def incoming_rows(changes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The feed's last changes as rows of the stored table; deletes are tombstones."""
     last = last_changes(changes)
     rows = to_clean_columns(last, extra=("updated_at", "change_kind"))
@@ -64,23 +58,22 @@ def incoming_rows(changes: DataFrame, block_size: int = ID_BLOCK_SIZE) -> DataFr
         *CLEAN_COLUMNS,
         F.col("updated_at").alias("version_at"),
         (F.col("change_kind") == F.lit("delete")).alias("is_deleted"),
-        id_block(block_size=block_size).alias("id_block"),
+        id_block(block_size).alias("id_block"),
     )
 
 
-def merge_changes(spark: SparkSession, table_path: str, changes: DataFrame, block_size: int = ID_BLOCK_SIZE) -> None:
-    """Upsert the feed's last changes into the stored table at ``table_path``.
-
-    The merged blocks are first written to a staging folder of this run, so
-    the overwrite never reads the partitions it replaces.
-    """
-    incoming = incoming_rows(changes, block_size)
-    staged_in = write_table(incoming, new_run_dir(spark, "merge-incoming"))
-    touched = stored_keys(staged_in.select("id_block").distinct())
-    current = spark.read.parquet(table_path).join(touched, "id_block", "left_semi")
-
-    cur = current.select(*[F.col(c).alias(f"cur_{c}") for c in STATE_COLUMNS])
-    new = staged_in.select(*[F.col(c).alias(f"new_{c}") for c in STATE_COLUMNS])
+def merge_changes(spark: SparkSession, table_path: str, changes: DataFrame, block_size: int = BLOCK_SIZE) -> None:
+    """Upsert the feed's last changes into the stored table at ``table_path``."""
+    table = BlockTable(spark, table_path)
+    step = table.index.steps()[-1] + 1
+    incoming = write_table(incoming_rows(changes, block_size), new_run_dir(spark, "merge-incoming"))
+    blocks = table.blocks_of(incoming)
+    stored = table.before(step, blocks)
+    if stored is None:
+        table.write(incoming, blocks, step)
+        return
+    cur = stored.select(*[F.col(c).alias(f"cur_{c}") for c in STATE_COLUMNS])
+    new = incoming.select(*[F.col(c).alias(f"new_{c}") for c in STATE_COLUMNS])
     joined = cur.join(new, F.col("cur_request_id") == F.col("new_request_id"), "full")
     wins = F.col("cur_request_id").isNull() | (
         F.col("new_request_id").isNotNull() & (F.col("new_version_at") >= F.col("cur_version_at"))
@@ -88,27 +81,24 @@ def merge_changes(spark: SparkSession, table_path: str, changes: DataFrame, bloc
     merged = joined.select(
         *[F.when(wins, F.col(f"new_{c}")).otherwise(F.col(f"cur_{c}")).alias(c) for c in STATE_COLUMNS]
     )
-    staged = new_run_dir(spark, "merge-blocks")
-    write_state(merged, staged)
-    (
-        spark.read.parquet(staged)
-        .select(*STATE_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("id_block")
-        .parquet(table_path)
-    )
+    table.write(merged, blocks, step)
+
+
+def stored_rows(spark: SparkSession, table_path: str) -> DataFrame:
+    """All rows of the stored table, tombstones included."""
+    return BlockTable(spark, table_path).latest().select(*STATE_COLUMNS)
 
 
 def current_requests(spark: SparkSession, table_path: str) -> DataFrame:
     """The surviving requests of the stored table, with the eleven clean columns."""
-    return spark.read.parquet(table_path).where(~F.col("is_deleted")).select(*CLEAN_COLUMNS)
+    return stored_rows(spark, table_path).where(~F.col("is_deleted")).select(*CLEAN_COLUMNS)
 
 
 def request_updates_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the clean table of the log, merge the change feed into it, return the current state."""
     table = f"{new_run_dir(spark, 'request_updates_merge')}/clean_state"
-    write_state(stored_state(clean_table(spark, base_dir, keep_received_at=True)), table)
+    clean = write_table(clean_table(spark, base_dir, keep_received_at=True), new_run_dir(spark, "merge-clean"))
+    write_state(stored_state(clean), table)
     merge_changes(spark, table, change_feed(spark, base_dir))
     return current_requests(spark, table)
 

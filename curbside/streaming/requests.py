@@ -17,15 +17,16 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from curbside.blocks import StepTable
 from curbside.functions.labels import NO_CARS, normalise_pickup
 from curbside.functions.timestamps import hour_start, parse_day_first
 from curbside.operators.outcomes import OUTCOME_COLUMNS
-from curbside.plans.clean import latest_first_order, tie_break_order, to_clean_columns
-from curbside.streaming import state
+from curbside.plans.clean import to_clean_columns
+from curbside.streaming.state import RequestState, RunningCounts
 
 RAW_REQUEST_SCHEMA = StructType(
     [
@@ -70,20 +71,15 @@ def run_until_caught_up(
     query.awaitTermination()
 
 
-def earliest_first_order() -> list[Column]:
-    """Preference among records of one request: earliest received first."""
-    return [F.col("received_at").asc(), *tie_break_order()]
-
-
-def _clean_fields(df: DataFrame, record: str, sign: int) -> DataFrame:
-    """Clean keys of the records in struct column ``record`` with a signed weight."""
-    raw = df.where(F.col(record).isNotNull()).select(f"{record}.*")
-    return to_clean_columns(raw).withColumn("weight", F.lit(sign))
+def _moved_records(changes: DataFrame) -> DataFrame:
+    """Raw records leaving (weight -1) and entering (weight +1) the kept ones."""
+    left = changes.where(F.col("before").isNotNull()).select("before.*", F.lit(-1).alias("weight"))
+    return left.unionByName(changes.select("after.*", F.lit(1).alias("weight")))
 
 
 def _moves(changes: DataFrame) -> DataFrame:
-    """Clean versions leaving (weight -1) and entering (weight +1) their groups."""
-    return _clean_fields(changes, "before", -1).unionByName(_clean_fields(changes, "after", 1))
+    """The same as clean rows."""
+    return to_clean_columns(_moved_records(changes), extra=("weight",))
 
 
 # --- clean-table ingest -------------------------------------------------------------------------
@@ -95,13 +91,13 @@ def ingest_requests(spark: SparkSession, landing: str, out_dir: str, files_per_b
     Each record replaces its request's stored version when the clean table's
     rule prefers it (latest received, then the tie rule). Returns the table.
     """
-    table = f"{out_dir}/state"
+    state = RequestState(spark, f"{out_dir}/state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state.upsert_records(spark, table, batch, batch_id, latest_first_order())
+        state.upsert(batch, batch_id)
 
     run_until_caught_up(request_stream(spark, landing, files_per_batch), handle, f"{out_dir}/checkpoint", "request_ingest")
-    return to_clean_columns(state.current_records(spark, table))
+    return to_clean_columns(state.records())
 
 
 # --- first record per request -------------------------------------------------------------------
@@ -113,13 +109,13 @@ def dedupe_requests(spark: SparkSession, landing: str, out_dir: str, files_per_b
     The passed requests are the stored state, so they are remembered across
     restarts. Returns one raw record per request.
     """
-    table = f"{out_dir}/state"
+    state = RequestState(spark, f"{out_dir}/state", latest=False)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state.upsert_records(spark, table, batch, batch_id, earliest_first_order(), first_wins=True)
+        state.upsert(batch, batch_id)
 
     run_until_caught_up(request_stream(spark, landing, files_per_batch), handle, f"{out_dir}/checkpoint", "request_dedupe")
-    return state.current_records(spark, table)
+    return state.records()
 
 
 # --- hourly windows with allowed lateness -----------------------------------------------------------
@@ -138,28 +134,30 @@ def hourly_windows_late(
     record arrives no later than ``lateness_hours`` after its window closes,
     and dropped as late otherwise.
     """
-    table, counts = f"{out_dir}/state", f"{out_dir}/counts"
+    state = RequestState(spark, f"{out_dir}/state", latest=False)
+    counts = RunningCounts(spark, f"{out_dir}/counts", ["pickup_point", "window_start"], ["on_time", "dropped_late"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = state.upsert_records(spark, table, batch, batch_id, earliest_first_order(), first_wins=True)
-        first = changes.where(F.col("before").isNull()).select("after.*")
-        rows = first.select(
+        changes = state.upsert(batch, batch_id)
+        # A record that turns out to be the first takes the place of the one counted before.
+        rows = _moved_records(changes).select(
             normalise_pickup("pickup_point").alias("pickup_point"),
             hour_start(parse_day_first("request_timestamp")).alias("window_start"),
             "received_at",
+            "weight",
         ).where(F.col("pickup_point").isNotNull() & F.col("window_start").isNotNull())
         deadline = F.col("window_start") + F.expr(f"INTERVAL {1 + lateness_hours} HOURS")
         on_time = F.col("received_at") <= deadline
         delta = rows.select(
             "pickup_point",
             "window_start",
-            F.when(on_time, 1).otherwise(0).cast("bigint").alias("on_time"),
-            F.when(on_time, 0).otherwise(1).cast("bigint").alias("dropped_late"),
+            F.when(on_time, F.col("weight")).otherwise(0).alias("on_time"),
+            F.when(on_time, 0).otherwise(F.col("weight")).alias("dropped_late"),
         )
-        state.add_counts(spark, counts, delta, ["pickup_point", "window_start"], ["on_time", "dropped_late"], batch_id)
+        counts.add(delta, batch_id)
 
     run_until_caught_up(request_stream(spark, landing, files_per_batch), handle, f"{out_dir}/checkpoint", "hourly_windows_late")
-    return state.latest_counts(spark, counts).select(
+    return counts.latest().where("on_time + dropped_late > 0").select(
         "pickup_point",
         "window_start",
         (F.col("window_start") + F.expr("INTERVAL 1 HOURS")).alias("window_end"),
@@ -177,12 +175,11 @@ def outcomes_by_pickup_slot(spark: SparkSession, landing: str, out_dir: str, fil
     When a later record replaces a request's version, the old version leaves
     its group and the new one enters its group in the same batch.
     """
-    table, counts = f"{out_dir}/state", f"{out_dir}/counts"
-    measures = ["requests", *OUTCOME_COLUMNS]
+    state = RequestState(spark, f"{out_dir}/state")
+    counts = RunningCounts(spark, f"{out_dir}/counts", ["req_slot", "pickup_point"], ["requests", *OUTCOME_COLUMNS])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = state.upsert_records(spark, table, batch, batch_id, latest_first_order())
-        moves = _moves(changes)
+        moves = _moves(state.upsert(batch, batch_id))
         delta = moves.select(
             "req_slot",
             "pickup_point",
@@ -192,10 +189,10 @@ def outcomes_by_pickup_slot(spark: SparkSession, landing: str, out_dir: str, fil
                 for name, label in OUTCOME_COLUMNS.items()
             ],
         )
-        state.add_counts(spark, counts, delta, ["req_slot", "pickup_point"], measures, batch_id)
+        counts.add(delta, batch_id)
 
     run_until_caught_up(request_stream(spark, landing, files_per_batch), handle, f"{out_dir}/checkpoint", "outcome_counts")
-    final = state.latest_counts(spark, counts).where(F.col("requests") > 0)
+    final = counts.latest().where(F.col("requests") > 0)
     return final.select(
         "req_slot", "pickup_point", *[F.when(F.col(c) > 0, F.col(c)).alias(c) for c in OUTCOME_COLUMNS]
     )
@@ -203,17 +200,6 @@ def outcomes_by_pickup_slot(spark: SparkSession, landing: str, out_dir: str, fil
 
 # --- no-car alerts ----------------------------------------------------------------------------
 
-ALERT_SCHEMA = StructType(
-    [
-        StructField("pickup_point", StringType()),
-        StructField("window_start", TimestampNTZType()),
-        StructField("requests", LongType()),
-        StructField("no_cars", LongType()),
-        StructField("no_cars_share", DoubleType()),
-        StructField("batch", LongType()),
-    ]
-)
-
 
 def no_car_alerts(
     spark: SparkSession,
@@ -231,7 +217,9 @@ def no_car_alerts(
     arrival are final, and their alerts are appended to the alert log once.
     Returns the alerts over all windows as they stand after the stream.
     """
-    table, counts, alerts = f"{out_dir}/state", f"{out_dir}/counts", f"{out_dir}/alerts"
+    state = RequestState(spark, f"{out_dir}/state")
+    counts = RunningCounts(spark, f"{out_dir}/counts", ["pickup_point", "window_start"], ["requests", "no_cars"])
+    alerts = StepTable(spark, f"{out_dir}/alerts")
 
     def windows(df: DataFrame) -> DataFrame:
         return df.where(
@@ -245,30 +233,21 @@ def no_car_alerts(
         )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = state.upsert_records(spark, table, batch, batch_id, latest_first_order())
-        delta = windows(_moves(changes)).select(
+        delta = windows(_moves(state.upsert(batch, batch_id))).select(
             "pickup_point",
             "window_start",
             F.col("weight").cast("bigint").alias("requests"),
             F.when(F.col("status") == F.lit(NO_CARS), F.col("weight")).otherwise(0).cast("bigint").alias("no_cars"),
         )
-        state.add_counts(spark, counts, delta, ["pickup_point", "window_start"], ["requests", "no_cars"], batch_id)
-        now = state.counts_at(spark, counts, batch_id)
+        now = counts.add(delta, batch_id)
         arrived = batch.agg(F.max("received_at")).scalar()
         final = now.where(F.col("window_start") + F.expr(f"INTERVAL {1 + lateness_hours} HOURS") <= arrived)
         fresh = alert_rows(final)
-        if state.path_exists(spark, alerts):
-            earlier = spark.read.schema(ALERT_SCHEMA).parquet(alerts).where(F.col("batch") < F.lit(batch_id))
-            fresh = fresh.join(earlier.select("pickup_point", "window_start"), ["pickup_point", "window_start"], "left_anti")
-        (
-            fresh.withColumn("batch", F.lit(batch_id).cast("bigint"))
-            .coalesce(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(alerts)
-        )
+        logged = alerts.before(batch_id)
+        if logged is not None:
+            keys = ["pickup_point", "window_start"]
+            fresh = logged.unionByName(fresh.join(logged.select(*keys), keys, "left_anti"))
+        alerts.write(fresh, batch_id)
 
     run_until_caught_up(request_stream(spark, landing, files_per_batch), handle, f"{out_dir}/checkpoint", "no_car_alerts")
-    return alert_rows(state.latest_counts(spark, counts).where(F.col("requests") > 0))
-
+    return alert_rows(counts.latest().where(F.col("requests") > 0))

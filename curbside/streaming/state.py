@@ -1,16 +1,11 @@
-"""Stored per-request state for streaming jobs, updated once per micro-batch.
-
-A streaming job hands each micro-batch (a plain DataFrame) and its batch id
-to these functions from ``foreachBatch``. State lives in Parquet tables under
-the job's output folder, partitioned by ``id_block`` (a range of request
-ids), and only the blocks a batch touches are read and rewritten.
-
-Replays are exact. Spark re-runs a micro-batch when it stopped before
-committing it, possibly after this batch's writes already landed. Every
-state row therefore carries ``batch``, the id of the batch that last changed
-it, and ``prev``, its value before that batch. The state *before* batch N is
-``prev`` for rows stamped N and the current value for older rows, so a replay
-of batch N computes the same changes, counts and files as the first run.
+"""The kept record of every request and running counts, updated once per micro-batch.
+
+A streaming job hands each micro-batch and its batch id to these classes from
+``foreachBatch``. Both store their tables in steps (see ``curbside.blocks``),
+one step per batch. Spark repeats a micro-batch that stopped before it was
+committed; a step that is already stored is then read instead of made again,
+and one that is not starts from the batch before it. Either way the repeated
+batch has the same changes and counts as the first time.
 """
 
 from __future__ import annotations
@@ -19,169 +14,91 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
+from curbside.blocks import BLOCK_SIZE, BlockTable, StepTable, id_block
 from curbside.operators.latest import keep_first
-from curbside.operators.membership import stored_keys
+from curbside.plans.clean import TIE_BREAK_COLUMNS, earliest_first_order, latest_first_order
 from curbside.sources.tables import RAW_REQUEST_COLUMNS
-from curbside.storage import new_run_dir, write_table
 
-# Request ids per stored partition.
-STATE_ID_BLOCK = 1 << 22
 
-STATE_COLUMNS = ("request_id", "cur", "prev", "batch", "id_block")
+def _preferred(new: str, old: str, latest: bool) -> Column:
+    """Whether record ``new`` comes before record ``old`` in the order that chooses the kept record."""
 
+    def tie(record: str) -> Column:
+        parts = [(F.col(f"{record}.{c}").isNull(), F.col(f"{record}.{c}")) for c in TIE_BREAK_COLUMNS]
+        return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(part for pair in parts for part in pair)])
 
-def id_block(block_size: int = STATE_ID_BLOCK) -> Column:
-    return F.floor(F.col("request_id") / F.lit(block_size)).cast("bigint")
+    a, b = F.col(f"{new}.received_at"), F.col(f"{old}.received_at")
+    return (a > b if latest else a < b) | ((a == b) & (tie(new) < tie(old)))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+class RequestState:
+    """One record per request: the latest received of all batches so far, or with ``latest=False`` the earliest.
 
-
-def record_struct(df: DataFrame) -> Column:
-    return F.struct(*[F.col(c) for c in RAW_REQUEST_COLUMNS])
-
-
-def _stored_blocks(spark: SparkSession, table: str, blocks: DataFrame, schema: StructType) -> DataFrame:
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table).join(stored_keys(blocks), "id_block", "left_semi")
-
-
-def _state_schema(records: DataFrame) -> StructType:
-    rec = records.select(record_struct(records).alias("r")).schema["r"].dataType
-    return (
-        StructType()
-        .add("request_id", LongType())
-        .add("cur", rec)
-        .add("prev", rec)
-        .add("batch", LongType())
-        .add("id_block", LongType())
-    )
-
-
-def upsert_records(
-    spark: SparkSession,
-    table: str,
-    records: DataFrame,
-    batch_id: int,
-    order: Sequence[Column],
-    first_wins: bool = False,
-    block_size: int = STATE_ID_BLOCK,
-) -> DataFrame:
-    """Fold a micro-batch of raw records into the per-request state at ``table``.
-
-    Each request keeps one record: the first under ``order`` of all records
-    seen (``first_wins=False``), or the first one that ever reached the state
-    (``first_wins=True``; later records of a passed request are dropped).
-    Returns the requests this batch changed, with ``before`` (the record
-    before the batch, NULL for a new request) and ``after`` (the record now).
+    Records received at the same instant follow the tie rule of the clean
+    table, also when they arrive in different batches.
     """
-    schema = _state_schema(records)
-    incoming = keep_first(records, ["request_id"], order).select(
-        "request_id", record_struct(records).alias("new"), id_block(block_size).alias("id_block")
-    )
-    incoming = write_table(incoming, new_run_dir(spark, f"stream-in-{batch_id}"))
-    stored = _stored_blocks(spark, table, incoming.select("id_block").distinct(), schema)
-    before = F.when(F.col("batch") == F.lit(batch_id), F.col("prev")).otherwise(F.col("cur"))
-    stored = stored.select("request_id", "id_block", "cur", "prev", "batch", before.alias("before"))
-    joined = stored.join(incoming.drop("id_block"), "request_id", "full").withColumn(
-        "id_block", F.coalesce(F.col("id_block"), id_block(block_size))
-    )
-
-    # The preferred of ``before`` and ``new`` under ``order``: rank the two as rows.
-    pair = joined.select(
-        "request_id",
-        F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("before").alias("r")),
-                          F.struct(F.lit(1).alias("side"), F.col("new").alias("r")))).alias("p"),
-    ).where(F.col("p.r").isNotNull())
-    flat = pair.select("request_id", "p.side", *[F.col(f"p.r.{c}").alias(c) for c in RAW_REQUEST_COLUMNS if c != "request_id"])
-    side_order = [F.col("side").asc()] if first_wins else []
-    best = keep_first(flat, ["request_id"], [*side_order, *order]).select(
-        "request_id", F.struct(*[F.col(c) for c in RAW_REQUEST_COLUMNS]).alias("after")
-    )
-    # Written once: the new state and the batch's changes both come from this
-    # copy, which no longer depends on the table it is about to replace.
-    resolved = write_table(joined.join(best, "request_id", "left"), new_run_dir(spark, f"stream-resolved-{batch_id}"))
-    changed = ~F.col("after").eqNullSafe(F.col("before"))
-    stamp = F.col("new").isNotNull() & (changed | (F.col("batch") == F.lit(batch_id)))
-    state = resolved.select(
-        "request_id",
-        F.when(stamp, F.col("after")).otherwise(F.col("cur")).alias("cur"),
-        F.when(stamp, F.col("before")).otherwise(F.col("prev")).alias("prev"),
-        F.when(stamp, F.lit(batch_id)).otherwise(F.col("batch")).cast("bigint").alias("batch"),
-        "id_block",
-    )
-    (
-        state.select(*STATE_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("id_block")
-        .parquet(table)
-    )
-    return resolved.where(F.col("new").isNotNull() & changed).select("request_id", "before", "after")
-
-
-def current_records(spark: SparkSession, table: str) -> DataFrame:
-    """The record each request holds in the state, as raw columns."""
-    return spark.read.parquet(table).select("cur.*")
-
-
-def _counts_schema(delta: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> StructType:
-    schema = StructType()
-    for c in [*keys, *measures]:
-        schema = schema.add(delta.schema[c])
-    return schema.add("batch", LongType())
-
-
-def add_counts(
-    spark: SparkSession,
-    table: str,
-    delta: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[str],
-    batch_id: int,
-) -> None:
-    """Write the counts after ``batch_id``: the counts after the latest earlier batch plus ``delta``.
-
-    ``delta`` holds signed changes per key. Each batch's counts are a
-    partition of their own, so a replay overwrites its own partition with the
-    same values. Counts are small: one row per key combination.
-    """
-    keys, measures = list(keys), list(measures)
-    delta = delta.select(*keys, *[F.col(m).cast("bigint").alias(m) for m in measures])
-    schema = _counts_schema(delta, keys, measures)
-    if state_exists := path_exists(spark, table):
-        history = spark.read.schema(schema).parquet(table).where(F.col("batch") < F.lit(batch_id))
-        previous = history.where(F.col("batch") == history.agg(F.max("batch")).scalar()).select(*keys, *measures)
-    if not state_exists:
-        previous = delta.limit(0)
-    total = (
-        previous.unionByName(delta)
-        .groupBy(*keys)
-        .agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
-    )
-    (
-        total.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        .coalesce(1)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(table)
-    )
-
-
-def counts_at(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
-    """The counts written after batch ``batch_id``."""
-    return spark.read.parquet(table).where(F.col("batch") == F.lit(batch_id)).drop("batch")
-
-
-def latest_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The counts after the last batch."""
-    counts = spark.read.parquet(table)
-    return counts.where(F.col("batch") == counts.agg(F.max("batch")).scalar()).drop("batch")
+
+    def __init__(self, spark: SparkSession, path: str, latest: bool = True, block_size: int = BLOCK_SIZE) -> None:
+        self.table, self.latest, self.block_size = BlockTable(spark, path), latest, block_size
+
+    def upsert(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Fold a micro-batch of raw records in.
+
+        Returns the requests that it changed, with ``before`` (their record
+        before the batch, NULL for a new request) and ``after``.
+        """
+        if batch_id not in self.table.index.steps():
+            self._store(records, batch_id)
+        rows = self.table.written_by(batch_id)
+        if rows is None:  # a batch without records
+            record = F.struct(*RAW_REQUEST_COLUMNS)
+            return records.limit(0).select("request_id", record.alias("before"), record.alias("after"))
+        return rows.where("changed").select("request_id", "before", F.col("record").alias("after"))
+
+    def _store(self, records: DataFrame, batch_id: int) -> None:
+        records = records.withColumn("id_block", id_block(self.block_size))
+        blocks = self.table.blocks_of(records)
+        order = latest_first_order() if self.latest else earliest_first_order()
+        incoming = keep_first(records, ["request_id"], order).select(
+            "request_id", "id_block", F.struct(*RAW_REQUEST_COLUMNS).alias("new")
+        )
+        stored = self.table.before(batch_id, blocks)
+        if stored is None:
+            joined = incoming.withColumn("old", F.when(F.lit(False), F.col("new")))
+        else:
+            stored = stored.select("request_id", "id_block", F.col("record").alias("old"))
+            joined = stored.join(incoming, ["request_id", "id_block"], "full")
+        changed = F.col("new").isNotNull() & (F.col("old").isNull() | _preferred("new", "old", self.latest))
+        rows = joined.withColumn("changed", F.coalesce(changed, F.lit(False))).select(
+            "request_id",
+            F.when(F.col("changed"), F.col("new")).otherwise(F.col("old")).alias("record"),
+            F.when(F.col("changed"), F.col("old")).alias("before"),
+            "changed",
+            "id_block",
+        )
+        self.table.write(rows, blocks, batch_id)
+
+    def records(self) -> DataFrame:
+        """The record that each request holds, as raw columns."""
+        return self.table.latest().select("record.*")
+
+
+class RunningCounts:
+    """Sums of signed changes per key over all batches so far; small, one row per combination of keys."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], measures: Sequence[str]) -> None:
+        self.table, self.keys, self.measures = StepTable(spark, path), list(keys), list(measures)
+
+    def add(self, delta: DataFrame, batch_id: int) -> DataFrame:
+        """Add the changes of a batch and return the counts after it."""
+        changes = delta.select(*self.keys, *[F.col(m).cast("bigint").alias(m) for m in self.measures])
+        previous = self.table.before(batch_id)
+        rows = changes if previous is None else previous.unionByName(changes)
+        total = rows.groupBy(*self.keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in self.measures])
+        self.table.write(total, batch_id)
+        return self.table.read(batch_id)
+
+    def latest(self) -> DataFrame:
+        """The counts after the last batch."""
+        return self.table.latest()

@@ -10,7 +10,7 @@ from curbside.storage import new_run_dir
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_merge_twice_changes_nothing(spark, sample_dir):
@@ -18,9 +18,9 @@ def test_merge_twice_changes_nothing(spark, sample_dir):
     changes.write_state(changes.stored_state(clean_table(spark, sample_dir, keep_received_at=True), block_size=16), table)
     feed = change_feed(spark, sample_dir)
     changes.merge_changes(spark, table, feed, block_size=16)
-    once = _rows(spark.read.parquet(table))
+    once = _rows(changes.stored_rows(spark, table))
     changes.merge_changes(spark, table, feed, block_size=16)
-    assert _rows(spark.read.parquet(table)) == once
+    assert _rows(changes.stored_rows(spark, table)) == once
     current = {r.request_id: r for r in changes.current_requests(spark, table).collect()}
     assert 10 not in current  # deleted
     assert current[3].status == "Cancelled"  # last change wins
@@ -34,9 +34,24 @@ def test_merge_twice_changes_nothing(spark, sample_dir):
 def test_merge_rewrites_only_touched_blocks(spark, sample_dir):
     table = f"{new_run_dir(spark, 'test-merge-blocks')}/state"
     changes.write_state(changes.stored_state(clean_table(spark, sample_dir, keep_received_at=True), block_size=8), table)
-    before = spark.read.parquet(table).where(F.col("id_block") == 4).collect()  # ids 32-39: no changes
+    before = changes.stored_rows(spark, table).where(F.col("id_block") == 4).collect()  # ids 32-39: no changes
     changes.merge_changes(spark, table, change_feed(spark, sample_dir), block_size=8)
-    assert sorted(map(tuple, spark.read.parquet(table).where(F.col("id_block") == 4).collect())) == sorted(map(tuple, before))
+    assert sorted(map(tuple, changes.stored_rows(spark, table).where(F.col("id_block") == 4).collect())) == sorted(map(tuple, before))
+
+
+def test_stopped_merge_leaves_the_table_and_can_run_again(spark, sample_dir):
+    root = new_run_dir(spark, "test-merge-stop")
+    stored = changes.stored_state(clean_table(spark, sample_dir, keep_received_at=True), block_size=16)
+    for table in (f"{root}/stopped", f"{root}/whole"):
+        changes.write_state(stored, table)
+    before = _rows(changes.stored_rows(spark, f"{root}/stopped"))
+    # A merge that stopped after writing one block and before its index.
+    half = stored.where("id_block = 0").limit(1).withColumn("version", F.lit("v1-stopped"))
+    half.write.mode("append").partitionBy("version", "id_block").parquet(f"{root}/stopped/rows")
+    assert _rows(changes.stored_rows(spark, f"{root}/stopped")) == before
+    for table in (f"{root}/stopped", f"{root}/whole"):
+        changes.merge_changes(spark, table, change_feed(spark, sample_dir), block_size=16)
+    assert _rows(changes.stored_rows(spark, f"{root}/stopped")) == _rows(changes.stored_rows(spark, f"{root}/whole"))
 
 
 def test_quality_gate_splits_accepted_and_quarantined(spark, sample_dir):

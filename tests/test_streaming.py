@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 import time
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 
 from curbside.jobs.common import clean_table, raw_log
 from curbside.operators.outcomes import outcome_counts
-from curbside.plans.clean import latest_first_order
+from curbside.plans.clean import latest_records
 from curbside.storage import new_run_dir
 from curbside.streaming import requests as rs
-from curbside.streaming import state
+from curbside.streaming.state import RequestState
 from tests.sample_tables import REQUEST_SCHEMA, REQUESTS, _columns
 
 
@@ -60,16 +61,48 @@ def test_outcome_counts_follow_revisions(spark, sample_dir):
 
 
 def test_replayed_batch_gives_the_same_state(spark, sample_dir):
-    table = f"{new_run_dir(spark, 'test-replay')}/state"
+    path = new_run_dir(spark, "test-replay")
     raw = raw_log(spark, sample_dir)
     early, late = raw.where(F.col("received_at") < "2025-03-04"), raw.where(F.col("received_at") >= "2025-03-04")
-    state.upsert_records(spark, table, early, 0, latest_first_order())
-    once = state.upsert_records(spark, table, late, 1, latest_first_order())
-    first_changes = _rows(once)
-    after_once = _rows(spark.read.parquet(table))
-    again = state.upsert_records(spark, table, late, 1, latest_first_order())
-    assert _rows(again) == first_changes
-    assert _rows(spark.read.parquet(table)) == after_once
+    state = RequestState(spark, path)
+    state.upsert(early, 0)
+    first_changes = _rows(state.upsert(late, 1))
+    after_once = _rows(state.records())
+    again = RequestState(spark, path)
+    assert _rows(again.upsert(late, 1)) == first_changes
+    assert _rows(again.records()) == after_once == _rows(latest_records(raw))
+
+
+def test_batch_that_stopped_half_way_is_made_again(spark, sample_dir):
+    path = new_run_dir(spark, "test-half-batch")
+    raw = raw_log(spark, sample_dir)
+    early, late = raw.where(F.col("received_at") < "2025-03-04"), raw.where(F.col("received_at") >= "2025-03-04")
+    RequestState(spark, path, block_size=8).upsert(early, 0)
+    # What a stop before the index leaves: some rows of the second batch.
+    part = spark.read.parquet(f"{path}/rows").limit(3).withColumn("version", F.lit("v1-stopped"))
+    part.write.mode("append").partitionBy("version", "id_block").parquet(f"{path}/rows")
+    state = RequestState(spark, path, block_size=8)
+    state.upsert(late, 1)
+    assert _rows(state.records()) == _rows(latest_records(raw))
+
+
+def test_old_versions_do_not_pile_up(spark, sample_dir):
+    path = new_run_dir(spark, "test-versions")
+    state, raw = RequestState(spark, path), raw_log(spark, sample_dir)
+    for batch_id in range(5):
+        state.upsert(raw, batch_id)
+    assert spark.read.parquet(f"{path}/rows").select("version").distinct().count() == 2
+    assert state.table.index.steps() == [3, 4]
+
+
+def test_ties_across_batches_follow_the_tie_rule(spark, sample_dir):
+    at = dt.datetime(2025, 3, 4, 8, 0)
+    rows = [(1, "City", 7, status, "4/3/2025 7:50", None, at) for status in ("Trip Completed", "Cancelled", None)]
+    for latest in (True, False):
+        state = RequestState(spark, new_run_dir(spark, "test-ties"), latest=latest)
+        for batch_id, row in enumerate(rows):
+            state.upsert(spark.createDataFrame([row], rs.RAW_REQUEST_SCHEMA), batch_id)
+        assert [r.status for r in state.records().collect()] == ["Cancelled"]
 
 
 def test_dedupe_keeps_first_record(spark, sample_dir):
@@ -83,8 +116,6 @@ def test_dedupe_keeps_first_record(spark, sample_dir):
 
 
 def test_no_car_alert_logged_once_when_final(spark, sample_dir):
-    import datetime as dt
-
     run = _local(new_run_dir(spark, "test-alerts"))
     landing, out = f"{run}/landing", f"{run}/out"
     _land(landing, REQUESTS, 5)
