@@ -77,7 +77,8 @@ BLANK_COUNTS_SQL = " UNION ALL ".join(
 
 def duplicate_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far the raw log repeats request ids and whole records."""
-    raw = raw_log(spark, base_dir)
+    # Dealt out by request once, which serves both groupings.
+    raw = raw_log(spark, base_dir).repartition("request_id")
     per_record = raw.groupBy(*RAW_REQUEST_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_id = per_record.groupBy("request_id").agg(
         F.sum("n").alias("records"), F.sum(F.col("n") - 1).alias("copies")
@@ -98,7 +99,8 @@ FROM ride_requests
 def duplicate_request_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Request ids the raw log holds more than once, with records and distinct versions."""
     value_cols = ["pickup_point", "driver_id", "status", "request_timestamp", "drop_timestamp"]
-    raw = raw_log(spark, base_dir)
+    # Dealt out by request once, which serves both groupings.
+    raw = raw_log(spark, base_dir).repartition("request_id")
     per_version = raw.groupBy("request_id", *value_cols).agg(
         F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first"), F.max("received_at").alias("last")
     )

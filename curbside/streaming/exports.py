@@ -1,7 +1,7 @@
 """Streaming ingest of the nightly CSV exports as their files land.
 
-Files are read whole (as binary content, decoded as UTF-8) as they appear
-under a root folder; the streaming checkpoint records every file taken, so a
+Files are read whole as they appear under a root folder (bytes that are not
+UTF-8 stay in their line and do not stop the stream); the streaming checkpoint records every file taken, so a
 restart neither skips nor repeats one. Each micro-batch is classified under the rules of
 ``curbside.sources.exports``: readable lines are appended to the typed table,
 unreadable ones to the quarantine table. Both tables are partitioned by
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
-from curbside.sources.exports import TYPED_COLUMNS, classified_lines, file_lines, quarantine, typed_rows
+from curbside.sources.exports import classified_lines, file_lines, quarantine, typed_rows
 from curbside.streaming.requests import run_until_caught_up
 
 FILES_PER_BATCH = 4
@@ -32,6 +32,11 @@ BINARY_FILE_SCHEMA = StructType(
     ]
 )
 
+TYPED_SCHEMA = (
+    "export_file string, line_no bigint, request_id bigint, pickup_point string, driver_id bigint, "
+    "status string, request_timestamp string, drop_timestamp string"
+)
+
 
 def export_file_stream(spark: SparkSession, root: str, pattern: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Whole export files under ``root`` matching ``pattern``, as (export_file, value).
@@ -47,7 +52,7 @@ def export_file_stream(spark: SparkSession, root: str, pattern: str, files_per_b
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
         .load(f"{root}/{pattern}")
-        .select(relative.alias("export_file"), F.decode("content", "UTF-8").alias("value"))
+        .select(relative.alias("export_file"), F.col("content").cast("string").alias("value"))
     )
 
 
@@ -80,4 +85,5 @@ def ingest_export_stream(
     run_until_caught_up(
         export_file_stream(spark, root, pattern, files_per_batch), handle, f"{out_dir}/checkpoint", "export_ingest"
     )
-    return spark.read.parquet(typed).select(*TYPED_COLUMNS)
+    # The schema is given, since no file holds one until a readable line has arrived.
+    return spark.read.schema(TYPED_SCHEMA).parquet(typed)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from curbside.jobs import exports
+from curbside.jobs import exports, profiling
 from curbside.jobs.common import export_lines
 from curbside.sources.exports import classified_lines, quarantine, typed_rows
+from curbside.streaming.exports import ingest_export_stream
 
 F1 = "exports/20250304/dispatch-n000-20250304.csv"
 F2 = "exports/20250309/dispatch-n000-20250309.csv"
@@ -53,3 +54,21 @@ def test_quotes_inside_fields(spark):
     df = spark.createDataFrame([("f", n, line) for n, line in enumerate(lines, 1)], "export_file string, line_no long, line string")
     typed = {r.request_id: r.pickup_point for r in typed_rows(classified_lines(df)).collect()}
     assert typed == {1: '"City" ', 2: 'Ci""ty', 3: "City, north"}
+
+
+def test_stream_survives_bad_bytes_and_files_without_requests(spark, tmp_path):
+    # Deliberately damaged files, made up for this test.
+    header = b"Request id,Pickup point,Driver id,Status,Request timestamp,Drop timestamp\n"
+    folder, out = tmp_path / "in" / "exports" / "20250303", str(tmp_path / "out")
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_bytes(header + b"junk\n")
+    root = str(tmp_path / "in")
+    assert ingest_export_stream(spark, root, out).count() == 0
+    (folder / "b.csv").write_bytes(header + b"1,City,\xff,Cancelled,NA,NA\n2,City,5,Cancelled,NA,NA\n")
+    assert [(r.request_id, r.line_no) for r in ingest_export_stream(spark, root, out).collect()] == [(2, 3)]
+
+
+def test_duplicates_shuffle_the_log_once(spark, sample_dir):
+    for job in (profiling.duplicate_count, profiling.duplicate_request_ids):
+        plan = job(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("hashpartitioning") == 1
