@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
-from curbside.sources.exports import classified_lines, file_lines, quarantine, typed_rows
+from curbside.sources.exports import TYPED_COLUMNS, classified_lines, file_lines, quarantine, typed_rows
 from curbside.streaming.requests import run_until_caught_up
 
 FILES_PER_BATCH = 4
@@ -86,4 +86,4 @@ def ingest_export_stream(
         export_file_stream(spark, root, pattern, files_per_batch), handle, f"{out_dir}/checkpoint", "export_ingest"
     )
     # The schema is given, since no file holds one until a readable line has arrived.
-    return spark.read.schema(TYPED_SCHEMA).parquet(typed)
+    return spark.read.schema(TYPED_SCHEMA).parquet(typed).select(*TYPED_COLUMNS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from curbside.jobs import exports, profiling
 from curbside.jobs.common import export_lines
-from curbside.sources.exports import classified_lines, quarantine, typed_rows
+from curbside.sources.exports import TYPED_COLUMNS, classified_lines, quarantine, typed_rows
 from curbside.streaming.exports import ingest_export_stream
 
 F1 = "exports/20250304/dispatch-n000-20250304.csv"
@@ -63,7 +63,8 @@ def test_stream_survives_bad_bytes_and_files_without_requests(spark, tmp_path):
     folder.mkdir(parents=True)
     (folder / "a.csv").write_bytes(header + b"junk\n")
     root = str(tmp_path / "in")
-    assert ingest_export_stream(spark, root, out).count() == 0
+    empty = ingest_export_stream(spark, root, out)
+    assert empty.count() == 0 and empty.columns == list(TYPED_COLUMNS)
     (folder / "b.csv").write_bytes(header + b"1,City,\xff,Cancelled,NA,NA\n2,City,5,Cancelled,NA,NA\n")
     assert [(r.request_id, r.line_no) for r in ingest_export_stream(spark, root, out).collect()] == [(2, 3)]
 
