@@ -1,42 +1,46 @@
 """Scoring texts with a bigram language model kept in a log-frequency Bloom filter.
 
-N-grams of the corpus are counted in full, as 64-bit hashes. Those that make up
-at least one in ``MOST_GRAMS`` of all n-grams go into the filter, and by that
-rule no more than ``MOST_GRAMS`` can, however large the corpus. An n-gram is
-stored with every level up to the logarithm of its count, so probing level by
-level until one is missing gives the count back, to a factor of two. The
-filter is of fixed size and is sent to all workers.
+Words and pairs of words of the corpus are counted in full, as 64-bit hashes,
+and dealt to segments by their first bits. Each segment has a filter for its
+pairs, as large as their number asks for, so none is left out however large the
+corpus. A pair is stored with every level up to the logarithm of its count, so
+probing level by level until one is missing gives the count back, to a factor
+of two. Words are few beside pairs and keep their exact counts.
+
+The model is a table and is never in one place. Texts are coded in chunks; the
+words and pairs of a chunk go to their segments, each once, and come back with
+their counts.
 
 A token's probability mixes what follows its predecessor with its share of the
-corpus. The second part needs exact counts of rare tokens too, and their number
-grows with the corpus. Tokens that make up one in ``MOST_COMMON`` of the corpus,
-again a bounded number, are looked up in place; the others by a join.
+corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 from xxhash import xxh64_intdigest
 
 from curbside.llm.arrow import text_bytes
 from curbside.storage import new_run_dir, write_table
 
-MOST_GRAMS, MOST_COMMON = 1 << 24, 1 << 20
 SEGMENT_BITS = 10  # n-grams are dealt to 1024 segments by their first bits
-FILTER_BITS = 1 << 18  # of each segment: 32 MB in all
+BITS_PER_ENTRY = 16  # of a filter; with three probes, one in 170 missing entries seems to be there
 PROBES = 3
 TOKENS_AT_ONCE = 1 << 22
+TOKENS_IN_CHUNK = 1 << 21
 TEXTS_AT_ONCE = 500
 TUNING_TEXTS = 2000  # texts that the weight of the context is chosen on, about
 PRIORS = 4.0 ** np.arange(-1, 16)
 A, B, C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 END = b""  # the token after the last word; no word is empty
+LEVELS = 64  # more than the logarithm of any count
+PAIR_BITS = np.uint64(0xFFFFFFFFFFFF0000)  # 48 bits tell billions of pairs apart, and zeros take no space when stored
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -68,7 +72,7 @@ class TokenCodes(dict):
 def _pairs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each token its predecessor (the end of the text before, for a first word) and the code of both."""
     before = np.concatenate([[np.uint64(xxh64_intdigest(END))], codes[:-1]])
-    return before, _mix(before * A + codes)
+    return before, _mix(before * A + codes) & PAIR_BITS
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,12 +81,54 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """64-bit values byte by byte: first all lowest bytes, and so on. Sorted codes and small counts compress well so."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Integers byte by byte: first all lowest bytes, and so on. Sorted codes and small counts compress well so."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _values(planes: bytes, kind: type = np.uint64) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-def _values(planes: bytes) -> np.ndarray:
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+def _by_segment(codes: np.ndarray, *others: np.ndarray) -> Iterator[tuple]:
+    """The segment and its part of each array, from sorted codes."""
+    segment = codes >> np.uint64(64 - SEGMENT_BITS)
+    cuts = np.flatnonzero(np.diff(segment)) + 1
+    for first, *parts in zip(*[np.split(x, cuts) for x in (segment, codes, *others)]):
+        yield int(first[0]), *map(_planes, parts)
+
+
+def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    memory, held = TokenCodes(), []
+
+    def chunk() -> pa.RecordBatch:
+        ids, codes, sizes = zip(*held)
+        words, which = np.unique(np.concatenate(codes), return_inverse=True)
+        ids = pa.concat_arrays(ids)
+        columns = [
+            pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+            *[pa.array([_planes(x)]) for x in (np.concatenate(sizes), words, which.astype(np.uint32))],
+        ]
+        return pa.RecordBatch.from_arrays(columns, names=["ids", "sizes", "words", "which"])
+
+    for batch in _slices(batches):
+        codes, begins = memory.stream(batch.column(1).to_pylist())
+        held.append((batch.column(0), codes, np.diff(begins, append=len(codes))))
+        if sum(len(codes) for _, codes, _ in held) >= TOKENS_IN_CHUNK:
+            yield chunk()
+            held = []
+    if held:
+        yield chunk()
+
+
+def code_texts(texts: DataFrame) -> DataFrame:
+    """``id`` and ``content`` of many texts in each row, a ``chunk``.
+
+    Columns: the ``ids``, the ``sizes`` of the texts in tokens, the codes of the distinct ``words`` in order, and
+    ``which`` of these each token is.
+    """
+    schema = StructType([StructField("ids", ArrayType(texts.schema["id"].dataType)), *StructType.fromDDL("sizes binary, words binary, which binary")])
+    coded = texts.select("id", "content").mapInArrow(_code, schema).withColumn("chunk", F.monotonically_increasing_id())
+    return write_table(coded, new_run_dir(texts.sparkSession, "coded-texts"))
 
 
 def _count_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,10 +138,7 @@ def _count_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted() -> Iterator[pa.RecordBatch]:
         codes = [np.concatenate(parts) for parts in zip(*held)]
         for size, grams in enumerate(codes, start=1):
-            found, times = np.unique(grams, return_counts=True)
-            segment = found >> np.uint64(64 - SEGMENT_BITS)
-            cuts = np.flatnonzero(np.diff(segment)) + 1
-            rows = [(int(s[0]), size, _planes(f), _planes(t)) for s, f, t in zip(*[np.split(x, cuts) for x in (segment, found, times)])]
+            rows = [(s, size, *parts) for s, *parts in _by_segment(*np.unique(grams, return_counts=True))]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["segment", "size", "codes", "times"])
 
     for batch in _slices(batches):
@@ -141,95 +184,164 @@ def count_grams(texts: DataFrame) -> DataFrame:
     return write_table(counts, new_run_dir(texts.sparkSession, "grams"))
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for codes, times in zip(*[c.to_pylist() for c in batch.columns]):
-            arrays = [pa.array(_values(packed).view(np.int64)) for packed in (codes, times)]
-            yield pa.RecordBatch.from_arrays(arrays, names=["code", "times"])
+def _levels(times: np.ndarray) -> np.ndarray:
+    """1 for a count of one, 2 from two on, 3 from four on, and so on; 0 for none."""
+    return np.frexp(times.astype(np.float64))[1].astype(np.uint8)
 
 
-def _levels(times: np.ndarray, least: int) -> np.ndarray:
-    return np.log2(times / least).astype(np.int64) + 1
+def _about(level: np.ndarray) -> np.ndarray:
+    """The count that a level stands for."""
+    return np.where(level > 0, np.floor(1.4 * 2.0 ** (level.astype(np.float64) - 1)), 0.0)
+
+
+class CountFilter:
+    """A log-frequency Bloom filter: levels of n-grams, by repeated membership probes."""
+
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+
+    @classmethod
+    def of(cls, codes: np.ndarray, times: np.ndarray) -> CountFilter:
+        level = _levels(times)
+        new = cls(np.zeros(-(-int(level.sum(dtype=np.int64)) * BITS_PER_ENTRY // 8), dtype=np.uint8))
+        bits = np.zeros(8 * len(new.bits), dtype=bool)
+        while len(codes):
+            for places in new._places(codes, level):
+                bits[places] = True
+            codes, level = codes[level > 1], level[level > 1] - 1
+        new.bits = np.packbits(bits, bitorder="little")
+        return new
+
+    def _places(self, codes: np.ndarray, level: np.ndarray) -> Iterator[np.ndarray]:
+        """The bits that stand for each n-gram at a level."""
+        one = _mix(codes + level.astype(np.uint64) * A)
+        first, step = one >> np.uint64(32), one & np.uint64(0xFFFFFFFF) | np.uint64(1)
+        return ((first + np.uint64(i) * step) % np.uint64(8 * len(self.bits)) for i in range(PROBES))
+
+    def levels(self, codes: np.ndarray) -> np.ndarray:
+        """The level of each n-gram; 0 for those that are not in the filter."""
+        level, left = np.zeros(len(codes), dtype=np.uint8), np.arange(len(codes))
+        while len(left):
+            there = np.ones(len(left), dtype=bool)
+            for at in self._places(codes[left], level[left] + 1):
+                there &= (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
+            left = left[there & (level[left] < LEVELS - 1)]
+            level[left] += 1
+        return level
+
 
+def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for segment, size, codes, times in zip(*batch.columns):
+            if size.as_py() == 2:  # the place of the counts is taken by the filter
+                codes, times = pa.scalar(CountFilter.of(_values(codes.as_py()), _values(times.as_py())).bits.tobytes()), pa.scalar(b"")
+            row = [pa.array([value.as_py()]) for value in (segment, size, codes, times)]
+            yield pa.RecordBatch.from_arrays(row, names=["segment", "size", "codes", "times"])
 
-def _places(codes: np.ndarray, level: np.ndarray) -> list[np.ndarray]:
-    """The bits that stand for each n-gram at a level."""
-    one = _mix(codes + level.astype(np.uint64) * A)
-    return [(one >> np.uint64(20 * i)) & np.uint64(FILTER_BITS - 1) for i in range(PROBES)]
 
+def build_model(grams: DataFrame) -> DataFrame:
+    """By segment the words with their counts (``size`` 1) and the filter of the pairs (``size`` 2)."""
+    model = grams.select("segment", "size", "codes", "times").mapInArrow(_fill, "segment long, size long, codes binary, times binary")
+    return write_table(model, new_run_dir(grams.sparkSession, "language-model"))
 
-def _fill(least: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for segment, codes, times in zip(*[c.to_pylist() for c in batch.columns]):
-                codes, times = _values(codes), _values(times)
-                codes, level = codes[times >= least], _levels(times[times >= least], least)
-                bits = np.zeros(FILTER_BITS, dtype=bool)
-                while len(codes):
-                    for places in _places(codes, level):
-                        bits[places] = True
-                    codes, level = codes[level > 1], level[level > 1] - 1
-                packed = np.packbits(bits, bitorder="little").tobytes()
-                yield pa.RecordBatch.from_arrays([pa.array([segment]), pa.array([packed])], names=["segment", "bits"])
 
-    return run
+def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words and pairs of each chunk, by segment."""
+    for batch in batches:
+        for chunk, words, which in zip(*batch.columns):
+            words = _values(words.as_py())
+            pairs = np.unique(_pairs(words[_values(which.as_py(), np.uint32)])[1])
+            rows = [(s, size, chunk.as_py(), codes) for size, grams in ((1, words), (2, pairs)) for s, codes in _by_segment(grams)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["segment", "size", "chunk", "codes"])
 
 
-class CountFilter:
-    """The log-frequency Bloom filter: counts of n-grams, by repeated membership probes."""
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words and levels of pairs, from rows where each part of the model comes before what is asked of it."""
+    now, known = None, None
+    for batch in batches:
+        rows = []
+        for segment, size, chunk, codes, times in zip(*batch.columns):
+            segment, size, chunk, codes = segment.as_py(), size.as_py(), chunk.as_py(), codes.as_py()
+            if chunk is None:
+                now = (segment, size)
+                known = (_values(codes), _values(times.as_py())) if size == 1 else CountFilter(np.frombuffer(codes, np.uint8))
+                continue
+            codes = _values(codes)
+            if now != (segment, size):
+                found = np.zeros(len(codes), np.uint64 if size == 1 else np.uint8)
+            elif size == 1:
+                at = np.minimum(np.searchsorted(known[0], codes), len(known[0]) - 1)
+                found = np.where(known[0][at] == codes, known[1][at], np.uint64(0))
+            else:
+                found = known.levels(codes)
+            rows.append((chunk, size, segment, _planes(found)))
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["chunk", "size", "segment", "found"])
+
+
+def with_counts(coded: DataFrame, model: DataFrame, use: Callable[..., pa.RecordBatch], schema: StructType | str) -> DataFrame:
+    """``use(ids, sizes, times, kinds)`` of each chunk, with the count of each token and its kind.
+
+    The kind of a token joins the levels of its predecessor, itself and the pair, so tokens of a kind have the
+    same context gain.
+    """
+    asked = coded.select("chunk", "words", "which").mapInArrow(_ask, "segment long, size long, chunk long, codes binary")
+    beside = model.unionByName(asked, allowMissingColumns=True).select("segment", "size", "chunk", "codes", "times")
+    beside = beside.repartition("segment").sortWithinPartitions("segment", "size", F.col("chunk").asc_nulls_first())
+    answers = beside.mapInArrow(_answer, "chunk long, size long, segment long, found binary")
 
-    def __init__(self, bits: bytes, least: int):
-        self.bits, self.least = np.frombuffer(bits, np.uint8), least
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, found = None, {1: [], 2: []}
+
+        def counted() -> pa.RecordBatch:
+            ids, sizes, words, which = held
+            times = np.concatenate([_values(part) for part in found[1]])
+            levels = _levels(times)
+            codes = words[which]
+            right = levels[which].astype(np.int64)
+            left = np.append(levels[np.searchsorted(words, np.uint64(xxh64_intdigest(END)))], right[:-1])
+            _, pair = np.unique(_pairs(codes)[1], return_inverse=True)
+            both = np.concatenate([_values(part, np.uint8) for part in found[2]])[pair]
+            return use(ids, sizes, times[which], (left * LEVELS + right) * LEVELS + both)
 
-    def counts(self, codes: np.ndarray) -> np.ndarray:
-        """About how often each n-gram occurs; 0 for those that are not in the filter."""
-        level = np.zeros(len(codes), dtype=np.int64)
-        segment = (codes >> np.uint64(64 - SEGMENT_BITS)) * np.uint64(FILTER_BITS)
-        left = np.arange(len(codes))
-        while len(left):
-            there = np.ones(len(left), dtype=bool)
-            for places in _places(codes[left], level[left] + 1):
-                at = segment[left] + places
-                there &= (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
-            left = left[there]
-            level[left] += 1
-        return np.where(level > 0, np.floor(self.least * 1.4 * 2.0 ** (level - 1)), 0.0)
+        for batch in batches:
+            for _, size, found_part, ids, sizes, words, which in zip(*batch.columns):
+                if size.as_py() > 0:
+                    found[size.as_py()].append(found_part.as_py())
+                    continue
+                if held:
+                    yield counted()
+                held = (ids.values, _values(sizes.as_py(), np.int64), _values(words.as_py()), _values(which.as_py(), np.uint32))
+                found = {1: [], 2: []}
+        if held:
+            yield counted()
 
-    def context_gain(self, codes: np.ndarray, n_tokens: int, prior: np.ndarray, counted: int = 0) -> np.ndarray:
-        """How many times likelier each token is after its predecessor than anywhere, for each of the ``prior`` values.
+    rows = coded.withColumn("size", F.lit(0).cast("long")).unionByName(answers, allowMissingColumns=True)
+    rows = rows.repartition("chunk").sortWithinPartitions("chunk", "size", "segment")
+    return rows.select("chunk", "size", "found", "ids", "sizes", "words", "which").mapInArrow(run, schema)
 
-        The count of the pair is weighed against ``prior`` occurrences of the predecessor with tokens after it as
-        everywhere. To judge a text of the corpus itself, one occurrence is taken off each pair (``counted`` 1).
-        """
-        before, pair = _pairs(codes)
-        words, which = np.unique(np.append(before[:1], codes), return_inverse=True)
-        times = self.counts(words)[which]
-        left, right = times[:-1], times[1:]
-        both = np.minimum(self.counts(pair), np.minimum(left, right))
-        expected = np.maximum(both - counted, 0) * n_tokens / np.maximum(right, 1)
-        return (expected + prior[:, None]) / (np.maximum(left - counted, 0) + prior[:, None])
 
+def context_gain(kinds: np.ndarray, n_tokens: int, prior: np.ndarray, counted: int = 0) -> np.ndarray:
+    """How many times likelier tokens are after their predecessor than anywhere, for each of the ``prior`` values.
 
-def _filter(grams: DataFrame, least: int) -> bytes:
-    """The bits of all segments in order; both lengths of n-gram share a segment's bits."""
-    parts = grams.select("segment", "codes", "times").mapInArrow(_fill(least), "segment long, bits binary")
-    bits = np.zeros((1 << SEGMENT_BITS, FILTER_BITS // 8), dtype=np.uint8)
-    for row in parts.toLocalIterator():
-        bits[row.segment] |= np.frombuffer(row.bits, np.uint8)
-    return bits.tobytes()
+    The count of the pair is weighed against ``prior`` occurrences of the predecessor with tokens after it as
+    everywhere. To judge a text of the corpus itself, one occurrence is taken off each pair (``counted`` 1).
+    """
+    left, right, both = (_about(kinds // LEVELS**place % LEVELS) for place in (2, 1, 0))
+    both = np.minimum(both, np.minimum(left, right))
+    expected = np.maximum(both - counted, 0) * n_tokens / np.maximum(right, 1)
+    return (expected + prior[:, None]) / (np.maximum(left - counted, 0) + prior[:, None])
 
 
-def _tune(texts: DataFrame, model, n_tokens: int) -> float:
+def _tune(coded: DataFrame, model: DataFrame, n_tokens: int) -> float:
     """The weight of the prior under which texts of the corpus are likeliest, each one's own pairs taken off."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, bits = TokenCodes(), CountFilter(*model.value[:2])
-        for batch in _slices(batches):
-            codes, _ = memory.stream(batch.column(0).to_pylist())
-            sums = np.log10(bits.context_gain(codes, n_tokens, PRIORS, counted=1)).sum(axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array([sums.tolist()])], names=["sums"])
+    def likelihoods(ids: pa.Array, sizes: np.ndarray, times: np.ndarray, kinds: np.ndarray) -> pa.RecordBatch:
+        kinds, n = np.unique(kinds, return_counts=True)
+        sums = np.log10(context_gain(kinds, n_tokens, PRIORS, counted=1)) @ n
+        return pa.RecordBatch.from_arrays([pa.array([sums.tolist()])], names=["sums"])
 
-    parts = texts.select("content").mapInArrow(run, "sums array<double>")
+    parts = with_counts(coded, model, likelihoods, "sums array<double>")
     best = parts.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("total")).orderBy(F.desc("total"), "pos").first()
     return float(PRIORS[best.pos if best else -1])
 
@@ -243,57 +355,23 @@ def score_texts(docs: DataFrame, corpus: DataFrame, doc_id: str = "doc_id", text
     into account too). NULL and empty texts consist of the end alone. An empty corpus knows no token. Repeated
     rows score alike; an empty table gives an empty result; other columns are ignored.
     """
-    spark = docs.sparkSession
-    learned = corpus.select(text_bytes(corpus, text).alias("content"))
+    learned = corpus.select(F.col(doc_id).alias("id"), text_bytes(corpus, text).alias("content"))
     grams = count_grams(learned)
-    words = grams.where("size = 1")
-    n_texts = corpus.count()
-    n_tokens, n_words = words.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_grams"), F.lit(0))).first()
-
-    table = words.select("codes", "times").mapInArrow(_unpack, "code long, times long")
-    table = write_table(table, new_run_dir(spark, "token-counts"))
-    common = table.where(F.col("times") >= F.lit(max(1, -(-n_tokens // MOST_COMMON)))).orderBy("code").toPandas()
-    least = max(1, -(-2 * n_tokens // MOST_GRAMS))
-    model = spark.sparkContext.broadcast((_filter(grams, least), least, common.code.to_numpy(), common.times.to_numpy()))
-    tuning = learned.where(F.pmod(F.xxhash64("content"), F.lit(max(1, n_texts // TUNING_TEXTS))) == 0)
-    prior = np.array([_tune(tuning, model, n_tokens)])
+    n_tokens, n_words = grams.where("size = 1").agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_grams"), F.lit(0))).first()
+    model = build_model(grams)
+    tuning = learned.where(F.pmod(F.xxhash64("content"), F.lit(max(1, corpus.count() // TUNING_TEXTS))) == 0)
+    prior = np.array([_tune(code_texts(tuning), model, n_tokens)])
     all_counts = n_tokens + n_words + 1
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, bits = TokenCodes(), CountFilter(*model.value[:2])
-        codes_known, times_known = model.value[2:]
-        for batch in _slices(batches):
-            codes, begins = memory.stream(batch.column(1).to_pylist())
-            signed = codes.view(np.int64)
-            at = np.minimum(np.searchsorted(codes_known, signed), max(0, len(codes_known) - 1))
-            found = codes_known[at] == signed if len(codes_known) else np.zeros(len(codes), dtype=bool)
-            times = np.where(found, times_known[at] if len(codes_known) else 0, 0)
-            base = np.where(found, np.log10((times + 1) / all_counts), 0.0)
-            gain = np.log10(bits.context_gain(codes, n_tokens, prior)[0])
-            others = [part[~known] for part, known in zip(np.split(signed, begins[1:]), np.split(found, begins[1:]))]
-            columns = [
-                batch.column(0),
-                pa.array(np.diff(np.append(begins, len(codes)))),
-                pa.array(np.add.reduceat(found.astype(np.int64), begins)),
-                pa.array(np.add.reduceat(base, begins)),
-                pa.array(np.add.reduceat(gain, begins)),
-                pa.array(others, type=pa.list_(pa.int64())),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_tokens", "n_common", "common", "gain", "others"])
+    def score(ids: pa.Array, sizes: np.ndarray, times: np.ndarray, kinds: np.ndarray) -> pa.RecordBatch:
+        begins = np.cumsum(sizes) - sizes
+        distinct, which = np.unique(kinds, return_inverse=True)
+        gain = np.log10(context_gain(distinct, n_tokens, prior)[0])[which]
+        known, base = (np.add.reduceat(x, begins) for x in ((times > 0).astype(np.int64), np.log10((times + 1.0) / all_counts)))
+        whole = np.minimum(base + np.add.reduceat(gain, begins), 0.0)
+        columns = [ids, *map(pa.array, (sizes, known, np.full(len(sizes), n_tokens), base, whole))]
+        return pa.RecordBatch.from_arrays(columns, names=[doc_id, *results.names])
 
+    results = StructType.fromDDL("n_tokens long, n_known long, train_tokens long, base_score double, score double")
     texts = docs.select(F.col(doc_id).alias("id"), text_bytes(docs, text).alias("content"))
-    schema = StructType([texts.schema[0], *StructType.fromDDL("n_tokens long, n_common long, common double, gain double, others array<long>")])
-    scored = texts.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
-    scored = write_table(scored, new_run_dir(spark, "scores"))
-    rare = scored.select("row", F.explode("others").alias("code")).join(table, "code", "left")
-    share = F.log10((F.coalesce("times", F.lit(0)) + 1) / F.lit(float(all_counts)))
-    rare = rare.groupBy("row").agg(F.sum(share).alias("rare"), F.count("times").alias("n_rare"))
-    base = F.col("common") + F.coalesce("rare", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
-        F.col("id").alias(doc_id),
-        "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(n_tokens).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        F.least(base + F.col("gain"), F.lit(0.0)).alias("score"),
-    )
+    return with_counts(code_texts(texts), model, score, StructType([StructField(doc_id, texts.schema["id"].dataType), *results]))

@@ -59,6 +59,15 @@ def test_base_scores_are_exact_and_context_helps(docs, rows):
     assert sum(r.score for r in scores) > sum(r.base_score for r in scores)
 
 
+def test_pairs_that_occur_once_count_in_a_large_corpus(spark):
+    """Nine million made-up tokens, among them one rare pair."""
+    filler = spark.range(1000).selectExpr("id AS doc_id", "repeat('do re mi ', 3000) AS text")
+    rare = spark.createDataFrame([(1000, "zig zag")], "doc_id long, text string")
+    score = language_model.score_texts(rare, filler.union(rare)).first()
+    assert score.n_known == 3 and score.train_tokens == 9_001_003
+    assert score.score > score.base_score + 3
+
+
 @pytest.fixture(scope="module")
 def judged(spark):
     """Made-up good texts, bad ones full of symbols, and mock insults in some."""
