@@ -1,8 +1,9 @@
 """From raw documents to token ids for training, in stages that each keep what the one before has kept.
 
 ``run`` writes every stage's result as a table and reads it again for the next
-one, so a lost executor repeats part of one stage at most. NULL and empty texts,
-repeated rows and empty tables are handled as each operator says.
+one, so a lost executor repeats part of one stage at most. From the first stage
+on each row has a ``row_key`` of its own, so repeated and missing ids do no harm.
+NULL and empty texts and empty tables are handled as each operator says.
 """
 
 from __future__ import annotations
@@ -22,23 +23,27 @@ from curbside.storage import new_run_dir, write_table
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject; it learns from the table ``labels``."""
-    return drop_rejected(docs, spark.read.parquet(table_path(base_dir, "labels")))
+    good = drop_rejected(docs, spark.read.parquet(table_path(base_dir, "labels")))
+    return good.withColumn("row_key", F.monotonically_increasing_id())
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group whose SimHash fingerprints are linked."""
-    return first_of_each_group(docs)
+    """One row of each group whose SimHash fingerprints are linked.
+
+    No two rows have the same text any more, so the key can follow from id and text and is the same in each run.
+    """
+    return first_of_each_group(docs, row_key="row_key").withColumn("row_key", F.xxhash64("doc_id", "text"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without the 400-byte passages that occur elsewhere; ``n_chars`` follows the text."""
-    cut = drop_repeated_passages(docs)
+    cut = drop_repeated_passages(docs, "row_key")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents as often and in the order in which the training mix takes them."""
-    return take_mix(docs)
+    return take_mix(docs, "row_key")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.statistics import MEASURES, labelled_sample, text_statistics, with_measures
+from curbside.llm.statistics import COUNTS, MEASURES, labelled_sample, text_statistics, with_measures
 from curbside.storage import new_run_dir, write_table
 
 # Labelled texts that the classifier learns from, at most.
@@ -99,23 +99,25 @@ def _scores(rows: DataFrame, columns: str, features: Fourier, weights: np.ndarra
 
 def score_quality(
     docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
-    most_labelled: int = MOST_LABELLED,
+    most_labelled: int = MOST_LABELLED, name: Column | None = None,
 ) -> DataFrame:
-    """Per document the id and ``score``, the probability that its label is 1.
+    """Per document the id (or what ``name`` makes of its row) and ``score``, the probability that its label is 1.
 
     ``labels`` has the id and the labels to learn from, 0 or 1; scores depend on texts alone. NULL and empty
     texts are scored as texts without words. Without labels every score is 0.5, and with labels of one kind it
     is that label. Repeated rows score alike; an empty table gives an empty result; other columns are ignored.
     """
     spark = docs.sparkSession
-    kind = docs.schema[doc_id].dataType.simpleString()
-    counts = text_statistics(docs, doc_id, text).withColumnRenamed(doc_id, "id")
+    names = F.struct(F.col(doc_id).alias("id"), (F.col(doc_id) if name is None else name).alias("name")).alias("names")
+    texts = docs.select(names, F.col(text).alias("content"))
+    kind = texts.select("names.name").schema[0].dataType.simpleString()
+    counts = text_statistics(texts, "names", "content").select("names.*", *COUNTS)
     measured = with_measures(write_table(counts, new_run_dir(spark, "statistics")))
     own = labels.select(F.col(doc_id).alias("id"), F.col(label).alias("given"))
     sample = write_table(labelled_sample(measured, own, "id", "given", most_labelled), new_run_dir(spark, "labelled"))
     spread = sample.agg(F.avg("label"), F.array(*map(F.avg, MEASURES)), F.array(*map(F.stddev_pop, MEASURES))).first()
     if spread[0] in (None, 0.0, 1.0):
-        return measured.select(F.col("id").alias(doc_id), F.lit(0.5 if spread[0] is None else spread[0]).alias("score"))
+        return measured.select(F.col("name").alias(doc_id), F.lit(0.5 if spread[0] is None else spread[0]).alias("score"))
 
     scale = np.array(spread[2])
     features = Fourier(np.array(spread[1]), np.where(scale > 0, scale, 1.0))
@@ -123,11 +125,12 @@ def score_quality(
     unseen = sample.where(~fitted)
     weights = _fit(sample.where(fitted), features)
     curve = calibrate(_scores(unseen, "label double", features, weights)) if unseen.take(1) else None
-    return _scores(measured, f"id {kind}", features, weights, curve).withColumnRenamed("id", doc_id)
+    return _scores(measured, f"name {kind}", features, weights, curve).withColumnRenamed("name", doc_id)
 
 
 def drop_rejected(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = 0.3) -> DataFrame:
-    """``docs`` whose quality score is at least ``least``. Rows without an id stay out."""
-    good = score_quality(docs, labels, doc_id, text).where(F.col("score") >= least)
-    good = good.select(F.col(doc_id).alias("_good_id")).distinct()
-    return docs.join(good, F.col(doc_id) == F.col("_good_id"), "left_semi")
+    """``docs`` whose quality score is at least ``least``, also where ids repeat or are NULL."""
+    key = F.xxhash64(doc_id, text)  # rows equal in id and text score alike
+    good = score_quality(docs, labels, doc_id, text, name=key).where(F.col("score") >= least)
+    good = good.select(F.col(doc_id).alias("_good")).distinct()
+    return docs.join(good, key == F.col("_good"), "left_semi")

@@ -157,11 +157,18 @@ def near_duplicates(
     )
 
 
-def first_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4, most_bits: int = MOST_BITS) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates: the one with the smallest id.
+def first_of_each_group(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4, most_bits: int = MOST_BITS, row_key: str | None = None
+) -> DataFrame:
+    """``docs`` with exactly one row of each group of near-duplicates: one with the smallest id, or without an id if none has one.
 
-    Rows that repeat an id are one document and stay together; rows without an id stay out.
+    ``row_key`` is a column that is different in each row; without one, the rows are numbered and written first.
     """
-    groups = near_duplicates(docs, doc_id, text, shingle, most_bits)
-    first = groups.where(F.col(doc_id) == F.col("component_id")).select(F.col(doc_id).alias("_first_id")).distinct()
-    return docs.join(first, F.col(doc_id) == F.col("_first_id"), "left_semi")
+    if row_key is None:
+        numbered = docs.withColumn("_row_key", F.monotonically_increasing_id())
+        numbered = write_table(numbered, new_run_dir(docs.sparkSession, "numbered"))
+        return first_of_each_group(numbered, doc_id, text, shingle, most_bits, "_row_key").drop("_row_key")
+    order = F.struct(F.col(doc_id).isNull().alias("last"), F.col(doc_id).alias("id"), F.col(row_key).alias("key"))
+    groups = near_duplicates(docs.select(order.alias("row"), F.col(text).alias("content")), "row", "content", shingle, most_bits)
+    first = groups.where("row.key = component_id.key").select(F.col("row.key").alias("_first"))
+    return docs.join(first, F.col(row_key) == F.col("_first"), "left_semi")

@@ -115,6 +115,27 @@ def test_anchors_with_many_contexts_in_parts(spark):
         assert [(kept, spans) for kept, _, spans in got] == plain_removal([t.encode() for t in texts], 20)
 
 
+def test_documents_delivered_twice_or_without_id_stay_once(spark, tmp_path):
+    """Made-up texts of 600 bytes and more: one row twice, and two texts without an id."""
+    import random
+
+    import corpus_pipeline
+
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(100)) for _ in range(8)]
+    rows = [*enumerate(texts[:6]), (0, texts[0]), (None, texts[6]), (None, texts[7]), (None, texts[1])]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(i, 1) for i in range(6)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    counts = []
+    for n, (_, stage) in enumerate(corpus_pipeline.STAGES[:4]):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{n}")
+        docs = spark.read.parquet(f"{tmp_path}/{n}")
+        counts.append(Counter((r.doc_id, r.text) for r in docs.collect()))
+    once = Counter([*enumerate(texts[:6]), (None, texts[6]), (None, texts[7])])
+    assert counts[0] == Counter(rows) and counts[1] == counts[2] == once
+    assert set(counts[3]) == set(once) and max(counts[3].values()) <= 2
+
+
 def test_cuts_spare_characters():
     content = "aéé".encode()
     assert passages.remove_spans(content, [{"first": 0, "last": 0}], 2, True) == ("éé".encode(), 1, 1)
