@@ -31,7 +31,6 @@ from curbside.llm.statistics import labelled_sample
 
 # Labelled texts that the machine learns from, at most about.
 MOST_LABELLED = 3000
-LANDMARKS = 18  # suspicious words; each brings a harmless one that is like it
 LEAST_APART = 0.15  # kernel value above which a word is too like a landmark to be one too
 MOST_HARMLESS = 6000  # harmless words in training that are most like a suspicious landmark, and as many others
 LEAST_SUSPICION = 3.0  # deviations from which a word can make a sentence toxic
@@ -41,7 +40,7 @@ LONGEST = 20  # letters compared at once; longer words are compared piece by pie
 PENALTY = 100.0
 DISGUISES = 6  # disguised copies of each toxic word in training
 SEED = 5
-WORDS_AT_ONCE, TEXTS_AT_ONCE = 4096, 500
+WORDS_AT_ONCE, TEXTS_AT_ONCE = 512, 500
 SENTENCE_END = re.compile(r"[.!?\n]+")
 SPELLED_OUT = re.compile(r"(?<!\S)\S(?:\s\S){2,}(?!\S)")
 DIGIT_LETTERS = str.maketrans("01345", "oieas")
@@ -184,14 +183,14 @@ def _train_linear(x: np.ndarray, y: np.ndarray, importance: np.ndarray) -> np.nd
     return w
 
 
-def choose_landmarks(ranked: Sequence[str], most: int) -> list[str]:
-    """The first words of a ranking that are not much alike."""
-    ranked = list(ranked[: 40 * most])
+def choose_landmarks(ranked: Sequence[str]) -> list[str]:
+    """The first words of a ranking that are not much alike, until every other word is like one of them."""
     free = np.ones(len(ranked), dtype=bool)
     chosen: list[str] = []
-    while free.any() and len(chosen) < most:
+    while free.any():
         chosen.append(ranked[int(free.argmax())])
         free &= similarities(ranked, chosen[-1:])[:, 0] < LEAST_APART
+        free[ranked.index(chosen[-1])] = False
     return chosen
 
 
@@ -210,7 +209,7 @@ def learn_judge(texts: Sequence[list[list[str]]], toxic: np.ndarray) -> WordJudg
         for piece in pieces(word):
             seen[piece] += n
     clean = sorted(seen.keys() - {"", *shown})
-    landmarks = choose_landmarks(shown, LANDMARKS)
+    landmarks = choose_landmarks(shown)
     like = similarities(clean, landmarks)
     if like.size:  # each suspicious landmark gets the harmless word that is most often taken for it
         mistaken = like**2 * np.log1p([seen[w] for w in clean])[:, None]

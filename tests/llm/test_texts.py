@@ -103,6 +103,16 @@ def test_insults_are_found_in_disguise(spark, judged):
     assert score[1000] >= 0.7 > max(score[1001], score[1002])
 
 
+def test_every_insult_is_learned_however_many_there_are():
+    """Forty mock insults that are not alike, each in fifteen made-up texts."""
+    rng = random.Random(9)
+    insults = ["".join(rng.choices("cdfghjkpqsvwxyz", k=8)) for _ in range(40)]
+    words = ["".join(rng.choices(["ba", "te", "lo", "mi", "ru"], k=rng.randint(2, 4))) for _ in range(300)]
+    texts = [[[*rng.choices(words, k=5), *insult, *rng.choices(words, k=5)]] for insult in [[i] for i in insults * 15] + [[]] * 600]
+    judge = toxicity.learn_judge(texts, np.repeat([1.0, 0.0], 600))
+    assert min(judge.worst([[insult] for insult in insults])) > 0 > np.mean(judge.worst([[word] for word in words]))
+
+
 def test_token_files_are_read_across_blocks(spark, tmp_path):
     files = {"a": [5, 6, 9, 9, 7, 7, 7, 9], "b": [1, 2, 3, 4, 5, 6], "c": []}
     for name, ids in files.items():
