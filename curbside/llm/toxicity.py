@@ -110,7 +110,9 @@ class SubsequenceKernel:
                 if len(word):
                     first = np.flatnonzero(np.diff(word, prepend=-1))
                     out[rows[word[first]]] += weight * np.add.reduceat(self.weights[known[word, place]], first)
-        return (out / (self._reach(lengths)[:, None] * self.reach)) ** SHARPNESS
+        out /= self._reach(lengths)[:, None].astype(np.float32)
+        out /= self.reach.astype(np.float32)
+        return np.power(out, SHARPNESS, out=out)
 
 
 def similarities(words: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
@@ -212,8 +214,8 @@ def learn_judge(texts: Sequence[list[list[str]]], toxic: np.ndarray) -> WordJudg
     landmarks = choose_landmarks(shown)
     like = similarities(clean, landmarks)
     if like.size:  # each suspicious landmark gets the harmless word that is most often taken for it
-        mistaken = like**2 * np.log1p([seen[w] for w in clean])[:, None]
-        landmarks += sorted({clean[i] for i in mistaken.argmax(axis=0)})
+        often = np.log1p([seen[w] for w in clean])
+        landmarks += sorted({clean[int((one**2 * often).argmax())] for one in like.T})
     rng = np.random.default_rng(SEED)
     clean = [clean[i] for i in np.argsort(-like.max(axis=1, initial=0), kind="stable")]
     clean = clean[:MOST_HARMLESS] + rng.permutation(clean[MOST_HARMLESS:])[:MOST_HARMLESS].tolist()
