@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of a folder, one job each: ``(spark, base_dir) -> DataFrame``.
 
-``base_dir`` holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic)
-and ``embeddings`` (vec_id, embedding, label) as Parquet.
+``base_dir`` holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
+``embeddings`` (vec_id, embedding, label) and ``benchmark`` (item_id, text) as Parquet.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from curbside.llm.classifier import score_quality
 from curbside.llm.embeddings import near_duplicate_vectors
 from curbside.llm.language_model import score_texts
 from curbside.llm.mixing import mix_sources
+from curbside.llm.nearest import nearest_vectors
 from curbside.llm.passages import remove_repeated_passages
 from curbside.llm.rules import judge_quality
+from curbside.llm.search import search_documents
 from curbside.llm.simhash import near_duplicates
 from curbside.llm.tokens import encode_and_decode
 from curbside.llm.toxicity import score_toxicity
@@ -63,6 +65,17 @@ def vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicate_vectors(_table(spark, base_dir, "embeddings"))
 
 
+def vector_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    vectors = _table(spark, base_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, to see where benchmarks leak into the corpus."""
+    return search_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document its base statistics, whether it fails the base check, and whether the learned rules keep it."""
     judged = judge_quality(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
