@@ -11,7 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Canonical pickup points.
-PICKUP_POINTS = ("Airport", "City")
+AIRPORT = "Airport"
+CITY = "City"
+PICKUP_POINTS = (AIRPORT, CITY)
 
 # Canonical request outcomes, in the order reports list them.
 COMPLETED = "Trip Completed"

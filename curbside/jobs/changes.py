@@ -1,11 +1,11 @@
 """The change feed: applying corrections to the stored clean table, and version history.
 
-The clean table is stored in blocks of request ids (see ``curbside.blocks``).
-Each row carries ``version_at``, the time of the version it holds (the log
-record's ``received_at`` or the change's ``updated_at``), and ``is_deleted``:
-a delete leaves a tombstone, so a later, older change cannot bring the
-request back. Merging a feed reads and rewrites only the blocks that the feed
-touches, and the table reads as before until all of them are in place.
+Each row of the stored table carries ``version_at``, the time of the version it
+holds (the log record's ``received_at`` or the change's ``updated_at``), and
+``is_deleted``: a delete leaves a tombstone, so a later, older change cannot
+bring the request back. A merge joins the table with the feed's last changes
+once and writes the result as a new table. The old one stays as it is, so a merge
+that stops half-way loses nothing and can run again.
 
 Last writer wins: per request, the feed's last change (latest ``updated_at``,
 ties to the larger ``update_id``) replaces the stored row when it is at or
@@ -19,88 +19,70 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbside.blocks import BLOCK_SIZE, BlockTable, id_block
 from curbside.functions.labels import normalise_status
-from curbside.jobs.common import CLEAN_REQUESTS_SQL, change_feed, clean_table, raw_log
+from curbside.jobs.common import CLEAN_REQUESTS_SQL, change_feed, clean_table, raw_log, with_clean_requests
+from curbside.jobs.reports import RATIOS_BY_PICKUP_SLOT_SQL
 from curbside.operators.latest import keep_first
+from curbside.operators.outcomes import OUTCOME_COLUMNS, outcome_ratios
 from curbside.plans.clean import CLEAN_COLUMNS, latest_records, to_clean_columns
 from curbside.storage import new_run_dir, write_table
 
-STATE_COLUMNS = (*CLEAN_COLUMNS, "version_at", "is_deleted", "id_block")
+STATE_COLUMNS = (*CLEAN_COLUMNS, "version_at", "is_deleted")
 
 
-def stored_state(clean_with_stamp: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def stored_state(clean_with_stamp: DataFrame) -> DataFrame:
     """Clean rows (with ``received_at``) in the layout of the stored table."""
-    return clean_with_stamp.select(
-        *CLEAN_COLUMNS,
-        F.col("received_at").alias("version_at"),
-        F.lit(False).alias("is_deleted"),
-        id_block(block_size).alias("id_block"),
-    )
-
-
-def write_state(state: DataFrame, path: str) -> None:
-    """Store the rows of ``stored_state`` as a new table at ``path``."""
-    table = BlockTable(state.sparkSession, path)
-    table.write(state, table.blocks_of(state), 0)
+    return clean_with_stamp.select(*CLEAN_COLUMNS, F.col("received_at").alias("version_at"), F.lit(False).alias("is_deleted"))
 
 
 def last_changes(changes: DataFrame) -> DataFrame:
-    """Per request id, its last change: latest ``updated_at``, ties to the larger ``update_id``."""
-    return keep_first(changes, ["request_id"], [F.col("updated_at").desc(), F.col("update_id").desc()])
-
-
-def incoming_rows(changes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The feed's last changes as rows of the stored table; deletes are tombstones."""
-    last = last_changes(changes)
+    """Per request id, its last change as a row of the stored table; deletes are tombstones."""
+    last = keep_first(changes, ["request_id"], [F.col("updated_at").desc(), F.col("update_id").desc()])
     rows = to_clean_columns(last, extra=("updated_at", "change_kind"))
     return rows.select(
-        *CLEAN_COLUMNS,
-        F.col("updated_at").alias("version_at"),
-        (F.col("change_kind") == F.lit("delete")).alias("is_deleted"),
-        id_block(block_size).alias("id_block"),
+        *CLEAN_COLUMNS, F.col("updated_at").alias("version_at"), (F.col("change_kind") == F.lit("delete")).alias("is_deleted")
     )
 
 
-def merge_changes(spark: SparkSession, table_path: str, changes: DataFrame, block_size: int = BLOCK_SIZE) -> None:
-    """Upsert the feed's last changes into the stored table at ``table_path``."""
-    table = BlockTable(spark, table_path)
-    step = table.index.steps()[-1] + 1
-    incoming = write_table(incoming_rows(changes, block_size), new_run_dir(spark, "merge-incoming"))
-    blocks = table.blocks_of(incoming)
-    stored = table.before(step, blocks)
-    if stored is None:
-        table.write(incoming, blocks, step)
-        return
-    cur = stored.select(*[F.col(c).alias(f"cur_{c}") for c in STATE_COLUMNS])
-    new = incoming.select(*[F.col(c).alias(f"new_{c}") for c in STATE_COLUMNS])
-    joined = cur.join(new, F.col("cur_request_id") == F.col("new_request_id"), "full")
-    wins = F.col("cur_request_id").isNull() | (
-        F.col("new_request_id").isNotNull() & (F.col("new_version_at") >= F.col("cur_version_at"))
-    )
-    merged = joined.select(
-        *[F.when(wins, F.col(f"new_{c}")).otherwise(F.col(f"cur_{c}")).alias(c) for c in STATE_COLUMNS]
-    )
-    table.write(merged, blocks, step)
+def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored table with the feed's last changes applied."""
+    cur = stored.select("request_id", F.struct(*STATE_COLUMNS).alias("cur"))
+    new = last_changes(changes).select("request_id", F.struct(*STATE_COLUMNS).alias("new"))
+    wins = F.col("cur").isNull() | (F.col("new.version_at") >= F.col("cur.version_at"))
+    merged = cur.join(new, "request_id", "full").select(F.when(wins, F.col("new")).otherwise(F.col("cur")).alias("row"))
+    return merged.select("row.*")
 
 
-def stored_rows(spark: SparkSession, table_path: str) -> DataFrame:
-    """All rows of the stored table, tombstones included."""
-    return BlockTable(spark, table_path).latest().select(*STATE_COLUMNS)
+def current_requests(state: DataFrame) -> DataFrame:
+    """The surviving requests of the stored table, with the eleven clean columns."""
+    return state.where(~F.col("is_deleted")).select(*CLEAN_COLUMNS)
 
 
-def current_requests(spark: SparkSession, table_path: str) -> DataFrame:
-    """The surviving requests of the stored table, with the eleven clean columns."""
-    return stored_rows(spark, table_path).where(~F.col("is_deleted")).select(*CLEAN_COLUMNS)
+def _store_and_merge(spark: SparkSession, base_dir: str, run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored table of the log, and the one with the change feed applied."""
+    stored = write_table(stored_state(clean_table(spark, base_dir, keep_received_at=True)), f"{run_dir}/requests")
+    return stored, write_table(merge_changes(stored, change_feed(spark, base_dir)), f"{run_dir}/merged_requests")
 
 
 def request_updates_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the clean table of the log, merge the change feed into it, return the current state."""
-    table = f"{new_run_dir(spark, 'request_updates_merge')}/clean_state"
-    clean = write_table(clean_table(spark, base_dir, keep_received_at=True), new_run_dir(spark, "merge-clean"))
-    write_state(stored_state(clean), table)
-    merge_changes(spark, table, change_feed(spark, base_dir))
-    return current_requests(spark, table)
+    _, merged = _store_and_merge(spark, base_dir, new_run_dir(spark, "request_updates_merge"))
+    return current_requests(merged)
+
+
+def corrected_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcomes and ratios per slot and pickup point, before and after the change feed is applied."""
+    keys = ["req_slot", "pickup_point"]
+    tables = _store_and_merge(spark, base_dir, new_run_dir(spark, "corrected_report_run"))
+    measures = [*OUTCOME_COLUMNS, "cancel_ratio", "no_cars_ratio"]
+    sides = []
+    for state, when in zip(tables, ("before", "after")):
+        ratios = outcome_ratios(current_requests(state), keys)
+        sides.append(ratios.select(*keys, F.lit(when).alias("when"), F.struct(*measures).alias("m")))
+    # Both sides have one row per pair at most; grouping lets NULL keys match each other.
+    both = sides[0].union(sides[1]).groupBy(*keys)
+    both = both.agg(*[F.any_value(F.when(F.col("when") == w, F.col("m")), True).alias(w) for w in ("before", "after")])
+    return both.select(*keys, *[F.col(f"{w}.{m}").alias(f"{m}_{w}") for w in ("before", "after") for m in measures])
 
 
 def version_history(log_versions: DataFrame, changes: DataFrame) -> DataFrame:
@@ -197,3 +179,19 @@ SELECT request_id,
 FROM versions
 WINDOW w AS (PARTITION BY request_id ORDER BY valid_from, source_order, update_id)
 """
+
+_MEASURES = (*OUTCOME_COLUMNS, "cancel_ratio", "no_cars_ratio")
+
+CORRECTED_REPORT_RUN_SQL = f"""
+WITH before AS (
+{with_clean_requests(RATIOS_BY_PICKUP_SLOT_SQL)}
+),
+after AS (
+    WITH clean_requests AS ({REQUEST_UPDATES_MERGE_SQL})
+    SELECT * FROM ({RATIOS_BY_PICKUP_SLOT_SQL}) AS result
+)
+SELECT coalesce(b.req_slot, a.req_slot) AS req_slot, coalesce(b.pickup_point, a.pickup_point) AS pickup_point,
+       {", ".join(f"{side[0]}.{m} AS {m}_{side}" for side in ("before", "after") for m in _MEASURES)}
+FROM before b FULL JOIN after a
+  ON b.req_slot IS NOT DISTINCT FROM a.req_slot AND b.pickup_point IS NOT DISTINCT FROM a.pickup_point
+"""

@@ -13,6 +13,7 @@ from curbside.functions.timestamps import minutes_between, parse_day_first, trim
 from curbside.jobs.common import clean_table, raw_log
 from curbside.operators import profiling as pf
 from curbside.sources.tables import RAW_REQUEST_COLUMNS
+from curbside.storage import new_run_dir, write_table
 
 # DuckDB statement of the day-first parse rule, applied to a column ``x``.
 DUCKDB_PARSE_SQL = """
@@ -245,18 +246,16 @@ def _as_float(v):
 
 def column_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summary of each clean column: exact quartiles and mean for ids, top values for labels."""
-    clean = clean_table(spark, base_dir)
-    ids = clean.select(*_SUMMARY_NUMERIC).persist()
-    try:
-        basic = ids.agg(
-            *[F.min(c).alias(f"min_{c}") for c in _SUMMARY_NUMERIC],
-            *[F.max(c).alias(f"max_{c}") for c in _SUMMARY_NUMERIC],
-            *[F.avg(c).alias(f"mean_{c}") for c in _SUMMARY_NUMERIC],
-            *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in _SUMMARY_NUMERIC],
-        ).first()
-        quartiles = pf.interpolated_quartiles(ids, _SUMMARY_NUMERIC)
-    finally:
-        ids.unpersist()
+    clean = clean_table(spark, base_dir).select(*_SUMMARY_NUMERIC, *_SUMMARY_LABELS)
+    # Read in several passes below, each of which needs a few columns.
+    clean = write_table(clean, f"{new_run_dir(spark, 'column_summary')}/clean_requests")
+    basic = clean.agg(
+        *[F.min(c).alias(f"min_{c}") for c in _SUMMARY_NUMERIC],
+        *[F.max(c).alias(f"max_{c}") for c in _SUMMARY_NUMERIC],
+        *[F.avg(c).alias(f"mean_{c}") for c in _SUMMARY_NUMERIC],
+        *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in _SUMMARY_NUMERIC],
+    ).first()
+    quartiles = pf.interpolated_quartiles(clean, _SUMMARY_NUMERIC)
     rows = []
     for c in _SUMMARY_NUMERIC:
         q = quartiles[c]

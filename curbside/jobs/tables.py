@@ -52,23 +52,25 @@ def request_master_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(master_table(clean), f"{run}/master_table")
 
 
-def full_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the whole analysis from raw log to written tables; return the flagship ratios.
+def write_reports(clean: DataFrame, run_dir: str) -> dict[str, DataFrame]:
+    """Write the master table, the twelve reports and the eight chart tables of a written clean table.
 
-    Writes the clean table, the master table, the twelve reports and the
-    eight chart tables. The reports and charts are roll-ups of one status
-    cube of the clean table, so the request rows are scanned once for all.
+    Returns them by name. The reports and charts are roll-ups of one status cube, so the request rows are scanned
+    once for all.
     """
-    run = new_run_dir(spark, "full_report_run")
-    clean = write_clean_table(spark, base_dir, run)
-    write_table(master_table(clean), f"{run}/master_table")
+    master = write_table(master_table(clean), f"{run_dir}/master_table")
     cube = write_table(
-        clean.groupBy(*CUBE_KEYS).agg(F.count(F.lit(1)).alias("requests_n")), f"{run}/status_cube"
+        clean.groupBy(*CUBE_KEYS).agg(F.count(F.lit(1)).alias("requests_n")), f"{run_dir}/status_cube"
     )
     tables = {**report_tables(cube, "requests_n"), **chart_tables(cube, "requests_n")}
     # Independent one-task jobs over the small cube: submitted together so
     # they run side by side instead of one after another.
     with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
-        futures = {name: pool.submit(write_table, df.coalesce(1), f"{run}/{name}") for name, df in tables.items()}
-        written = {name: f.result() for name, f in futures.items()}
-    return written["ratios_by_pickup_slot"]
+        futures = {name: pool.submit(write_table, df.coalesce(1), f"{run_dir}/{name}") for name, df in tables.items()}
+        return {"master_table": master} | {name: f.result() for name, f in futures.items()}
+
+
+def full_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the whole analysis from raw log to written tables; return the flagship ratios."""
+    run = new_run_dir(spark, "full_report_run")
+    return write_reports(write_clean_table(spark, base_dir, run), run)["ratios_by_pickup_slot"]

@@ -1,8 +1,9 @@
 """Streaming ingest of the nightly CSV exports as their files land.
 
-Files are read whole as they appear under a root folder (bytes that are not
-UTF-8 stay in their line and do not stop the stream); the streaming checkpoint records every file taken, so a
-restart neither skips nor repeats one. Each micro-batch is classified under the rules of
+The streaming checkpoint records every file taken, so a restart neither skips
+nor repeats one. A file belongs to one micro-batch as a whole, but its lines are
+read in splits by many tasks (bytes that are not UTF-8 stay in their line and do
+not stop the stream). Each micro-batch is classified under the rules of
 ``curbside.sources.exports``: readable lines are appended to the typed table,
 unreadable ones to the quarantine table. Both tables are partitioned by
 batch id, so a replayed batch overwrites its own partition instead of
@@ -11,49 +12,29 @@ appending twice.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
-from curbside.sources.exports import TYPED_COLUMNS, classified_lines, file_lines, quarantine, typed_rows
-from curbside.streaming.requests import run_until_caught_up
+from curbside.sources.exports import TYPED_COLUMNS, classified_lines, number_lines, quarantine, split_lines, typed_rows
+from curbside.storage import new_run_dir, write_table
 
 FILES_PER_BATCH = 4
 
-# Columns of Spark's binary file source.
-BINARY_FILE_SCHEMA = StructType(
-    [
-        StructField("path", StringType()),
-        StructField("modificationTime", TimestampType()),
-        StructField("length", LongType()),
-        StructField("content", BinaryType()),
-    ]
-)
-
 TYPED_SCHEMA = (
     "export_file string, line_no bigint, request_id bigint, pickup_point string, driver_id bigint, "
     "status string, request_timestamp string, drop_timestamp string"
 )
 
 
-def export_file_stream(spark: SparkSession, root: str, pattern: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Whole export files under ``root`` matching ``pattern``, as (export_file, value).
-
-    ``export_file`` is the file's path relative to ``root``.
-    """
-    root = root.rstrip("/")
-    bare = re.sub(r"^[a-z]+:/+", "/", root)
-    relative = F.regexp_replace(F.col("path"), "^.*?" + re.escape(bare) + "/", "")
-    return (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
+def export_line_stream(spark: SparkSession, root: str, pattern: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The lines of the export files under ``root`` matching ``pattern``, with the splits that hold them."""
+    files = (
+        spark.readStream.option("lineSep", "\n")
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
-        .load(f"{root}/{pattern}")
-        .select(relative.alias("export_file"), F.col("content").cast("string").alias("value"))
+        .text(f"{root.rstrip('/')}/{pattern}")
     )
+    return split_lines(files, root)
 
 
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -77,13 +58,17 @@ def ingest_export_stream(
     typed, quarantined = f"{out_dir}/typed_requests", f"{out_dir}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = classified_lines(file_lines(batch)).persist()
+        classified = write_table(classified_lines(number_lines(batch)), new_run_dir(spark, "classified-lines"))
         _write_batch_partition(typed_rows(classified), typed, batch_id)
         _write_batch_partition(quarantine(classified), quarantined, batch_id)
-        classified.unpersist()
 
-    run_until_caught_up(
-        export_file_stream(spark, root, pattern, files_per_batch), handle, f"{out_dir}/checkpoint", "export_ingest"
+    query = (
+        export_line_stream(spark, root, pattern, files_per_batch)
+        .writeStream.foreachBatch(handle)
+        .option("checkpointLocation", f"{out_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
+    query.awaitTermination()
     # The schema is given, since no file holds one until a readable line has arrived.
     return spark.read.schema(TYPED_SCHEMA).parquet(typed).select(*TYPED_COLUMNS)

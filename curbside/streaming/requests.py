@@ -1,12 +1,11 @@
 """Streaming jobs over the request log as it lands.
 
-The log arrives as Parquet files in a landing folder, in arrival order. Each
-job reads it with ``readStream`` (a bounded number of files per micro-batch),
-folds every micro-batch into stored per-request state through
-``foreachBatch`` and keeps its result tables up to date. The streaming
-checkpoint records which files each batch read, so a stopped job resumes
-where it left off; replayed batches rewrite the same state and counts (see
-``curbside.streaming.state``), so nothing is lost or counted twice.
+The log arrives as Parquet files in a landing folder, in arrival order. A run
+appends the records that landed since the last one to a stored log. Spark's file
+sink and its checkpoint see to it that each record is stored once, however often
+a run stops and starts again. Nothing stored is ever changed: which record of a
+request counts is chosen on reading, so late, repeated and replacing records
+need no repair, and batch sizes make no difference.
 
 Every job runs with the ``availableNow`` trigger: it processes all files
 present at start and stops. Scheduled again, it picks up only new files.
@@ -14,19 +13,15 @@ present at start and stops. Scheduled again, it picks up only new files.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from curbside.blocks import StepTable
 from curbside.functions.labels import NO_CARS, normalise_pickup
 from curbside.functions.timestamps import hour_start, parse_day_first
-from curbside.operators.outcomes import OUTCOME_COLUMNS
-from curbside.plans.clean import to_clean_columns
-from curbside.streaming.state import RequestState, RunningCounts
+from curbside.operators.latest import keep_first
+from curbside.operators.outcomes import outcome_counts
+from curbside.plans.clean import clean_requests, earliest_first_order, latest_first_order, to_clean_columns
 
 RAW_REQUEST_SCHEMA = StructType(
     [
@@ -40,85 +35,50 @@ RAW_REQUEST_SCHEMA = StructType(
     ]
 )
 
+ALERT_SCHEMA = (
+    "pickup_point string, window_start timestamp_ntz, final_at timestamp_ntz, "
+    "requests bigint, no_cars bigint, no_cars_share double"
+)
+
 # Files per micro-batch.
 FILES_PER_BATCH = 4
 
 # How long after a window's end a request may still arrive and count.
 ALLOWED_LATENESS_HOURS = 2
 
+# A window raises an alert from this many no-car requests on, if they are this share of its requests.
+MIN_NO_CARS, MIN_SHARE = 5, 0.6
 
-def request_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The raw request log as a stream of the Parquet files in ``landing``, oldest first."""
-    return (
+
+def store_requests(spark: SparkSession, landing: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Append what has landed since the last run to the log stored in ``out_dir``; return the whole stored log."""
+    query = (
         spark.readStream.schema(RAW_REQUEST_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
         .parquet(landing)
-    )
-
-
-def run_until_caught_up(
-    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str
-) -> None:
-    """Run ``handler`` on every micro-batch of the files present now, then stop."""
-    query = (
-        stream.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}")
-        .foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
+        .writeStream.format("parquet")
+        .option("path", f"{out_dir}/log")
+        .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-
-
-def _moved_records(changes: DataFrame) -> DataFrame:
-    """Raw records leaving (weight -1) and entering (weight +1) the kept ones."""
-    left = changes.where(F.col("before").isNotNull()).select("before.*", F.lit(-1).alias("weight"))
-    return left.unionByName(changes.select("after.*", F.lit(1).alias("weight")))
-
-
-def _moves(changes: DataFrame) -> DataFrame:
-    """The same as clean rows."""
-    return to_clean_columns(_moved_records(changes), extra=("weight",))
-
-
-# --- clean-table ingest -------------------------------------------------------------------------
+    return spark.read.schema(RAW_REQUEST_SCHEMA).parquet(f"{out_dir}/log")
 
 
 def ingest_requests(spark: SparkSession, landing: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Keep the clean request table at ``out_dir`` up to date with the landing folder.
-
-    Each record replaces its request's stored version when the clean table's
-    rule prefers it (latest received, then the tie rule). Returns the table.
-    """
-    state = RequestState(spark, f"{out_dir}/state")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        state.upsert(batch, batch_id)
-
-    run_until_caught_up(request_stream(spark, landing, files_per_batch), handle, f"{out_dir}/checkpoint", "request_ingest")
-    return to_clean_columns(state.records())
-
-
-# --- first record per request -------------------------------------------------------------------
+    """The clean request table over everything that has landed: per request the record that the table prefers."""
+    return clean_requests(store_requests(spark, landing, out_dir, files_per_batch))
 
 
 def dedupe_requests(spark: SparkSession, landing: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Pass each request once, at its first record; later records of it are dropped.
-
-    The passed requests are the stored state, so they are remembered across
-    restarts. Returns one raw record per request.
-    """
-    state = RequestState(spark, f"{out_dir}/state", latest=False)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        state.upsert(batch, batch_id)
+    """Each request once, as its first raw record; later records of it are dropped, however late."""
+    return keep_first(store_requests(spark, landing, out_dir, files_per_batch), ["request_id"], earliest_first_order())
 
-    run_until_caught_up(request_stream(spark, landing, files_per_batch), handle, f"{out_dir}/checkpoint", "request_dedupe")
-    return state.records()
 
-
-# --- hourly windows with allowed lateness -----------------------------------------------------------
+def _after(window_start: str, hours: int) -> Column:
+    return F.col(window_start) + F.expr(f"INTERVAL {hours} HOURS")
 
 
 def hourly_windows_late(
@@ -134,120 +94,92 @@ def hourly_windows_late(
     record arrives no later than ``lateness_hours`` after its window closes,
     and dropped as late otherwise.
     """
-    state = RequestState(spark, f"{out_dir}/state", latest=False)
-    counts = RunningCounts(spark, f"{out_dir}/counts", ["pickup_point", "window_start"], ["on_time", "dropped_late"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = state.upsert(batch, batch_id)
-        # A record that turns out to be the first takes the place of the one counted before.
-        rows = _moved_records(changes).select(
-            normalise_pickup("pickup_point").alias("pickup_point"),
-            hour_start(parse_day_first("request_timestamp")).alias("window_start"),
-            "received_at",
-            "weight",
-        ).where(F.col("pickup_point").isNotNull() & F.col("window_start").isNotNull())
-        deadline = F.col("window_start") + F.expr(f"INTERVAL {1 + lateness_hours} HOURS")
-        on_time = F.col("received_at") <= deadline
-        delta = rows.select(
-            "pickup_point",
-            "window_start",
-            F.when(on_time, F.col("weight")).otherwise(0).alias("on_time"),
-            F.when(on_time, 0).otherwise(F.col("weight")).alias("dropped_late"),
-        )
-        counts.add(delta, batch_id)
-
-    run_until_caught_up(request_stream(spark, landing, files_per_batch), handle, f"{out_dir}/checkpoint", "hourly_windows_late")
-    return counts.latest().where("on_time + dropped_late > 0").select(
-        "pickup_point",
-        "window_start",
-        (F.col("window_start") + F.expr("INTERVAL 1 HOURS")).alias("window_end"),
-        "on_time",
-        "dropped_late",
+    first = dedupe_requests(spark, landing, out_dir, files_per_batch).select(
+        normalise_pickup("pickup_point").alias("pickup_point"),
+        parse_day_first("request_timestamp").alias("request_ts"),
+        "received_at",
+    )
+    first = first.where(F.col("pickup_point").isNotNull() & F.col("request_ts").isNotNull())
+    on_time = F.col("received_at") <= _after("window_start", 1 + lateness_hours)
+    counts = (
+        first.withColumn("window_start", hour_start("request_ts"))
+        .groupBy("pickup_point", "window_start")
+        .agg(F.count_if(on_time).alias("on_time"), F.count_if(~on_time).alias("dropped_late"))
     )
+    return counts.select("pickup_point", "window_start", _after("window_start", 1).alias("window_end"), "on_time", "dropped_late")
 
 
-# --- outcome counts with revisions ----------------------------------------------------------------
+def outcomes_by_pickup_slot(spark: SparkSession, landing: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Outcome counts per slot and pickup point; a later record of a request moves it between groups."""
+    return outcome_counts(ingest_requests(spark, landing, out_dir, files_per_batch), ["req_slot", "pickup_point"])
 
 
-def outcomes_by_pickup_slot(spark: SparkSession, landing: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Outcome counts per slot and pickup point over each request's current clean version.
+def _alerts(clean: DataFrame, keys: list[str], min_no_cars: int, min_share: float, counted: Column | None = None) -> DataFrame:
+    """Windows of clean requests in which most found no car; rows that are not ``counted`` are left out.
 
-    When a later record replaces a request's version, the old version leaves
-    its group and the new one enters its group in the same batch.
+    Rows are left out while they are counted. A filter would be moved to the raw log and parse its times anew for
+    every condition.
     """
-    state = RequestState(spark, f"{out_dir}/state")
-    counts = RunningCounts(spark, f"{out_dir}/counts", ["req_slot", "pickup_point"], ["requests", *OUTCOME_COLUMNS])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        moves = _moves(state.upsert(batch, batch_id))
-        delta = moves.select(
-            "req_slot",
-            "pickup_point",
-            F.col("weight").cast("bigint").alias("requests"),
-            *[
-                F.when(F.col("status") == F.lit(label), F.col("weight")).otherwise(0).cast("bigint").alias(name)
-                for name, label in OUTCOME_COLUMNS.items()
-            ],
-        )
-        counts.add(delta, batch_id)
-
-    run_until_caught_up(request_stream(spark, landing, files_per_batch), handle, f"{out_dir}/checkpoint", "outcome_counts")
-    final = counts.latest().where(F.col("requests") > 0)
-    return final.select(
-        "req_slot", "pickup_point", *[F.when(F.col(c) > 0, F.col(c)).alias(c) for c in OUTCOME_COLUMNS]
+    known = F.col("pickup_point").isNotNull() & F.col("window_start").isNotNull() & F.col("status").isNotNull()
+    rows = clean.withColumn("counted", known if counted is None else known & counted)
+    counts = rows.groupBy(*keys).agg(
+        F.count_if("counted").alias("requests"),
+        F.count_if(F.col("counted") & (F.col("status") == F.lit(NO_CARS))).alias("no_cars"),
     )
+    share = F.try_divide(F.col("no_cars").cast("double"), F.col("requests").cast("double"))
+    return counts.withColumn("no_cars_share", share).where((F.col("no_cars") >= min_no_cars) & (F.col("no_cars_share") >= min_share))
 
 
-# --- no-car alerts ----------------------------------------------------------------------------
+def alerts_when_final(
+    log: DataFrame, lateness_hours: int = ALLOWED_LATENESS_HOURS, min_no_cars: int = MIN_NO_CARS, min_share: float = MIN_SHARE
+) -> DataFrame:
+    """Alerts of all windows that are final, counted as of the time when each became final.
+
+    A window is final ``lateness_hours`` after its end (``final_at``), once a later record has arrived. A record
+    counts if it is there by then and the record that takes its place is not. That follows from the times of the
+    two records alone, so it is the same whenever it is computed.
+    """
+    versions = Window.partitionBy("request_id").orderBy(*latest_first_order())
+    dated = log.withColumn("replaced_at", F.lag("received_at").over(versions))
+    rows = to_clean_columns(dated, extra=("received_at", "replaced_at")).withColumn("window_start", hour_start("request_ts"))
+    rows = rows.withColumn("final_at", _after("window_start", 1 + lateness_hours))
+    there = (F.col("received_at") <= F.col("final_at")) & (F.col("replaced_at").isNull() | (F.col("replaced_at") > F.col("final_at")))
+    arrived = log.agg(F.max("received_at")).first()[0]
+    final = F.col("final_at") < F.lit(arrived).cast("timestamp_ntz")
+    return _alerts(rows, ["pickup_point", "window_start", "final_at"], min_no_cars, min_share, there & final)
+
+
+def raise_alerts(log: DataFrame, path: str, **limits: float) -> DataFrame:
+    """Append the alerts of windows that have become final to the alert log at ``path``; return the alert log.
+
+    Alerts that are there already are not raised again, so a run that stopped can be repeated.
+    """
+    spark = log.sparkSession
+    spark.createDataFrame([], ALERT_SCHEMA).write.mode("ignore").parquet(path)
+    raised = spark.read.schema(ALERT_SCHEMA).parquet(path)
+    fresh = alerts_when_final(log, **limits).join(raised, ["pickup_point", "window_start"], "left_anti")
+    fresh.write.mode("append").parquet(path)
+    return spark.read.schema(ALERT_SCHEMA).parquet(path)
+
+
+def no_car_alert_log(spark: SparkSession, landing: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH, **limits: float) -> DataFrame:
+    """Pickup points and clock hours where most requests found no car, as known when the hour became final."""
+    return raise_alerts(store_requests(spark, landing, out_dir, files_per_batch), f"{out_dir}/alerts", **limits)
 
 
 def no_car_alerts(
     spark: SparkSession,
     landing: str,
     out_dir: str,
-    min_no_cars: int = 5,
-    min_share: float = 0.6,
-    lateness_hours: int = ALLOWED_LATENESS_HOURS,
+    min_no_cars: int = MIN_NO_CARS,
+    min_share: float = MIN_SHARE,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Pickup points and clock hours where most requests found no car.
+    """Pickup points and clock hours where most requests found no car, by all records that have arrived.
 
-    Per-window counts follow each request's current clean version. After
-    each batch, windows whose end lies ``lateness_hours`` before the latest
-    arrival are final, and their alerts are appended to the alert log once.
-    Returns the alerts over all windows as they stand after the stream.
+    Alerts of final windows also go to the alert log, which keeps them as they were raised.
     """
-    state = RequestState(spark, f"{out_dir}/state")
-    counts = RunningCounts(spark, f"{out_dir}/counts", ["pickup_point", "window_start"], ["requests", "no_cars"])
-    alerts = StepTable(spark, f"{out_dir}/alerts")
-
-    def windows(df: DataFrame) -> DataFrame:
-        return df.where(
-            F.col("pickup_point").isNotNull() & F.col("request_ts").isNotNull() & F.col("status").isNotNull()
-        ).withColumn("window_start", hour_start("request_ts"))
-
-    def alert_rows(c: DataFrame) -> DataFrame:
-        share = F.col("no_cars").cast("double") / F.col("requests").cast("double")
-        return c.where((F.col("no_cars") >= min_no_cars) & (share >= min_share)).select(
-            "pickup_point", "window_start", "requests", "no_cars", share.alias("no_cars_share")
-        )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = windows(_moves(state.upsert(batch, batch_id))).select(
-            "pickup_point",
-            "window_start",
-            F.col("weight").cast("bigint").alias("requests"),
-            F.when(F.col("status") == F.lit(NO_CARS), F.col("weight")).otherwise(0).cast("bigint").alias("no_cars"),
-        )
-        now = counts.add(delta, batch_id)
-        arrived = batch.agg(F.max("received_at")).scalar()
-        final = now.where(F.col("window_start") + F.expr(f"INTERVAL {1 + lateness_hours} HOURS") <= arrived)
-        fresh = alert_rows(final)
-        logged = alerts.before(batch_id)
-        if logged is not None:
-            keys = ["pickup_point", "window_start"]
-            fresh = logged.unionByName(fresh.join(logged.select(*keys), keys, "left_anti"))
-        alerts.write(fresh, batch_id)
-
-    run_until_caught_up(request_stream(spark, landing, files_per_batch), handle, f"{out_dir}/checkpoint", "no_car_alerts")
-    return alert_rows(counts.latest().where(F.col("requests") > 0))
+    log = store_requests(spark, landing, out_dir, files_per_batch)
+    raise_alerts(log, f"{out_dir}/alerts", min_no_cars=min_no_cars, min_share=min_share)
+    clean = clean_requests(log).withColumn("window_start", hour_start("request_ts"))
+    return _alerts(clean, ["pickup_point", "window_start"], min_no_cars, min_share)

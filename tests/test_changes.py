@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from curbside.jobs import changes, quality
 from curbside.jobs.common import change_feed, clean_table, raw_log, roster
-from curbside.storage import new_run_dir
 
 
 def _rows(df):
@@ -14,14 +13,11 @@ def _rows(df):
 
 
 def test_merge_twice_changes_nothing(spark, sample_dir):
-    table = f"{new_run_dir(spark, 'test-merge')}/state"
-    changes.write_state(changes.stored_state(clean_table(spark, sample_dir, keep_received_at=True), block_size=16), table)
+    stored = changes.stored_state(clean_table(spark, sample_dir, keep_received_at=True))
     feed = change_feed(spark, sample_dir)
-    changes.merge_changes(spark, table, feed, block_size=16)
-    once = _rows(changes.stored_rows(spark, table))
-    changes.merge_changes(spark, table, feed, block_size=16)
-    assert _rows(changes.stored_rows(spark, table)) == once
-    current = {r.request_id: r for r in changes.current_requests(spark, table).collect()}
+    once = changes.merge_changes(stored, feed)
+    assert _rows(changes.merge_changes(once, feed)) == _rows(once)
+    current = {r.request_id: r for r in changes.current_requests(once).collect()}
     assert 10 not in current  # deleted
     assert current[3].status == "Cancelled"  # last change wins
     assert current[6].status == "Trip Completed"  # change older than the log record loses
@@ -31,27 +27,23 @@ def test_merge_twice_changes_nothing(spark, sample_dir):
     assert current[11].status == "No Cars Available"  # deleted then inserted again
 
 
-def test_merge_rewrites_only_touched_blocks(spark, sample_dir):
-    table = f"{new_run_dir(spark, 'test-merge-blocks')}/state"
-    changes.write_state(changes.stored_state(clean_table(spark, sample_dir, keep_received_at=True), block_size=8), table)
-    before = changes.stored_rows(spark, table).where(F.col("id_block") == 4).collect()  # ids 32-39: no changes
-    changes.merge_changes(spark, table, change_feed(spark, sample_dir), block_size=8)
-    assert sorted(map(tuple, changes.stored_rows(spark, table).where(F.col("id_block") == 4).collect())) == sorted(map(tuple, before))
-
-
-def test_stopped_merge_leaves_the_table_and_can_run_again(spark, sample_dir):
-    root = new_run_dir(spark, "test-merge-stop")
-    stored = changes.stored_state(clean_table(spark, sample_dir, keep_received_at=True), block_size=16)
-    for table in (f"{root}/stopped", f"{root}/whole"):
-        changes.write_state(stored, table)
-    before = _rows(changes.stored_rows(spark, f"{root}/stopped"))
-    # A merge that stopped after writing one block and before its index.
-    half = stored.where("id_block = 0").limit(1).withColumn("version", F.lit("v1-stopped"))
-    half.write.mode("append").partitionBy("version", "id_block").parquet(f"{root}/stopped/rows")
-    assert _rows(changes.stored_rows(spark, f"{root}/stopped")) == before
-    for table in (f"{root}/stopped", f"{root}/whole"):
-        changes.merge_changes(spark, table, change_feed(spark, sample_dir), block_size=16)
-    assert _rows(changes.stored_rows(spark, f"{root}/stopped")) == _rows(changes.stored_rows(spark, f"{root}/whole"))
+def test_deleted_request_stays_deleted_when_older_changes_follow(spark, sample_dir):
+    stored = changes.stored_state(clean_table(spark, sample_dir, keep_received_at=True))
+    feed = change_feed(spark, sample_dir)
+    deleted = changes.merge_changes(stored, feed.where("request_id = 10"))
+    older = feed.where("update_id = 11").withColumns({"request_id": F.lit(10).cast("long"), "updated_at": F.expr("timestamp_ntz'2025-03-03 18:30:00'")})
+    assert changes.current_requests(changes.merge_changes(deleted, older)).where("request_id = 10").isEmpty()
+
+
+def test_report_with_and_without_corrections(spark, sample_dir):
+    """The change feed deletes request 10 and turns request 3 from cancelled to completed and back."""
+    rows = {(r.req_slot, r.pickup_point): r for r in changes.corrected_report_run(spark, sample_dir).collect()}
+    evening = rows[("06 PM - 09 PM", "City")]
+    assert (evening.no_cars_before, evening.no_cars_after) == (3, 2)
+    new = rows[("09 AM - 12 PM", "Airport")]
+    assert (new.completed_before, new.completed_after) == (1, 2)  # request 500 is in the feed only
+    same = rows[("03 AM - 06 AM", "City")]
+    assert (same.cancelled_before, same.cancelled_after) == (1, 1)
 
 
 def test_quality_gate_splits_accepted_and_quarantined(spark, sample_dir):

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 from curbside.jobs import exports, profiling
 from curbside.jobs.common import export_lines
-from curbside.sources.exports import TYPED_COLUMNS, classified_lines, quarantine, typed_rows
+from curbside.plans.master import master_table
+from curbside.sources.exports import TYPED_COLUMNS, classified_lines, quarantine, read_export_files, typed_rows
 from curbside.streaming.exports import ingest_export_stream
+from tests.sample_tables import EXPORT_FILES
 
 F1 = "exports/20250304/dispatch-n000-20250304.csv"
 F2 = "exports/20250309/dispatch-n000-20250309.csv"
@@ -29,6 +34,36 @@ def test_typed_rows_by_header_name(spark, sample_dir):
     ]
 
 
+def test_files_read_in_splits_keep_their_line_numbers(spark, tmp_path):
+    """Two files, made up for the test, of which the first is read in many splits."""
+    files = {"a/20250303/x +y.csv": [f"line {i} " + "é" * (i % 90) for i in range(3000)], "20250304/b.csv": ["one\r", "", "three"]}
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_bytes("\n".join(lines).encode() + b"\n" * name.startswith("a"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = read_export_files(spark, str(tmp_path))
+        got = sorted((r.export_file, r.line_no, r.line) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == sorted((name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1))
+
+
+def test_report_run_on_csv_files(spark, sample_dir, tmp_path):
+    for name, lines in EXPORT_FILES.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text("\n".join(lines) + "\n", newline="")
+    master = exports.csv_report_run(spark, str(tmp_path))
+    clean = exports.export_clean_table(spark, sample_dir)
+    assert sorted(map(tuple, master.collect()), key=repr) == sorted(map(tuple, master_table(clean).collect()), key=repr)
+    rows = {r.request_id: r for r in master.collect()}
+    assert set(rows) == {1, 2, 3, 4, 28, 31, 600}
+    assert rows[3].status == "Cancelled" and rows[3].cancelled_per_pickup == 2 and rows[3].completed_per_pickup == 2
+    written = {os.path.basename(p) for p in glob.glob(f"{os.path.dirname(master.inputFiles()[0].removeprefix('file://'))}/../*")}
+    assert {"clean_requests", "quarantine", "master_table", "ratios_by_pickup_slot", "chart_status_by_slot"} <= written
+
+
 def test_feed_summary(spark, sample_dir):
     rows = {r.export_file: tuple(r)[1:] for r in exports.export_quarantine_summary(spark, sample_dir).collect()}
     assert rows == {F1: (12, 5, 3, 4), F2: (5, 3, 1, 1)}

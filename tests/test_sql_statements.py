@@ -13,7 +13,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from curbside.jobs import changes, charts, drivers, exports, profiling, quality, reports, tables, timeline
+from curbside.jobs import association, changes, charts, drivers, profiling, quality, reports, supply, tables, timeline
 from curbside.jobs.common import CLEAN_REQUESTS_SQL, with_clean_requests
 from curbside.plans.master import MASTER_TABLE_SQL
 
@@ -90,6 +90,10 @@ CASES = {
     "request_quality_gate": (quality.request_quality_gate, quality.REQUEST_QUALITY_GATE_SQL),
     "request_updates_merge": (changes.request_updates_merge, changes.REQUEST_UPDATES_MERGE_SQL),
     "request_version_history": (changes.request_version_history, changes.REQUEST_VERSION_HISTORY_SQL),
+    "corrected_report_run": (changes.corrected_report_run, changes.CORRECTED_REPORT_RUN_SQL),
+    "outcome_association": (association.outcome_association, W(association.OUTCOME_ASSOCIATION_SQL)),
+    "car_balance_hourly": (supply.car_balance_hourly, W(supply.CAR_BALANCE_HOURLY_SQL)),
+    "driver_next_leg": (supply.driver_next_leg, W(supply.DRIVER_NEXT_LEG_SQL)),
 }
 
 TABLES = ("ride_requests", "request_updates", "request_exports", "drivers")

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import re
 import time
 from collections import Counter
 
+import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
+import pytest
 
-from curbside.jobs.common import clean_table, raw_log
+from curbside.jobs.common import CLEAN_REQUESTS_SQL, clean_table
 from curbside.operators.outcomes import outcome_counts
-from curbside.plans.clean import latest_records
 from curbside.storage import new_run_dir
 from curbside.streaming import requests as rs
-from curbside.streaming.state import RequestState
 from tests.sample_tables import REQUEST_SCHEMA, REQUESTS, _columns
 
 
@@ -60,51 +60,6 @@ def test_outcome_counts_follow_revisions(spark, sample_dir):
     assert _rows(got) == _rows(expected)
 
 
-def test_replayed_batch_gives_the_same_state(spark, sample_dir):
-    path = new_run_dir(spark, "test-replay")
-    raw = raw_log(spark, sample_dir)
-    early, late = raw.where(F.col("received_at") < "2025-03-04"), raw.where(F.col("received_at") >= "2025-03-04")
-    state = RequestState(spark, path)
-    state.upsert(early, 0)
-    first_changes = _rows(state.upsert(late, 1))
-    after_once = _rows(state.records())
-    again = RequestState(spark, path)
-    assert _rows(again.upsert(late, 1)) == first_changes
-    assert _rows(again.records()) == after_once == _rows(latest_records(raw))
-
-
-def test_batch_that_stopped_half_way_is_made_again(spark, sample_dir):
-    path = new_run_dir(spark, "test-half-batch")
-    raw = raw_log(spark, sample_dir)
-    early, late = raw.where(F.col("received_at") < "2025-03-04"), raw.where(F.col("received_at") >= "2025-03-04")
-    RequestState(spark, path, block_size=8).upsert(early, 0)
-    # What a stop before the index leaves: some rows of the second batch.
-    part = spark.read.parquet(f"{path}/rows").limit(3).withColumn("version", F.lit("v1-stopped"))
-    part.write.mode("append").partitionBy("version", "id_block").parquet(f"{path}/rows")
-    state = RequestState(spark, path, block_size=8)
-    state.upsert(late, 1)
-    assert _rows(state.records()) == _rows(latest_records(raw))
-
-
-def test_old_versions_do_not_pile_up(spark, sample_dir):
-    path = new_run_dir(spark, "test-versions")
-    state, raw = RequestState(spark, path), raw_log(spark, sample_dir)
-    for batch_id in range(5):
-        state.upsert(raw, batch_id)
-    assert spark.read.parquet(f"{path}/rows").select("version").distinct().count() == 2
-    assert state.table.index.steps() == [3, 4]
-
-
-def test_ties_across_batches_follow_the_tie_rule(spark, sample_dir):
-    at = dt.datetime(2025, 3, 4, 8, 0)
-    rows = [(1, "City", 7, status, "4/3/2025 7:50", None, at) for status in ("Trip Completed", "Cancelled", None)]
-    for latest in (True, False):
-        state = RequestState(spark, new_run_dir(spark, "test-ties"), latest=latest)
-        for batch_id, row in enumerate(rows):
-            state.upsert(spark.createDataFrame([row], rs.RAW_REQUEST_SCHEMA), batch_id)
-        assert [r.status for r in state.records().collect()] == ["Cancelled"]
-
-
 def test_dedupe_keeps_first_record(spark, sample_dir):
     run = _local(new_run_dir(spark, "test-dedupe"))
     landing, out = f"{run}/landing", f"{run}/out"
@@ -115,7 +70,62 @@ def test_dedupe_keeps_first_record(spark, sample_dir):
     assert len(got) == len({r[0] for r in REQUESTS})
 
 
-def test_no_car_alert_logged_once_when_final(spark, sample_dir):
+def test_hourly_windows_count_first_records_in_time(spark):
+    """Three requests of one hour: on time, at the last moment and late. The second is sent again later."""
+    run = _local(new_run_dir(spark, "test-windows"))
+    day = dt.datetime(2025, 3, 4)
+    rows = [
+        (1, "City", 7, "Cancelled", "4/3/2025 7:50", None, day.replace(hour=7, minute=51)),
+        (2, "City", 7, "Cancelled", "4/3/2025 7:00", None, day.replace(hour=10)),
+        (2, "City", 7, "Cancelled", "4/3/2025 7:00", None, day.replace(hour=12)),
+        (3, "City", 7, "Cancelled", "4/3/2025 7:59", None, day.replace(hour=10, second=1)),
+        (4, None, 7, "Cancelled", "4/3/2025 7:59", None, day.replace(hour=8)),
+    ]
+    _land(f"{run}/landing", rows, 2)
+    got = rs.hourly_windows_late(spark, f"{run}/landing", f"{run}/out").collect()
+    assert [tuple(r) for r in got] == [("City", day.replace(hour=7), day.replace(hour=8), 2, 1)]
+
+
+def alerts_window_by_window(folder: str):
+    """For each hour the clean table of the records that had arrived when it became final, and the alerts in it."""
+    con = duckdb.connect()
+    con.execute(f"CREATE TABLE whole AS SELECT * FROM read_parquet('{folder}/*.parquet')")
+    last = con.execute("SELECT max(received_at) FROM whole").fetchone()[0]
+    out, window = set(), dt.datetime(2025, 3, 3)
+    while (final_at := window + dt.timedelta(hours=3)) < last:
+        con.execute(f"CREATE OR REPLACE VIEW ride_requests AS SELECT * FROM whole WHERE received_at <= TIMESTAMP '{final_at}'")
+        rows = con.execute(f"""
+            SELECT pickup_point, count(*), count_if(status = 'No Cars Available') AS n FROM ({CLEAN_REQUESTS_SQL})
+            WHERE pickup_point IS NOT NULL AND status IS NOT NULL AND date_trunc('hour', request_ts) = TIMESTAMP '{window}'
+            GROUP BY 1 HAVING n >= 2 AND n / count(*) >= 0.6""").fetchall()
+        out |= {(point, window, final_at, requests, no_cars, no_cars / requests) for point, requests, no_cars in rows}
+        window += dt.timedelta(hours=1)
+    return out
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 20])
+def test_alert_log_is_the_same_for_any_batches_and_restarts(spark, files_per_batch):
+    """Made-up requests whose records come late and change place, time and outcome."""
+    rng = random.Random(9)
+    begin, rows = dt.datetime(2025, 3, 3), []
+    for request in range(400):
+        at = begin + dt.timedelta(minutes=rng.randrange(60 * 24))
+        for _ in range(rng.choice([1, 1, 2, 3])):
+            status = rng.choice(["No Cars Available"] * 4 + ["Cancelled", "Trip Completed", None])
+            received = at + dt.timedelta(minutes=rng.choice([1, 30, 150, 180, 200, 300]))
+            rows.append((request, rng.choice(["City", "Airport"]), None, status, at.strftime("%d-%m-%Y %H:%M:%S"), None, received))
+            at += dt.timedelta(minutes=rng.choice([0, 0, 40]))
+    rows.sort(key=lambda r: r[6])
+    run = _local(new_run_dir(spark, "test-alert-log"))
+    for start in range(0, 12, 4):
+        _land(f"{run}/landing", rows[start * 100 : None if start == 8 else start * 100 + 400], 4, start=start)
+        log = rs.no_car_alert_log(spark, f"{run}/landing", f"{run}/out", files_per_batch=files_per_batch, min_no_cars=2)
+    again = rs.no_car_alert_log(spark, f"{run}/landing", f"{run}/out", min_no_cars=2)
+    want = alerts_window_by_window(f"{run}/landing")
+    assert len(want) > 10 and _rows(log) == _rows(again) == Counter(want)
+
+
+def test_no_car_alerts_follow_all_records(spark, sample_dir):
     run = _local(new_run_dir(spark, "test-alerts"))
     landing, out = f"{run}/landing", f"{run}/out"
     _land(landing, REQUESTS, 5)
