@@ -5,35 +5,38 @@ weight but do not break a match, so inserted characters leave an insult
 recognisable. A few telling words serve as Nyström landmarks: a word's
 kernel values with them give features in which the machine is linear.
 
-The labelled sentences of a toxic text are mostly harmless. So a toxic sentence
-takes part in training only through its most suspicious word, if it has one,
-and harmless sentences through the words most like those. A text is as toxic as
-its worst word.
+Most of what a toxic text says is harmless. Spark counts in how many different
+surroundings toxic and harmless texts have each word, so copies of a text add
+nothing. Words that toxic texts have far oftener than chance allows are the
+insults to learn from. The machine learns to tell them from harmless words,
+above all from those most like them. A text is as toxic as its worst word.
 """
 
 from __future__ import annotations
 
 import re
 import sys
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
 from curbside.llm.arrow import text_bytes
-from curbside.llm.classifier import isotonic
 from curbside.llm.statistics import labelled_sample
+from curbside.storage import new_run_dir, write_table
 
 # Labelled texts that the machine learns from, at most about.
-MOST_LABELLED = 3000
+MOST_LABELLED = 20_000
 LEAST_APART = 0.15  # kernel value above which a word is too like a landmark to be one too
-MOST_HARMLESS = 6000  # harmless words in training that are most like a suspicious landmark, and as many others
-LEAST_SUSPICION = 3.0  # deviations from which a word can make a sentence toxic
+MOST_INSULTS = 1000  # words learned as toxic, the most suspicious ones
+MOST_HARMLESS = 6000  # harmless words in training that are most like an insult, and as many others
+CHANCE_INSULTS = 10.0  # words that would be taken for insults if toxic texts were like others, about
 SUBSEQUENCE, SPAN, DECAY = 3, 5, 0.6
 SHARPNESS = 4  # power of the kernel, which stays a kernel and tells close matches from loose ones
 LONGEST = 20  # letters compared at once; longer words are compared piece by piece
@@ -41,7 +44,6 @@ PENALTY = 100.0
 DISGUISES = 6  # disguised copies of each toxic word in training
 SEED = 5
 WORDS_AT_ONCE, TEXTS_AT_ONCE = 512, 500
-SENTENCE_END = re.compile(r"[.!?\n]+")
 SPELLED_OUT = re.compile(r"(?<!\S)\S(?:\s\S){2,}(?!\S)")
 DIGIT_LETTERS = str.maketrans("01345", "oieas")
 
@@ -147,20 +149,63 @@ class WordJudge:
         return [max(map(self.known.__getitem__, words), default=self.offset) for words in texts]
 
 
-def _suspicion(texts: Sequence[list[list[str]]], toxic: np.ndarray) -> dict[str, float]:
-    """How much oftener than expected toxic texts have each word, in deviations; only words found mostly there.
+def count_surroundings(texts: DataFrame) -> DataFrame:
+    """For each ``word`` of ``content`` in how many surroundings harmless and toxic texts have it: ``clean``, ``bad``.
 
-    A word counts once for each pair of neighbours, so copies of a text add nothing.
+    The surroundings of a word are its two neighbours. Long words are counted by their pieces.
     """
-    places: dict[str, tuple[set, set]] = defaultdict(lambda: (set(), set()))
-    for sentences, label in zip(texts, toxic):
-        for words in sentences:
-            for before, word, after in zip(["", *words], words, [*words[1:], ""]):
-                places[letters(word)][int(label)].add(hash((before, after)))
-    counts = {word: (len(clean), len(bad)) for word, (clean, bad) in places.items() if len(word) >= SUBSEQUENCE}
-    clean, bad = (max(1, sum(c[i] for c in counts.values())) for i in (0, 1))
-    share = bad / (clean + bad)
-    return {w: (b - share * (a + b)) / np.sqrt((a + b) * share * (1 - share)) for w, (a, b) in counts.items() if b > a}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, TEXTS_AT_ONCE // 10):
+                found = set()
+                for content, label in zip(*[c.to_pylist() for c in whole.slice(at, TEXTS_AT_ONCE // 10).columns]):
+                    words = words_of(content.decode("utf-8", "replace"))
+                    for before, word, after in zip(["", *words], words, [*words[1:], ""]):
+                        beside = xxh3_64_intdigest(f"{before} {after}") >> 1
+                        found.update((piece, label, beside) for piece in pieces(word) if len(piece) >= SUBSEQUENCE)
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=["word", "label", "beside"])
+
+    rows = texts.select("content", "label").mapInArrow(run, "word string, label double, beside long").distinct()
+    counts = rows.groupBy("word").agg(F.count_if(F.col("label") == 0).alias("clean"), F.count_if(F.col("label") == 1).alias("bad"))
+    return write_table(counts, new_run_dir(texts.sparkSession, "word-surroundings"))
+
+
+def find_insults(counts: DataFrame) -> list[tuple[str, int]]:
+    """The words that toxic texts have too often for chance, most suspicious first, with their surroundings there.
+
+    ``suspicion`` is the negative logarithm of a bound for the probability of such a count (Chernoff's).
+    """
+    clean, bad, n_words = counts.agg(F.sum("clean"), F.sum("bad"), F.count("*")).first()
+    if not clean or not bad:
+        return []
+    share, n = F.lit(bad / (clean + bad)), F.col("clean") + F.col("bad")
+
+    def part(count: str, expected: Column) -> Column:
+        return F.when(F.col(count) > 0, F.col(count) * F.log(F.col(count) / n / expected)).otherwise(0.0)
+
+    rated = counts.where(F.col("bad") > F.col("clean")).withColumn("suspicion", part("bad", share) + part("clean", 1 - share))
+    rated = rated.where(F.col("suspicion") > float(np.log(n_words / CHANCE_INSULTS)))
+    return [(row.word, row.bad) for row in rated.orderBy(F.desc("suspicion"), "word").limit(MOST_INSULTS).collect()]
+
+
+def find_harmless(counts: DataFrame, landmarks: Sequence[str], insults: Sequence[str]) -> list[tuple[str, int]]:
+    """The harmless words most like an insult, and as many others, with their surroundings."""
+    kernel, known = SubsequenceKernel(landmarks), set(insults)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("word").to_pylist()
+            closest = np.where([w in known for w in words], -1.0, kernel(words).max(axis=1, initial=0))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(closest.astype(np.float64))], names=["word", "clean", "closest"])
+
+    words = counts.where("clean > 0").select("word", "clean").mapInArrow(run, "word string, clean long, closest double")
+    words = write_table(words.where("closest >= 0"), new_run_dir(counts.sparkSession, "harmless-words"))
+    found = {}
+    for order in (F.desc("closest"), F.xxhash64("word")):
+        found.update((row.word, row.clean) for row in words.orderBy(order, "word").limit(MOST_HARMLESS).collect())
+    return sorted(found.items())
 
 
 def _disguised(word: str, rng: np.random.Generator) -> str:
@@ -196,42 +241,62 @@ def choose_landmarks(ranked: Sequence[str]) -> list[str]:
     return chosen
 
 
-def learn_judge(texts: Sequence[list[list[str]]], toxic: np.ndarray) -> WordJudge:
-    """The machine learned from texts, each given as sentences of words, and whether they are toxic."""
-    suspicion = _suspicion(texts, toxic)
-
-    def worst(words: list[str]) -> str:
-        return max((letters(w) for w in words), key=lambda w: suspicion.get(w, 0.0), default="")
-
-    times = Counter(worst(words) for sentences, label in zip(texts, toxic) if label for words in sentences)
-    shown = sorted((w for w in times if suspicion.get(w, 0.0) >= LEAST_SUSPICION), key=lambda w: (-suspicion[w], w))
-    harmless = Counter(w for sentences, label in zip(texts, toxic) if not label for words in sentences for w in words)
-    seen: Counter[str] = Counter()
-    for word, n in harmless.items():
-        for piece in pieces(word):
-            seen[piece] += n
-    clean = sorted(seen.keys() - {"", *shown})
-    landmarks = choose_landmarks(shown)
-    like = similarities(clean, landmarks)
-    if like.size:  # each suspicious landmark gets the harmless word that is most often taken for it
-        often = np.log1p([seen[w] for w in clean])
-        landmarks += sorted({clean[int((one**2 * often).argmax())] for one in like.T})
-    rng = np.random.default_rng(SEED)
-    clean = [clean[i] for i in np.argsort(-like.max(axis=1, initial=0), kind="stable")]
-    clean = clean[:MOST_HARMLESS] + rng.permutation(clean[MOST_HARMLESS:])[:MOST_HARMLESS].tolist()
+def learn_judge(texts: DataFrame) -> WordJudge:
+    """The machine learned from ``content`` and its ``label``. Only words and their counts reach the driver."""
+    counts = count_surroundings(texts)
+    insults = dict(find_insults(counts))
+    landmarks = choose_landmarks(list(insults))
+    harmless = dict(find_harmless(counts, landmarks, list(insults)))
+    shown, clean = list(insults), list(harmless)
+    if landmarks and clean:  # each insult among the landmarks gets the harmless word that is most often taken for it
+        often = np.log1p(list(harmless.values()))
+        landmarks += sorted({clean[int((one**2 * often).argmax())] for one in similarities(clean, landmarks).T})
+    if not shown or not clean:
+        return WordJudge(["-"], np.zeros(1), -1.0)
     values, vectors = np.linalg.eigh(similarities(landmarks, landmarks).astype(np.float64))
     root = vectors / np.sqrt(np.maximum(values, 1e-4))  # Nyström: features whose products restore the kernel
 
-    weight = [times[w] for w in shown] * (1 + DISGUISES)  # a word counts as often as sentences have it
+    rng = np.random.default_rng(SEED)
+    weight = np.tile(list(insults.values()), 1 + DISGUISES)  # a word counts as often as texts have it
     shown += [_disguised(w, rng) for _ in range(DISGUISES) for w in shown]
     words = [w[:LONGEST] for w in shown] + clean
     y = np.repeat([1.0, -1.0], [len(shown), len(clean)])
-    usual = np.sqrt([seen[w] for w in clean])
-    importance = len(y) / 2 * np.append(np.array(weight) / max(1, sum(weight)), usual / max(1, usual.sum()))
+    usual = np.sqrt(list(harmless.values()))
+    importance = len(y) / 2 * np.append(weight / weight.sum(), usual / usual.sum())
     weights = _train_linear(similarities(words, landmarks) @ root, y, importance)
     return WordJudge(landmarks, root @ weights[:-1], float(weights[-1]))
 
 
+def rising_share(positive: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """The share of positives in each of some ordered groups, as the rising sequence that fits them best.
+
+    Of the means of all runs of groups around a group, it is the largest over where they begin of the smallest over
+    where they end.
+    """
+    positive, total = (np.append(0, np.cumsum(x)) for x in (positive, total))
+    begin, end = np.indices((len(total) - 1,) * 2)
+    mean = np.where(begin <= end, (positive[1:] - positive[:-1, None]) / np.maximum(total[1:] - total[:-1, None], 1), np.inf)
+    smallest = np.minimum.accumulate(mean[:, ::-1], axis=1)[:, ::-1]
+    return np.where(begin <= end, smallest, -np.inf).max(axis=0)
+
+
+def rate_texts(texts: DataFrame, judge: WordJudge, curve: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
+    """The first column of ``texts`` and a ``rating`` of the second: the margin of its worst word, or its value on ``curve``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(at, TEXTS_AT_ONCE)
+                words = [words_of(c.decode("utf-8", "replace")) for c in batch.column(1).to_pylist()]
+                margins = np.array(judge.worst(words))
+                ratings = margins if curve is None else np.interp(margins, *curve)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ratings)], names=names)
+
+    schema = StructType([texts.schema[0], *StructType.fromDDL("rating double")])
+    names = schema.names
+    return texts.mapInArrow(run, schema)
+
+
 def score_toxicity(
     docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
     most_labelled: int = MOST_LABELLED,
@@ -244,30 +309,20 @@ def score_toxicity(
     """
     texts = docs.select(F.col(doc_id).alias("id"), text_bytes(docs, text).alias("content"))
     own = labels.select(F.col(doc_id).alias("id"), F.col(label).alias("given"))
-    sample = labelled_sample(texts, own, "id", "given", most_labelled).withColumn("order", F.xxhash64("content", "id"))
-    rows = sorted(sample.select("order", "label", "content").collect())
-    toxic = np.array([row.label for row in rows])
-    if len(set(toxic)) < 2:
-        return texts.select(F.col("id").alias(doc_id), F.lit(float(toxic[0]) if len(toxic) else 0.0).alias("score"))
-
-    content = [bytes(row.content).decode("utf-8", "replace") for row in rows]
-    sentences = [[words for part in SENTENCE_END.split(text) if (words := words_of(part))] for text in content]
-    # A quarter of the texts is left out of the training, to turn margins into probabilities.
-    fitted = np.arange(len(rows)) % 4 > 0 if len(rows) >= 40 else np.ones(len(rows), dtype=bool)
-    judge = learn_judge([s for s, use in zip(sentences, fitted) if use], toxic[fitted])
-    unseen = ~fitted if len(set(toxic[~fitted])) == 2 else fitted
-    margin = np.round(judge.worst([words_of(t) for t, use in zip(content, unseen) if use]), 3)
-    values, which, times = np.unique(margin, return_inverse=True, return_counts=True)
-    curve = isotonic(values, np.bincount(which, toxic[unseen]), times)
-    judge.known.clear()
+    sample = labelled_sample(texts, own, "id", "given", most_labelled)
+    sample = write_table(sample.select("content", "label"), new_run_dir(docs.sparkSession, "labelled-texts"))
+    kinds = [row.label for row in sample.select("label").distinct().collect()]
+    if len(kinds) < 2:
+        return texts.select(F.col("id").alias(doc_id), F.lit(float(kinds[0]) if kinds else 0.0).alias("score"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch = whole.slice(at, TEXTS_AT_ONCE)
-                words = [words_of(c.decode("utf-8", "replace")) for c in batch.column(1).to_pylist()]
-                score = np.interp(judge.worst(words), *curve)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], names=["id", "score"])
-
-    schema = StructType([texts.schema[0], *StructType.fromDDL("score double")])
-    return texts.mapInArrow(run, schema).withColumnRenamed("id", doc_id)
+    # A quarter of the texts is left out of the training, to turn margins into probabilities.
+    unseen = F.pmod(F.xxhash64("content"), F.lit(4)) == 0
+    if sample.where(unseen).select("label").distinct().count() < 2 or sample.where(~unseen).select("label").distinct().count() < 2:
+        judge, left = learn_judge(sample), sample
+    else:
+        judge, left = learn_judge(sample.where(~unseen)), sample.where(unseen)
+    rated = rate_texts(left.select("label", "content"), judge).groupBy(F.round("rating", 2).alias("margin"))
+    rated = sorted(rated.agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).collect())
+    margins, positive, total = (np.array(c, dtype=np.float64) for c in zip(*rated))
+    curve = margins, rising_share(positive, total)
+    return rate_texts(texts, judge, curve).select(F.col("id").alias(doc_id), F.col("rating").alias("score"))

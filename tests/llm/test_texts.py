@@ -4,6 +4,7 @@ import math
 import os
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -103,16 +104,45 @@ def test_insults_are_found_in_disguise(spark, judged):
     assert score[1000] >= 0.7 > max(score[1001], score[1002])
 
 
-def test_every_insult_is_learned_however_many_there_are():
+def test_every_insult_is_learned_however_many_there_are(spark):
     """Forty mock insults that are not alike, each in fifteen made-up texts."""
     rng = random.Random(9)
     insults = ["".join(rng.choices("cdfghjkpqsvwxyz", k=8)) for _ in range(40)]
     words = ["".join(rng.choices(["ba", "te", "lo", "mi", "ru"], k=rng.randint(2, 4))) for _ in range(300)]
-    texts = [[[*rng.choices(words, k=5), *insult, *rng.choices(words, k=5)]] for insult in [[i] for i in insults * 15] + [[]] * 600]
-    judge = toxicity.learn_judge(texts, np.repeat([1.0, 0.0], 600))
+    texts = [" ".join([*rng.choices(words, k=5), *insult, *rng.choices(words, k=5)]) for insult in [[i] for i in insults * 15] + [[]] * 600]
+    rows = [(text.encode(), float(i < 600)) for i, text in enumerate(texts)]
+    judge = toxicity.learn_judge(spark.createDataFrame(rows, "content binary, label double"))
     assert min(judge.worst([[insult] for insult in insults])) > 0 > np.mean(judge.worst([[word] for word in words]))
 
 
+def test_copies_of_a_toxic_text_count_once(spark):
+    rows = [(f"ba{i} te{i % 7} lo{i % 5}".encode(), 0.0) for i in range(200)] + [(b"ru mimimi ru", 1.0)] * 100
+    counts = toxicity.count_surroundings(spark.createDataFrame(rows, "content binary, label double"))
+    assert {r.word: (r.clean, r.bad) for r in counts.collect()}["mimimi"] == (0, 1)
+
+
+def test_kernel_equals_all_subsequences():
+    def subsequences(word):
+        word, out = f"<{word}>", Counter()
+        for places in combinations(range(len(word)), 3):
+            span = places[2] - places[0] + 1
+            if span <= toxicity.SPAN:
+                out["".join(word[i] for i in places)] += toxicity.DECAY**span
+        return out
+
+    words, landmarks = ["idiot", "id-iot", "xiodot", "été", "", "to"], ["idiot", "tété"]
+    reach = toxicity.SubsequenceKernel._reach
+    for word, row in zip(words, toxicity.similarities(words, landmarks)):
+        for landmark, value in zip(landmarks, row):
+            a, b = subsequences(word), subsequences(landmark)
+            scale = math.prod(reach(np.array([len(word), len(landmark)])))
+            assert value == pytest.approx((sum(a[s] * b[s] for s in a) / scale) ** toxicity.SHARPNESS, rel=1e-4)
+
+
+def test_rising_share_pools_groups():
+    assert toxicity.rising_share(np.array([0, 2, 1, 4]), np.array([4, 4, 4, 4])).tolist() == [0, 0.375, 0.375, 1]
+
+
 def test_token_files_are_read_across_blocks(spark, tmp_path):
     files = {"a": [5, 6, 9, 9, 7, 7, 7, 9], "b": [1, 2, 3, 4, 5, 6], "c": []}
     for name, ids in files.items():
