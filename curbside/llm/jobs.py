@@ -102,7 +102,7 @@ def unrepeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document its log10 probability under a language model learned from six sevenths of the documents."""
     docs = _table(spark, base_dir, "documents")
-    scores = score_texts(docs, docs.where(_fold(7) != 2))
+    scores = score_texts(docs, _fold(7) != 2)
     return scores.withColumn("held_out", _fold(7) == 2)
 
 

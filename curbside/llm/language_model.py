@@ -12,16 +12,18 @@ words and pairs of a chunk go to their segments, each once, and come back with
 their counts.
 
 A token's probability mixes what follows its predecessor with its share of the
-corpus.
+corpus. Pair counts are rounded down and word counts are exact, so the
+probabilities of all words after one add up to one at most, but for pairs that
+the filter reports by mistake.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 from xxhash import xxh64_intdigest
@@ -29,14 +31,14 @@ from xxhash import xxh64_intdigest
 from curbside.llm.arrow import text_bytes
 from curbside.storage import new_run_dir, write_table
 
-SEGMENT_BITS = 10  # n-grams are dealt to 1024 segments by their first bits
+LEAST_SEGMENT_BITS = 10  # n-grams are dealt to 1024 segments or more by their first bits
+SEGMENT_TEXT = 1 << 24  # bytes of text for each segment, at most about
 BITS_PER_ENTRY = 16  # of a filter; with three probes, one in 170 missing entries seems to be there
 PROBES = 3
-TOKENS_AT_ONCE = 1 << 22
-TOKENS_IN_CHUNK = 1 << 21
+TOKENS_AT_ONCE = 1 << 20
+TOKENS_IN_CHUNK = 3 << 19
 TEXTS_AT_ONCE = 500
-TUNING_TEXTS = 2000  # texts that the weight of the context is chosen on, about
-PRIORS = 4.0 ** np.arange(-1, 16)
+PRIORS = 8.0 ** np.arange(10)  # weights of the share of the corpus to choose from
 A, B, C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 END = b""  # the token after the last word; no word is empty
 LEVELS = 64  # more than the logarithm of any count
@@ -53,7 +55,7 @@ class TokenCodes(dict):
     """The hash of each token, remembered for a bounded number of tokens."""
 
     def __missing__(self, token: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[token] = code = xxh64_intdigest(token)
         return code
@@ -89,9 +91,14 @@ def _values(planes: bytes, kind: type = np.uint64) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-def _by_segment(codes: np.ndarray, *others: np.ndarray) -> Iterator[tuple]:
+def segment_bits(text_bytes: int) -> int:
+    """How many first bits of a code name its segment, for a corpus of this size."""
+    return max(LEAST_SEGMENT_BITS, (text_bytes // SEGMENT_TEXT).bit_length())
+
+
+def _by_segment(bits: int, codes: np.ndarray, *others: np.ndarray) -> Iterator[tuple]:
     """The segment and its part of each array, from sorted codes."""
-    segment = codes >> np.uint64(64 - SEGMENT_BITS)
+    segment = codes >> np.uint64(64 - bits)
     cuts = np.flatnonzero(np.diff(segment)) + 1
     for first, *parts in zip(*[np.split(x, cuts) for x in (segment, codes, *others)]):
         yield int(first[0]), *map(_planes, parts)
@@ -101,19 +108,21 @@ def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     memory, held = TokenCodes(), []
 
     def chunk() -> pa.RecordBatch:
-        ids, codes, sizes = zip(*held)
+        ids, learned, codes, sizes = zip(*held)
         words, which = np.unique(np.concatenate(codes), return_inverse=True)
         ids = pa.concat_arrays(ids)
         columns = [
             pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+            pa.array([np.concatenate(learned).tobytes()]),
             *[pa.array([_planes(x)]) for x in (np.concatenate(sizes), words, which.astype(np.uint32))],
         ]
-        return pa.RecordBatch.from_arrays(columns, names=["ids", "sizes", "words", "which"])
+        return pa.RecordBatch.from_arrays(columns, names=["ids", "learned", "sizes", "words", "which"])
 
     for batch in _slices(batches):
-        codes, begins = memory.stream(batch.column(1).to_pylist())
-        held.append((batch.column(0), codes, np.diff(begins, append=len(codes))))
-        if sum(len(codes) for _, codes, _ in held) >= TOKENS_IN_CHUNK:
+        codes, begins = memory.stream(batch.column(2).to_pylist())
+        learned = batch.column(1).to_numpy(zero_copy_only=False)
+        held.append((batch.column(0), learned, codes, np.diff(begins, append=len(codes))))
+        if sum(len(part[2]) for part in held) >= TOKENS_IN_CHUNK:
             yield chunk()
             held = []
     if held:
@@ -121,24 +130,24 @@ def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def code_texts(texts: DataFrame) -> DataFrame:
-    """``id`` and ``content`` of many texts in each row, a ``chunk``.
+    """``id``, ``learned`` and ``content`` of many texts in each row, a ``chunk``.
 
-    Columns: the ``ids``, the ``sizes`` of the texts in tokens, the codes of the distinct ``words`` in order, and
+    Columns: the ``ids``, for each text whether it is ``learned`` from, the ``sizes`` of the texts in tokens, the codes of the distinct ``words`` in order, and
     ``which`` of these each token is.
     """
-    schema = StructType([StructField("ids", ArrayType(texts.schema["id"].dataType)), *StructType.fromDDL("sizes binary, words binary, which binary")])
-    coded = texts.select("id", "content").mapInArrow(_code, schema).withColumn("chunk", F.monotonically_increasing_id())
+    schema = StructType([StructField("ids", ArrayType(texts.schema["id"].dataType)), *StructType.fromDDL("learned binary, sizes binary, words binary, which binary")])
+    coded = texts.select("id", "learned", "content").mapInArrow(_code, schema).withColumn("chunk", F.monotonically_increasing_id())
     return write_table(coded, new_run_dir(texts.sparkSession, "coded-texts"))
 
 
-def _count_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted codes and counts of the n-grams of a few million tokens at a time, by segment and length of the n-gram."""
+def _count_part(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """Sorted codes and counts of the n-grams of about a million tokens at a time, by segment and length of the n-gram."""
     memory, held = TokenCodes(), []
 
     def counted() -> Iterator[pa.RecordBatch]:
         codes = [np.concatenate(parts) for parts in zip(*held)]
         for size, grams in enumerate(codes, start=1):
-            rows = [(s, size, *parts) for s, *parts in _by_segment(*np.unique(grams, return_counts=True))]
+            rows = [(s, size, *parts) for s, *parts in _by_segment(bits, *np.unique(grams, return_counts=True))]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["segment", "size", "codes", "times"])
 
     for batch in _slices(batches):
@@ -175,10 +184,10 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield total()
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
+def count_grams(texts: DataFrame, bits: int = LEAST_SEGMENT_BITS) -> DataFrame:
     """All words and pairs of words in ``content``, with their counts, packed by segment."""
     schema = "segment long, size long, codes binary, times binary"
-    parts = texts.select("content").mapInArrow(_count_part, schema)
+    parts = texts.select("content").mapInArrow(lambda batches: _count_part(batches, bits), schema)
     parts = parts.repartition("segment").sortWithinPartitions("segment", "size")
     counts = parts.mapInArrow(_add_up, f"{schema}, n_grams long, n_tokens long")
     return write_table(counts, new_run_dir(texts.sparkSession, "grams"))
@@ -189,9 +198,9 @@ def _levels(times: np.ndarray) -> np.ndarray:
     return np.frexp(times.astype(np.float64))[1].astype(np.uint8)
 
 
-def _about(level: np.ndarray) -> np.ndarray:
-    """The count that a level stands for."""
-    return np.where(level > 0, np.floor(1.4 * 2.0 ** (level.astype(np.float64) - 1)), 0.0)
+def _least(level: np.ndarray) -> np.ndarray:
+    """The smallest count that has a level."""
+    return np.where(level > 0, 2.0 ** (level.astype(np.float64) - 1), 0.0)
 
 
 class CountFilter:
@@ -245,13 +254,13 @@ def build_model(grams: DataFrame) -> DataFrame:
     return write_table(model, new_run_dir(grams.sparkSession, "language-model"))
 
 
-def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """The distinct words and pairs of each chunk, by segment."""
     for batch in batches:
         for chunk, words, which in zip(*batch.columns):
             words = _values(words.as_py())
             pairs = np.unique(_pairs(words[_values(which.as_py(), np.uint32)])[1])
-            rows = [(s, size, chunk.as_py(), codes) for size, grams in ((1, words), (2, pairs)) for s, codes in _by_segment(grams)]
+            rows = [(s, size, chunk.as_py(), codes) for size, grams in ((1, words), (2, pairs)) for s, codes in _by_segment(bits, grams)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["segment", "size", "chunk", "codes"])
 
 
@@ -279,99 +288,97 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["chunk", "size", "segment", "found"])
 
 
-def with_counts(coded: DataFrame, model: DataFrame, use: Callable[..., pa.RecordBatch], schema: StructType | str) -> DataFrame:
-    """``use(ids, sizes, times, kinds)`` of each chunk, with the count of each token and its kind.
+def context_gain(pair: np.ndarray, before: np.ndarray, share: np.ndarray, prior: float) -> np.ndarray:
+    """How many times likelier tokens are after their predecessor than anywhere.
+
+    ``pair`` counts the token after this predecessor, ``before`` the predecessor, and ``share`` is the token's own
+    probability. ``prior`` is the weight of that, in occurrences of the predecessor.
+    """
+    return (pair / share + prior) / (before + prior)
+
+
+def _rate(chunk: tuple, found: dict[int, list[bytes]], n_tokens: int, n_words: int) -> list[np.ndarray]:
+    """For each text of a chunk its known tokens, its base score, and the logarithmic gain by context.
 
-    The kind of a token joins the levels of its predecessor, itself and the pair, so tokens of a kind have the
-    same context gain.
+    There are two gains for each of ``PRIORS``: as the model has it, and with the text's own pairs taken off.
     """
-    asked = coded.select("chunk", "words", "which").mapInArrow(_ask, "segment long, size long, chunk long, codes binary")
+    sizes, words, which = chunk
+    begins = np.cumsum(sizes) - sizes
+    counts = np.concatenate([_values(part) for part in found[1]]).astype(np.float64)
+    codes, times = words[which], counts[which]
+    before = np.append(counts[np.searchsorted(words, np.uint64(xxh64_intdigest(END)))], times[:-1])
+    _, place = np.unique(_pairs(codes)[1], return_inverse=True)
+    pair = _least(np.concatenate([_values(part, np.uint8) for part in found[2]]))[place]
+    pair = np.minimum(pair, np.minimum(before, times))
+    share = (times + 1) / (n_tokens + n_words + 1)
+    results = [np.add.reduceat(times > 0, begins, dtype=np.int64), np.add.reduceat(np.log10(share), begins)]
+    for own in (0, 1):
+        left, both = np.maximum(before - own, 0), np.maximum(pair - own, 0)
+        gains = [np.add.reduceat(np.log10(context_gain(both, left, share, prior)), begins) for prior in PRIORS]
+        results.append(np.column_stack(gains))
+    return results
+
+
+def rate_texts(coded: DataFrame, model: DataFrame, bits: int, n_tokens: int, n_words: int) -> DataFrame:
+    """``id``, ``learned`` and the results of ``_rate`` for each text, as a table."""
+    asked = coded.select("chunk", "words", "which").mapInArrow(lambda batches: _ask(batches, bits), "segment long, size long, chunk long, codes binary")
     beside = model.unionByName(asked, allowMissingColumns=True).select("segment", "size", "chunk", "codes", "times")
     beside = beside.repartition("segment").sortWithinPartitions("segment", "size", F.col("chunk").asc_nulls_first())
     answers = beside.mapInArrow(_answer, "chunk long, size long, segment long, found binary")
 
+    results = StructType.fromDDL("learned boolean, n_tokens long, n_known long, base_score double, gains array<double>, unseen_gains array<double>")
+    schema = StructType([StructField("id", coded.schema["ids"].dataType.elementType), *results])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, found = None, {1: [], 2: []}
 
-        def counted() -> pa.RecordBatch:
-            ids, sizes, words, which = held
-            times = np.concatenate([_values(part) for part in found[1]])
-            levels = _levels(times)
-            codes = words[which]
-            right = levels[which].astype(np.int64)
-            left = np.append(levels[np.searchsorted(words, np.uint64(xxh64_intdigest(END)))], right[:-1])
-            _, pair = np.unique(_pairs(codes)[1], return_inverse=True)
-            both = np.concatenate([_values(part, np.uint8) for part in found[2]])[pair]
-            return use(ids, sizes, times[which], (left * LEVELS + right) * LEVELS + both)
+        def rated() -> pa.RecordBatch:
+            ids, learned, *chunk = held
+            known, base, *gains = _rate(chunk, found, n_tokens, n_words)
+            columns = [ids, *map(pa.array, (learned, chunk[0], known, base)), *[pa.array(list(g)) for g in gains]]
+            return pa.RecordBatch.from_arrays(columns, names=schema.names)
 
         for batch in batches:
-            for _, size, found_part, ids, sizes, words, which in zip(*batch.columns):
+            for _, size, found_part, ids, learned, sizes, words, which in zip(*batch.columns):
                 if size.as_py() > 0:
                     found[size.as_py()].append(found_part.as_py())
                     continue
                 if held:
-                    yield counted()
-                held = (ids.values, _values(sizes.as_py(), np.int64), _values(words.as_py()), _values(which.as_py(), np.uint32))
+                    yield rated()
+                learned = np.frombuffer(learned.as_py(), dtype=bool)
+                held = (ids.values, learned, _values(sizes.as_py(), np.int64), _values(words.as_py()), _values(which.as_py(), np.uint32))
                 found = {1: [], 2: []}
         if held:
-            yield counted()
+            yield rated()
 
     rows = coded.withColumn("size", F.lit(0).cast("long")).unionByName(answers, allowMissingColumns=True)
     rows = rows.repartition("chunk").sortWithinPartitions("chunk", "size", "segment")
-    return rows.select("chunk", "size", "found", "ids", "sizes", "words", "which").mapInArrow(run, schema)
-
+    rows = rows.select("chunk", "size", "found", "ids", "learned", "sizes", "words", "which")
+    return write_table(rows.mapInArrow(run, schema), new_run_dir(coded.sparkSession, "rated-texts"))
 
-def context_gain(kinds: np.ndarray, n_tokens: int, prior: np.ndarray, counted: int = 0) -> np.ndarray:
-    """How many times likelier tokens are after their predecessor than anywhere, for each of the ``prior`` values.
 
-    The count of the pair is weighed against ``prior`` occurrences of the predecessor with tokens after it as
-    everywhere. To judge a text of the corpus itself, one occurrence is taken off each pair (``counted`` 1).
-    """
-    left, right, both = (_about(kinds // LEVELS**place % LEVELS) for place in (2, 1, 0))
-    both = np.minimum(both, np.minimum(left, right))
-    expected = np.maximum(both - counted, 0) * n_tokens / np.maximum(right, 1)
-    return (expected + prior[:, None]) / (np.maximum(left - counted, 0) + prior[:, None])
-
-
-def _tune(coded: DataFrame, model: DataFrame, n_tokens: int) -> float:
-    """The weight of the prior under which texts of the corpus are likeliest, each one's own pairs taken off."""
-
-    def likelihoods(ids: pa.Array, sizes: np.ndarray, times: np.ndarray, kinds: np.ndarray) -> pa.RecordBatch:
-        kinds, n = np.unique(kinds, return_counts=True)
-        sums = np.log10(context_gain(kinds, n_tokens, PRIORS, counted=1)) @ n
-        return pa.RecordBatch.from_arrays([pa.array([sums.tolist()])], names=["sums"])
-
-    parts = with_counts(coded, model, likelihoods, "sums array<double>")
-    best = parts.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("total")).orderBy(F.desc("total"), "pos").first()
-    return float(PRIORS[best.pos if best else -1])
-
-
-def score_texts(docs: DataFrame, corpus: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document its log10 probability under a model learned from ``corpus``.
+def score_texts(docs: DataFrame, learned: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per document its log10 probability under a model of the documents for which ``learned`` is true.
 
     Tokens are words (runs of characters other than ASCII white space, lower-cased in A-Z) and one end per
     text. Columns: the id, ``n_tokens``, ``n_known`` (tokens that the corpus has), ``train_tokens`` (tokens of
     the corpus), ``base_score`` (by token counts plus one alone) and ``score`` (with the token before taken
-    into account too). NULL and empty texts consist of the end alone. An empty corpus knows no token. Repeated
-    rows score alike; an empty table gives an empty result; other columns are ignored.
+    into account too). The weight of the context is the one under which the texts of the corpus are likeliest, all
+    of them, each with its own pairs taken off.
+
+    NULL and empty texts consist of the end alone. An empty corpus knows no token. Repeated rows score alike; an
+    empty table gives an empty result; other columns are ignored.
     """
-    learned = corpus.select(F.col(doc_id).alias("id"), text_bytes(corpus, text).alias("content"))
-    grams = count_grams(learned)
+    texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(learned, F.lit(False)).alias("learned"), text_bytes(docs, text).alias("content"))
+    corpus = texts.where("learned")
+    bits = segment_bits(corpus.agg(F.coalesce(F.sum(F.length("content")), F.lit(0))).first()[0])
+    grams = count_grams(corpus, bits)
     n_tokens, n_words = grams.where("size = 1").agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_grams"), F.lit(0))).first()
-    model = build_model(grams)
-    tuning = learned.where(F.pmod(F.xxhash64("content"), F.lit(max(1, corpus.count() // TUNING_TEXTS))) == 0)
-    prior = np.array([_tune(code_texts(tuning), model, n_tokens)])
-    all_counts = n_tokens + n_words + 1
-
-    def score(ids: pa.Array, sizes: np.ndarray, times: np.ndarray, kinds: np.ndarray) -> pa.RecordBatch:
-        begins = np.cumsum(sizes) - sizes
-        distinct, which = np.unique(kinds, return_inverse=True)
-        gain = np.log10(context_gain(distinct, n_tokens, prior)[0])[which]
-        known, base = (np.add.reduceat(x, begins) for x in ((times > 0).astype(np.int64), np.log10((times + 1.0) / all_counts)))
-        whole = np.minimum(base + np.add.reduceat(gain, begins), 0.0)
-        columns = [ids, *map(pa.array, (sizes, known, np.full(len(sizes), n_tokens), base, whole))]
-        return pa.RecordBatch.from_arrays(columns, names=[doc_id, *results.names])
-
-    results = StructType.fromDDL("n_tokens long, n_known long, train_tokens long, base_score double, score double")
-    texts = docs.select(F.col(doc_id).alias("id"), text_bytes(docs, text).alias("content"))
-    return with_counts(code_texts(texts), model, score, StructType([StructField(doc_id, texts.schema["id"].dataType), *results]))
+    rated = rate_texts(code_texts(texts), build_model(grams), bits, n_tokens, n_words)
+
+    sums = rated.where("learned").agg(*[F.sum(F.col("unseen_gains")[i]) for i in range(len(PRIORS))]).first()
+    best = int(np.argmax(sums)) if sums[0] is not None else len(PRIORS) - 1
+    return rated.select(
+        F.col("id").alias(doc_id), "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score",
+        (F.col("base_score") + F.col("gains")[best]).alias("score"),
+    )

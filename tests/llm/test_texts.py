@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from curbside.llm import classifier, language_model, mixing, passages, rules, simhash, token_counts, tokens, toxicity
@@ -53,7 +54,7 @@ def test_base_scores_are_exact_and_context_helps(docs, rows):
     words = {r[0]: [*(r[1] or "").lower().split(), ""] for r in rows}
     times = Counter(w for r in rows for w in words[r[0]])
     total, distinct = sum(times.values()), len(times)
-    scores = language_model.score_texts(docs, docs).collect()
+    scores = language_model.score_texts(docs, F.lit(True)).collect()
     for r in scores:
         base = sum(math.log10((times[w] + 1) / (total + distinct + 1)) for w in words[r.doc_id])
         assert r.base_score == pytest.approx(base) and r.n_known == r.n_tokens == len(words[r.doc_id])
@@ -64,11 +65,38 @@ def test_pairs_that_occur_once_count_in_a_large_corpus(spark):
     """Nine million made-up tokens, among them one rare pair."""
     filler = spark.range(1000).selectExpr("id AS doc_id", "repeat('do re mi ', 3000) AS text")
     rare = spark.createDataFrame([(1000, "zig zag")], "doc_id long, text string")
-    score = language_model.score_texts(rare, filler.union(rare)).first()
+    score = language_model.score_texts(filler.union(rare), F.lit(True)).where("doc_id = 1000").first()
     assert score.n_known == 3 and score.train_tokens == 9_001_003
     assert score.score > score.base_score + 3
 
 
+def test_scores_equal_a_plain_mixture(spark):
+    """Made-up texts, of which two thirds are learned from. Pair counts are rounded down to powers of two."""
+    rng = random.Random(11)
+    words = "do re mi fa so la ti ut sol si".split() + [f"w{i}" for i in range(40)]
+    texts = [" ".join(rng.choice(words[: 10 if rng.random() < 0.7 else 50]) for _ in range(rng.randint(1, 30))) for _ in range(300)]
+    streams = [[*t.split(), ""] for t in texts]
+    corpus = [s for i, s in enumerate(streams) if i % 3]
+    count, pairs = Counter(w for s in corpus for w in s), Counter(p for s in corpus for p in zip(["", *s], s))
+    total = sum(count.values()) + len(count) + 1
+
+    def probabilities(stream, prior, own):
+        for before, word in zip(["", *stream], stream):
+            n = pairs[before, word]
+            n = 2 ** (n.bit_length() - 1) if n else 0
+            yield (max(n - own, 0) + prior * (count[word] + 1) / total) / (max(count[before] - own, 0) + prior)
+
+    def score(stream, prior, own=0):
+        return sum(map(math.log10, probabilities(stream, prior, own)))
+
+    best = max(language_model.PRIORS, key=lambda prior: sum(score(s, prior, own=1) for s in corpus))
+    found = language_model.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.col("doc_id") % 3 != 0)
+    off = [abs(r.score - score(streams[r.doc_id], best)) for r in found.collect()]
+    assert np.mean(np.array(off) < 1e-6) > 0.9  # the filter takes a few pairs for known that are not
+    for before in count:  # what can follow a word has a probability of one at most in all
+        assert sum(next(iter(list(probabilities([before, word], best, 0))[1:])) for word in count) <= 1
+
+
 @pytest.fixture(scope="module")
 def judged(spark):
     """Made-up good texts, bad ones full of symbols, and mock insults in some."""
@@ -157,7 +185,7 @@ def test_empty_tables_give_empty_results(spark, empty, model_file):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     results = [
         simhash.near_duplicates(empty), passages.drop_repeated_passages(empty), mixing.take_mix(empty),
-        tokens.encode_and_decode(empty, model_file), language_model.score_texts(empty, empty),
+        tokens.encode_and_decode(empty, model_file), language_model.score_texts(empty, F.lit(True)),
         rules.judge_quality(empty, labels), classifier.drop_rejected(empty, labels), toxicity.score_toxicity(empty, labels),
     ]
     assert [r.count() for r in results] == [0] * len(results)
