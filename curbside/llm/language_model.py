@@ -184,15 +184,6 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield total()
 
 
-def count_grams(texts: DataFrame, bits: int = LEAST_SEGMENT_BITS) -> DataFrame:
-    """All words and pairs of words in ``content``, with their counts, packed by segment."""
-    schema = "segment long, size long, codes binary, times binary"
-    parts = texts.select("content").mapInArrow(lambda batches: _count_part(batches, bits), schema)
-    parts = parts.repartition("segment").sortWithinPartitions("segment", "size")
-    counts = parts.mapInArrow(_add_up, f"{schema}, n_grams long, n_tokens long")
-    return write_table(counts, new_run_dir(texts.sparkSession, "grams"))
-
-
 def _levels(times: np.ndarray) -> np.ndarray:
     """1 for a count of one, 2 from two on, 3 from four on, and so on; 0 for none."""
     return np.frexp(times.astype(np.float64))[1].astype(np.uint8)
@@ -240,18 +231,25 @@ class CountFilter:
 
 
 def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counted n-grams with the pairs replaced by their filter."""
     for batch in batches:
-        for segment, size, codes, times in zip(*batch.columns):
-            if size.as_py() == 2:  # the place of the counts is taken by the filter
-                codes, times = pa.scalar(CountFilter.of(_values(codes.as_py()), _values(times.as_py())).bits.tobytes()), pa.scalar(b"")
-            row = [pa.array([value.as_py()]) for value in (segment, size, codes, times)]
-            yield pa.RecordBatch.from_arrays(row, names=["segment", "size", "codes", "times"])
+        size, codes, times = (batch.column(c)[0].as_py() for c in ("size", "codes", "times"))
+        if size == 2:  # the place of the counts is taken by the filter
+            codes, times = CountFilter.of(_values(codes), _values(times)).bits.tobytes(), b""
+        columns = [batch.column("segment"), batch.column("size"), pa.array([codes]), pa.array([times]), *batch.columns[4:]]
+        yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
 
-def build_model(grams: DataFrame) -> DataFrame:
-    """By segment the words with their counts (``size`` 1) and the filter of the pairs (``size`` 2)."""
-    model = grams.select("segment", "size", "codes", "times").mapInArrow(_fill, "segment long, size long, codes binary, times binary")
-    return write_table(model, new_run_dir(grams.sparkSession, "language-model"))
+def learn_model(texts: DataFrame, bits: int) -> DataFrame:
+    """By segment the words of ``content`` with their counts (``size`` 1) and the filter of the pairs (``size`` 2).
+
+    ``n_grams`` and ``n_tokens`` say how many different ones there are, and how many in all.
+    """
+    schema = "segment long, size long, codes binary, times binary"
+    parts = texts.select("content").mapInArrow(lambda batches: _count_part(batches, bits), schema)
+    parts = parts.repartition("segment").sortWithinPartitions("segment", "size")
+    model = parts.mapInArrow(lambda batches: _fill(_add_up(batches)), f"{schema}, n_grams long, n_tokens long")
+    return write_table(model, new_run_dir(texts.sparkSession, "language-model"))
 
 
 def _ask(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
@@ -322,7 +320,7 @@ def _rate(chunk: tuple, found: dict[int, list[bytes]], n_tokens: int, n_words: i
 def rate_texts(coded: DataFrame, model: DataFrame, bits: int, n_tokens: int, n_words: int) -> DataFrame:
     """``id``, ``learned`` and the results of ``_rate`` for each text, as a table."""
     asked = coded.select("chunk", "words", "which").mapInArrow(lambda batches: _ask(batches, bits), "segment long, size long, chunk long, codes binary")
-    beside = model.unionByName(asked, allowMissingColumns=True).select("segment", "size", "chunk", "codes", "times")
+    beside = model.drop("n_grams", "n_tokens").unionByName(asked, allowMissingColumns=True).select("segment", "size", "chunk", "codes", "times")
     beside = beside.repartition("segment").sortWithinPartitions("segment", "size", F.col("chunk").asc_nulls_first())
     answers = beside.mapInArrow(_answer, "chunk long, size long, segment long, found binary")
 
@@ -372,9 +370,9 @@ def score_texts(docs: DataFrame, learned: Column, doc_id: str = "doc_id", text:
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(learned, F.lit(False)).alias("learned"), text_bytes(docs, text).alias("content"))
     corpus = texts.where("learned")
     bits = segment_bits(corpus.agg(F.coalesce(F.sum(F.length("content")), F.lit(0))).first()[0])
-    grams = count_grams(corpus, bits)
-    n_tokens, n_words = grams.where("size = 1").agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_grams"), F.lit(0))).first()
-    rated = rate_texts(code_texts(texts), build_model(grams), bits, n_tokens, n_words)
+    model = learn_model(corpus, bits)
+    n_tokens, n_words = model.where("size = 1").agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_grams"), F.lit(0))).first()
+    rated = rate_texts(code_texts(texts), model, bits, n_tokens, n_words)
 
     sums = rated.where("learned").agg(*[F.sum(F.col("unseen_gains")[i]) for i in range(len(PRIORS))]).first()
     best = int(np.argmax(sums)) if sums[0] is not None else len(PRIORS) - 1
