@@ -10,7 +10,8 @@ a small part of them is enough.
    that share an anchor are a run, and the bytes that they reach are its
    context.
 2. A context that occurs twice repeats all its starts. One whose anchor has
-   no other context repeats none.
+   no other context repeats none. Contexts are equal if their hash and that of
+   their anchor are, 128 bits of two kinds.
 3. What is left are anchors with several contexts. For these, the bytes from
    the anchor on and the bytes before it, read backwards, are sorted as
    suffixes. Two are compared by prefix hashes: a binary search finds how far
@@ -252,11 +253,12 @@ def repeated_passages(
     one = F.min(F.struct("key", "place", "first", "last")).alias("one")
     contexts = write_table(found.groupBy("anchor", "context").agg(F.count("*").alias("times"), one), new_run_dir(spark, "contexts"))
     often = contexts.where("times > 1").select("anchor", "context")
-    everywhere = found.join(often, ["anchor", "context"]).select("key", "first", "last")
+    everywhere = found.join(often, ["anchor", "context"], "left_semi").select("key", "first", "last")
 
     several = contexts.groupBy("anchor").count().where("count > 1").select("anchor")
-    unsure = contexts.join(several, "anchor").select("anchor", "one.*")
-    unsure = deal_out(write_table(unsure, new_run_dir(spark, "unsure")), ["anchor"], "key", group_limit)
+    # A long text can have an anchor many times, so its contexts are dealt out by place too.
+    unsure = contexts.join(several, "anchor").select("anchor", "one.*", F.xxhash64("one.key", "one.place").alias("own"))
+    unsure = deal_out(write_table(unsure, new_run_dir(spark, "unsure")), ["anchor"], "own", group_limit)
     wanted = unsure.groupBy("key").agg(F.collect_list(F.struct("anchor", *CELL, "place", "first", "last")).alias("wanted"))
     cut = texts.join(wanted, "key").select("key", "content", "wanted")
     schema = "anchor long, part_a long, part_b long, key long, place long, first long, content binary"
