@@ -21,6 +21,11 @@ from curbside.sources.tables import table_path
 from curbside.storage import new_run_dir, write_table
 
 
+# Length from which a passage that occurs elsewhere too is cut: some 40 words. Passages of over 50 words, such as
+# notices, quotations and parts of pages, are longer in all languages, and shorter phrases stay.
+PASSAGE_BYTES = 240
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject; it learns from the table ``labels``."""
     good = drop_rejected(docs, spark.read.parquet(table_path(base_dir, "labels")))
@@ -36,8 +41,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without the 400-byte passages that occur elsewhere; ``n_chars`` follows the text."""
-    cut = drop_repeated_passages(docs, "row_key")
+    """Documents without the passages that occur elsewhere; ``n_chars`` follows the text."""
+    cut = drop_repeated_passages(docs, "row_key", length=PASSAGE_BYTES)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
