@@ -2,13 +2,16 @@
 
 Several hash tables each put a vector into the bucket named by the signs of
 its products with random hyperplanes. Vectors that share a bucket and a label
-are compared by their exact cosine. A pair that shares buckets in several
-tables is counted in the first of them only, so links can be counted without
-listing pairs. Equal vectors are handled once, with their number of copies.
+are compared twice: first by their signs in all tables, which are much shorter
+than the vectors, then those with a likely partner by their exact cosine. A pair
+that shares buckets in several tables is counted in the first of them only, so
+links can be counted without listing pairs. Equal vectors are handled once, with
+their number of copies.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,9 +43,8 @@ def _unit_rows(column: pa.Array, size: int) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each vector once for every table, with its bucket there and its signatures in all tables."""
-    names = ["label", "size", "bucket", "id", "copies", "vector", "signatures"]
+def _add_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector with its signs in every table, as one number a table."""
     for whole in batches:
         sizes = whole.column("size").to_numpy()
         for size in np.unique(sizes):
@@ -51,12 +53,33 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 signs = (_unit_rows(part.column("vector"), size) @ planes > 0).reshape(-1, TABLES, SIGNS)
-                signatures = (signs << np.arange(SIGNS)).sum(axis=2).astype("<u2")
-                packed = pa.array([row.tobytes() for row in signatures])
-                plain = [part.column(c) for c in ("label", "size", "id", "copies", "vector")]
-                for table in range(TABLES):
-                    bucket = pa.array(signatures[:, table].astype(np.int64) + (table << SIGNS))
-                    yield pa.RecordBatch.from_arrays([*plain[:2], bucket, *plain[2:], packed], names=names)
+                signs = (signs << np.arange(SIGNS)).sum(axis=2).astype(np.int16)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(signs))], names=[*part.schema.names, "signs"])
+
+
+def most_differing_signs(least_cosine: float) -> float:
+    """How many of all signs can differ at that cosine: eight standard deviations above the mean."""
+    n, share = TABLES * SIGNS, math.acos(max(-1.0, min(1.0, least_cosine))) / math.pi
+    return n * share + 8 * math.sqrt(n * share * (1 - share))
+
+
+def _signs(table: pa.Table) -> np.ndarray:
+    return table.column("signs").combine_chunks().flatten().to_numpy().reshape(-1, TABLES)
+
+
+def _likely(most: float):
+    """The members of each bucket that have another one there with at most ``most`` differing signs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, KEYS):
+            signs = _signs(table)
+            packed, likely = np.ascontiguousarray(signs).view(np.uint64), np.zeros(len(signs), dtype=bool)
+            for left, right in pairs_within(group_starts(table, KEYS)):
+                near = np.bitwise_count(packed[left] ^ packed[right]).sum(axis=1) <= most
+                likely[left[near]] = likely[right[near]] = True
+            yield from table.filter(pa.array(likely)).select(["bucket", "id"]).to_batches()
+
+    return run
 
 
 def _links(table: pa.Table, size: int, least: float) -> pa.RecordBatch:
@@ -71,11 +94,11 @@ def _links(table: pa.Table, size: int, least: float) -> pa.RecordBatch:
         table.column(c).to_numpy() for c in ("id", "copies", "part", "bucket", "part_a", "part_b")
     )
     unit = _unit_rows(table.column("vector").combine_chunks(), size)
-    signatures = np.frombuffer(b"".join(table.column("signatures").to_pylist()), dtype="<u2").reshape(len(ids), -1)
+    signs = _signs(table)
     links, forest = np.zeros(len(ids), dtype=np.int64), Forest(len(ids))
     for left, right in pairs_within(first):
         counts = (part_a[left] == part_b[left]) | (part[left] != part[right])
-        counts &= (signatures[left] == signatures[right]).argmax(axis=1) == bucket[left] >> SIGNS
+        counts &= (signs[left] == signs[right]).argmax(axis=1) == bucket[left] >> SIGNS
         left, right = left[counts], right[counts]
         near = np.einsum("ij,ij->i", unit[left], unit[right]) >= least
         left, right = left[near], right[near]
@@ -115,23 +138,28 @@ def near_duplicate_vectors(
     spark = vectors.sparkSession
     given = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(label).cast("long").alias("label"), F.col(embedding).alias("vector"))
     usable = given.where(comparable(F.col("vector")) & F.col("label").isNotNull() & F.col("id").isNotNull())
-    alike = usable.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    alike = usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    kind = vectors.schema[embedding].dataType.simpleString()
+    alike = alike.select("label", F.size("vector").alias("size"), "id", "copies", "vector")
+    alike = alike.mapInArrow(_add_signs, f"label long, size int, id long, copies long, vector {kind}, signs array<smallint>")
     alike = write_table(alike, new_run_dir(spark, "vectors"))
 
-    kind = vectors.schema[embedding].dataType.simpleString()
-    schema = f"label long, size int, bucket long, id long, copies long, vector {kind}, signatures binary"
-    hashed = alike.select("label", F.size("vector").alias("size"), F.col("first").alias("id"), "copies", "vector")
-    hashed = hashed.mapInArrow(_signatures, schema)
-    dealt = comparable_groups(hashed, KEYS[:3], "id", group_limit)
+    buckets = alike.select("label", "size", "id", "signs", F.posexplode("signs").alias("table", "sign"))
+    buckets = buckets.select("label", "size", (F.col("table") * F.lit(1 << SIGNS) + F.col("sign")).alias("bucket"), "id", "signs")
+    likely = comparable_groups(buckets, KEYS[:3], "id", group_limit).mapInArrow(
+        _likely(most_differing_signs(least_cosine)), "bucket int, id long"
+    )
+    likely = write_table(likely.distinct(), new_run_dir(spark, "likely-vectors"))
+    dealt = comparable_groups(likely.join(alike, "id"), KEYS[:3], "id", group_limit)
     found = write_table(dealt.mapInArrow(_compare(least_cosine), "a long, b long, links long"), new_run_dir(spark, "vector-links"))
 
-    roots = connected_components(found.select("a", "b")).select(F.col("node").alias("first"), "root")
-    links = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
-    groups = alike.join(links, "first", "left").join(roots, "first", "left").select(
+    roots = connected_components(found.select("a", "b")).select(F.col("node").alias("id"), "root")
+    links = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
+    groups = alike.join(links, "id", "left").join(roots, "id", "left").select(
         "label",
         "vector",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("root", "first").alias("component_id"),
+        F.coalesce("root", "id").alias("component_id"),
     )
     result = given.join(groups, ["label", "vector"], "left").select(
         F.col("id").alias(vec_id),

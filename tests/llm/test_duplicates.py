@@ -82,6 +82,14 @@ def test_vector_links_match_all_pairs(spark, limit):
     assert {tuple(r) for r in found} == want and len(found) == len(rows)
 
 
+def test_vectors_of_an_empty_table_and_extra_columns(spark):
+    schema = "vec_id long, embedding array<float>, label int, size int, id string, bucket int"
+    assert embeddings.near_duplicate_vectors(spark.createDataFrame([], schema)).count() == 0
+    rows = [(4, [1.0, 2.0], 1, 9, "x", 0), (3, [2.0, 4.0], 1, 9, "x", 0), (3, [2.0, 4.0], 1, 9, "x", 0), (None, [1.0, 2.0], 1, 9, "x", 0)]
+    found = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(map(tuple, found), key=str) == [(3, 2, 3, True), (3, 2, 3, True), (4, 2, 3, False), (None, 0, None, False)]
+
+
 def plain_removal(texts, length):
     """Per text what is left, and the number of removed runs."""
     times = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -181,6 +182,54 @@ def test_token_files_are_read_across_blocks(spark, tmp_path):
         assert got == [("a", 0, 0, 2), ("a", 1, 3, 0), ("a", 2, 4, 3), ("b", 0, 0, 6)]
 
 
+def test_numbered_documents_in_token_files(spark, tmp_path):
+    """Numbers of two ids before each document; the last file ends within a number."""
+    high = 40_000
+    ids = [0, 7, 5, 5, 5, high, 1, 2, high, 3, 0, 6, high]
+    (tmp_path / "a").write_bytes(np.array(ids, dtype="<u2").tobytes())
+    (tmp_path / "b").write_bytes(np.array([2], dtype="<u2").tobytes())
+    for block in (1, 3, 4, 100):
+        found = token_counts.count_document_tokens(spark, str(tmp_path), separator=high, digits=2, block=block).collect()
+        got = sorted((r.file[-1], r.document, r.number, r.n_tokens) for r in found)
+        assert got == [("a", 0, 7, 3), ("a", 1, (1 << 15) + 2, 0), ("a", 2, 3 << 15, 1), ("b", 0, 2 << 15, 0)]
+    (tmp_path / "none").mkdir()
+    assert token_counts.count_document_tokens(spark, f"{tmp_path}/none", separator=high).count() == 0
+
+
+def test_base_statistics_equal_a_plain_count(spark, docs, rows):
+    """Odd rows and made-up texts with repeated lines, symbols and repeated runs of words."""
+    more = ["a b\na b\n\n \nc", "one two three four five six " * 3, "#*$ %&|<> é", "x\ty\x0bz\xa0w"]
+    texts = {r[0]: r[1] or "" for r in rows} | dict(enumerate(more, 100))
+    given = docs.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(more, 100)), "doc_id long, text string").sort("doc_id"))
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    for r in rules.judge_quality(given, labels).collect():
+        text = texts[r.doc_id]
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+        again = {i + k for i in range(len(words) - 4) if windows[tuple(words[i : i + 5])] > 1 for k in range(5)}
+        want = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(again))
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want
+        assert r.base_failed == (len(words) < 10 or 100 * len(again) > 20 * len(words)) and not (r.base_failed and r.kept)
+
+
+def test_targets_follow_the_weights(spark):
+    """Made-up sources of very different sizes, so that some targets are capped and their excess is shared again."""
+    sizes = {"a": 1000, "b": 40, "c": 300, "d": 10, None: 200}
+    rows = [(i, "w " * 10, source) for i, source in enumerate(s for s, n in sizes.items() for _ in range(n // 10))]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    weights = dict(zip(["a", "b", "c", "d", None], [3, 1, 2, 3, 1]))
+    want, open_sources, left = {}, set(sizes), 1.5 * sum(sizes.values())
+    while open_sources:
+        share = left / sum(weights[s] for s in open_sources)
+        full = {s for s in open_sources if share * weights[s] > 2 * sizes[s]}
+        want |= {s: 2 * sizes[s] if full else share * weights[s] for s in full or open_sources}
+        left -= sum(want[s] for s in full)
+        open_sources = open_sources - full if full else set()
+    source_of = {i: source for i, _, source in rows}
+    assert {(source_of[r.doc_id], round(r.target, 6)) for r in found} == {(s, round(t, 6)) for s, t in want.items()}
+
+
 def test_empty_tables_give_empty_results(spark, empty, model_file):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     results = [
