@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.labels import normalise_status
-from curbside.jobs.common import CLEAN_REQUESTS_SQL, change_feed, clean_table, raw_log, with_clean_requests
+from curbside.jobs.common import CLEAN_REQUESTS_SQL, change_feed, clean_table, export_lines, raw_log, with_clean_requests
+from curbside.jobs.exports import write_export_clean_table
 from curbside.jobs.reports import RATIOS_BY_PICKUP_SLOT_SQL
 from curbside.operators.latest import keep_first
 from curbside.operators.outcomes import OUTCOME_COLUMNS, outcome_ratios
@@ -45,12 +46,12 @@ def last_changes(changes: DataFrame) -> DataFrame:
 
 
 def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored table with the feed's last changes applied."""
+    """The stored table with the feed's last changes applied, and ``changed``: whether the row comes from this feed."""
     cur = stored.select("request_id", F.struct(*STATE_COLUMNS).alias("cur"))
     new = last_changes(changes).select("request_id", F.struct(*STATE_COLUMNS).alias("new"))
     wins = F.col("cur").isNull() | (F.col("new.version_at") >= F.col("cur.version_at"))
-    merged = cur.join(new, "request_id", "full").select(F.when(wins, F.col("new")).otherwise(F.col("cur")).alias("row"))
-    return merged.select("row.*")
+    merged = cur.join(new, "request_id", "full").select(F.when(wins, F.col("new")).otherwise(F.col("cur")).alias("row"), F.coalesce(wins, F.lit(False)).alias("changed"))
+    return merged.select("row.*", "changed")
 
 
 def current_requests(state: DataFrame) -> DataFrame:
@@ -70,6 +71,20 @@ def request_updates_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_requests(merged)
 
 
+def request_complete_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One current table of all requests, from the log, the change feed and the CSV exports, with each row's ``source``.
+
+    An export only adds requests that neither the log nor the feed knows. Deleted requests are still rows of the
+    merged table, so they stay out too.
+    """
+    run = new_run_dir(spark, "request_complete_table")
+    _, merged = _store_and_merge(spark, base_dir, run)
+    exported = write_export_clean_table(export_lines(spark, base_dir), f"{run}/exports")
+    known = merged.where(~F.col("is_deleted")).select(*CLEAN_COLUMNS, F.when(F.col("changed"), F.lit("change")).otherwise(F.lit("log")).alias("source"))
+    added = exported.join(merged.select("request_id"), "request_id", "left_anti").select(*CLEAN_COLUMNS, F.lit("export").alias("source"))
+    return write_table(known.union(added), f"{run}/complete_requests")
+
+
 def corrected_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outcomes and ratios per slot and pickup point, before and after the change feed is applied."""
     keys = ["req_slot", "pickup_point"]

@@ -16,6 +16,7 @@ from curbside.functions.labels import CANCELLED, COMPLETED
 from curbside.functions.ratios import half_even_ratio
 from curbside.jobs.common import clean_table, roster, raw_log
 from curbside.operators.membership import keep_members
+from curbside.storage import new_run_dir, write_table
 
 
 def _status_count(label: str) -> Column:
@@ -188,3 +189,39 @@ FLEET_VS_INDEPENDENT_RATIOS_SQL = _grouped_sql(
     "LEFT JOIN",
 )
 DRIVER_TENURE_OUTCOMES_SQL = _grouped_sql("CAST(year(d.joined_on) AS INT)", "joined_year", "JOIN", drivers=True)
+
+
+def driver_cancel_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each driver's cancellations against those usual at the places and hours of their requests.
+
+    An index above 1 means more cancellations than places and hours explain. Requests are counted per driver,
+    place and hour once; the usual rates follow from these counts.
+    """
+    clean = clean_table(spark, base_dir).where(F.col("status").isin(COMPLETED, CANCELLED))
+    clean = clean.dropna(subset=["driver_id", "pickup_point", "req_hour"])
+    counts = clean.groupBy("driver_id", "pickup_point", "req_hour").agg(
+        F.count("*").alias("requests"), F.count_if(F.col("status") == F.lit(CANCELLED)).alias("cancelled")
+    )
+    counts = write_table(counts, f"{new_run_dir(spark, 'driver_cancel_index')}/counts")
+    usual = counts.groupBy("pickup_point", "req_hour").agg((F.sum("cancelled") / F.sum("requests")).alias("rate"))
+    drivers = counts.join(usual, ["pickup_point", "req_hour"]).groupBy("driver_id")
+    drivers = drivers.agg(
+        F.sum("requests").alias("requests"),
+        F.sum("cancelled").alias("cancelled"),
+        F.sum(F.col("requests") * F.col("rate")).alias("expected_cancelled"),
+    )
+    return drivers.withColumn("cancel_index", F.try_divide("cancelled", "expected_cancelled"))
+
+
+DRIVER_CANCEL_INDEX_SQL = """
+WITH requests AS (
+    SELECT driver_id, CAST(status = 'Cancelled' AS INT) AS cancelled,
+           avg(CAST(status = 'Cancelled' AS INT)) OVER (PARTITION BY pickup_point, req_hour) AS usual
+    FROM clean_requests
+    WHERE status IN ('Trip Completed', 'Cancelled')
+      AND driver_id IS NOT NULL AND pickup_point IS NOT NULL AND req_hour IS NOT NULL
+)
+SELECT driver_id, count(*) AS requests, CAST(sum(cancelled) AS BIGINT) AS cancelled, sum(usual) AS expected_cancelled,
+       sum(cancelled) / nullif(sum(usual), 0) AS cancel_index
+FROM requests GROUP BY driver_id
+"""

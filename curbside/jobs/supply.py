@@ -1,4 +1,4 @@
-"""Where the cars are: cars arriving at and leaving each point, and what drivers do after a drop-off.
+"""Where the cars are: cars arriving at and leaving each point, how many are needed, and where drivers stand idle.
 
 A ride from the City ends at the Airport and the other way round, so the log
 shows where each driver is after a trip.
@@ -128,3 +128,115 @@ SELECT end_point, drop_slot, count(*) AS trips, count_if(leg = 'stopped')::BIGIN
        quantile_cont(wait, 0.5) FILTER (WHERE leg = 'waited') AS median_wait_minutes
 FROM legs GROUP BY ALL
 """
+
+
+def cars_needed_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per date and point: its requests, and the cars that must stand there at midnight to serve all of them, or the trips made.
+
+    A request that was not served would have taken as long as the median trip from its point. Departures and
+    arrivals are added up per second first, so the running balance of a day has a bounded number of rows.
+    """
+    clean = clean_table(spark, base_dir).where(F.col("pickup_point").isNotNull() & F.col("request_ts").isNotNull())
+    is_trip = (F.col("status") == F.lit(COMPLETED)) & (F.col("drop_ts") >= F.col("request_ts"))
+    rides = clean.select("pickup_point", "request_ts", F.when(is_trip, F.col("drop_ts")).alias("drop_ts"))
+    rides = write_table(rides, f"{new_run_dir(spark, 'cars_needed_daily')}/rides")
+
+    # Of two middle durations, percentile_disc gives the shorter one.
+    usual = rides.groupBy("pickup_point").agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY drop_ts - request_ts)").alias("usual"))
+    free_at = F.coalesce("drop_ts", F.col("request_ts") + F.col("usual"))
+    same_day = F.coalesce(F.to_date(free_at) == F.to_date("request_ts"), F.lit(False))
+    trip = F.col("drop_ts").isNotNull().cast("int")
+    one, none = F.lit(1), F.lit(0)
+
+    def event(point: Column, at: Column, requests: Column, cars: Column) -> Column:
+        return F.struct(point.alias("point"), at.alias("at"), requests.alias("requests"), cars.alias("cars"), (cars * trip).alias("trip_cars"))
+
+    # A car that is not free on the same day still gives the other point a row for the date.
+    taken = event(F.col("pickup_point"), F.col("request_ts"), one, one)
+    freed = event(other_point("pickup_point"), F.when(same_day, free_at).otherwise(F.col("request_ts")), none, F.when(same_day, -one).otherwise(none))
+    events = rides.join(usual, "pickup_point").select(F.inline(F.array(taken, freed)))
+    moments = events.groupBy("point", "at").agg(*[F.sum(c).alias(c) for c in ("requests", "cars", "trip_cars")])
+    today = Window.partitionBy("point", F.to_date("at")).orderBy("at")
+    balance = moments.select(
+        F.to_date("at").alias("req_date"), "point", "requests", *[F.sum(c).over(today).alias(c) for c in ("cars", "trip_cars")]
+    )
+    return balance.groupBy("req_date", "point").agg(
+        F.sum("requests").alias("requests"),
+        F.greatest(F.max("trip_cars"), none).alias("cars_for_trips"),
+        F.greatest(F.max("cars"), none).alias("cars_for_all"),
+    )
+
+
+CARS_NEEDED_DAILY_SQL = """
+WITH rides AS (
+    SELECT pickup_point AS point, CASE pickup_point WHEN 'City' THEN 'Airport' ELSE 'City' END AS other, request_ts,
+           CASE WHEN status = 'Trip Completed' AND drop_ts >= request_ts THEN drop_ts END AS drop_ts
+    FROM clean_requests WHERE pickup_point IS NOT NULL AND request_ts IS NOT NULL
+),
+usual AS (SELECT point, quantile_disc(epoch(drop_ts - request_ts), 0.5) AS seconds FROM rides GROUP BY point),
+timed AS (SELECT r.*, coalesce(drop_ts, request_ts + to_seconds(seconds)) AS free_ts FROM rides r JOIN usual USING (point)),
+events AS (
+    SELECT CAST(request_ts AS DATE) AS req_date, point, request_ts AS moment, 1 AS cars, CAST(drop_ts IS NOT NULL AS INT) AS trip_cars FROM timed
+    UNION ALL
+    SELECT CAST(request_ts AS DATE), other, free_ts, -1, -CAST(drop_ts IS NOT NULL AS INT) FROM timed
+    WHERE CAST(free_ts AS DATE) = CAST(request_ts AS DATE)
+),
+balance AS (
+    SELECT req_date, point, sum(cars) OVER w AS cars, sum(trip_cars) OVER w AS trip_cars FROM events
+    WINDOW w AS (PARTITION BY req_date, point ORDER BY moment)
+),
+most AS (SELECT req_date, point, max(cars) AS cars, max(trip_cars) AS trip_cars FROM balance GROUP BY ALL),
+made AS (SELECT CAST(request_ts AS DATE) AS req_date, point, count(*) AS requests FROM rides GROUP BY ALL)
+SELECT d.req_date, p.point, coalesce(requests, 0) AS requests,
+       CAST(greatest(coalesce(trip_cars, 0), 0) AS BIGINT) AS cars_for_trips, CAST(greatest(coalesce(cars, 0), 0) AS BIGINT) AS cars_for_all
+FROM (SELECT DISTINCT req_date FROM made) d CROSS JOIN (VALUES ('City'), ('Airport')) p(point)
+LEFT JOIN made USING (req_date, point) LEFT JOIN most USING (req_date, point)
+"""
+
+
+def no_car_idle_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per request that found no car: how many drivers stood idle at its pickup point at that time.
+
+    A driver is idle from a drop-off until their next trip is requested, for two hours at most. Drivers becoming
+    idle and ceasing to be are added up per point and second, and a running total gives the number at any time.
+    """
+    run = new_run_dir(spark, "no_car_idle_drivers")
+    clean = clean_table(spark, base_dir).where(F.col("pickup_point").isNotNull() & F.col("request_ts").isNotNull())
+    clean = write_table(clean.select("request_id", "pickup_point", "driver_id", "status", "request_ts", "drop_ts"), f"{run}/requests")
+    unserved = clean.where(F.col("status") == F.lit(NO_CARS)).select("request_id", "pickup_point", "request_ts")
+
+    trips = completed_trips(clean).where(F.col("drop_ts") >= F.col("request_ts"))
+    trips = sequence_scan(trips, ["driver_id"], ["request_ts", "request_id"], carry=["request_ts"])
+    latest = F.col("drop_ts") + F.make_dt_interval(mins=F.lit(LONGEST_WAIT_MINUTES))
+    leaves = F.coalesce(F.col("next_request_ts") <= latest, F.lit(False))  # for a trip, from that moment on
+    idle = trips.where(F.col("next_request_ts").isNull() | (F.col("next_request_ts") > F.col("drop_ts")))
+
+    def event(at: Column, now: Column, after: Column) -> Column:
+        return F.struct(at.alias("request_ts"), now.alias("now"), after.alias("after"))
+
+    none = F.lit(0)
+    starts = event(F.col("drop_ts"), F.lit(1), none)
+    ends = event(F.when(leaves, F.col("next_request_ts")).otherwise(latest), -leaves.cast("int"), leaves.cast("int") - 1)
+    events = idle.select(other_point("pickup_point").alias("pickup_point"), F.inline(F.array(starts, ends)))
+    events = events.union(unserved.select("pickup_point", "request_ts", none, none))
+    moments = events.groupBy("pickup_point", "request_ts").agg(F.sum("now").alias("now"), F.sum("after").alias("after"))
+    moments = write_table(moments, f"{run}/moments")
+    totals = sequence_scan(moments, ["pickup_point"], ["request_ts"], sums={"total": F.col("now") + F.col("after")})
+    totals = totals.select("pickup_point", "request_ts", (F.col("total") - F.col("after")).alias("idle_drivers"))
+    return unserved.join(totals, ["pickup_point", "request_ts"]).select("request_id", "pickup_point", "request_ts", "idle_drivers")
+
+
+NO_CAR_IDLE_DRIVERS_SQL = """
+WITH trips AS (
+    SELECT driver_id, CASE pickup_point WHEN 'City' THEN 'Airport' ELSE 'City' END AS end_point, drop_ts,
+           lead(request_ts) OVER (PARTITION BY driver_id ORDER BY request_ts, request_id) AS next_ts
+    FROM clean_requests
+    WHERE status = 'Trip Completed' AND driver_id IS NOT NULL AND pickup_point IS NOT NULL AND drop_ts >= request_ts
+)
+SELECT r.request_id, r.pickup_point, r.request_ts, count(DISTINCT t.driver_id) AS idle_drivers
+FROM clean_requests r LEFT JOIN trips t
+  ON t.end_point = r.pickup_point AND t.drop_ts <= r.request_ts AND r.request_ts <= t.drop_ts + INTERVAL 2 HOUR
+ AND r.request_ts < coalesce(t.next_ts, TIMESTAMP '9999-01-01')
+WHERE r.status = 'No Cars Available' AND r.pickup_point IS NOT NULL AND r.request_ts IS NOT NULL
+GROUP BY ALL
+"""

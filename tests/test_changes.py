@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from curbside.jobs import changes, quality
+from curbside.jobs import changes, exports, quality
 from curbside.jobs.common import change_feed, clean_table, raw_log, roster
 
 
@@ -46,6 +46,17 @@ def test_report_with_and_without_corrections(spark, sample_dir):
     assert (same.cancelled_before, same.cancelled_after) == (1, 1)
 
 
+def test_complete_table_adds_exported_requests_only(spark, sample_dir):
+    complete = changes.request_complete_table(spark, sample_dir)
+    sources = {r.request_id: r.source for r in complete.collect()}
+    assert complete.count() == len(sources) and 10 not in sources  # deleted
+    assert (sources[3], sources[6], sources[500]) == ("change", "log", "change")
+    assert _rows(complete.where("source != 'export'").drop("source")) == _rows(changes.request_updates_merge(spark, sample_dir))
+    seen = {r.request_id for table in (raw_log(spark, sample_dir), change_feed(spark, sample_dir)) for r in table.collect()}
+    exported = {tuple(r) for r in exports.export_clean_table(spark, sample_dir).collect() if r.request_id not in seen}
+    assert exported and {tuple(r) for r in complete.where("source = 'export'").drop("source").collect()} == exported
+
+
 def test_quality_gate_splits_accepted_and_quarantined(spark, sample_dir):
     checked = quality.checked_records(raw_log(spark, sample_dir), roster(spark, sample_dir)).cache()
     total = raw_log(spark, sample_dir).count()

@@ -94,6 +94,9 @@ CASES = {
     "outcome_association": (association.outcome_association, W(association.OUTCOME_ASSOCIATION_SQL)),
     "car_balance_hourly": (supply.car_balance_hourly, W(supply.CAR_BALANCE_HOURLY_SQL)),
     "driver_next_leg": (supply.driver_next_leg, W(supply.DRIVER_NEXT_LEG_SQL)),
+    "cars_needed_daily": (supply.cars_needed_daily, W(supply.CARS_NEEDED_DAILY_SQL)),
+    "no_car_idle_drivers": (supply.no_car_idle_drivers, W(supply.NO_CAR_IDLE_DRIVERS_SQL)),
+    "driver_cancel_index": (drivers.driver_cancel_index, W(drivers.DRIVER_CANCEL_INDEX_SQL)),
 }
 
 TABLES = ("ride_requests", "request_updates", "request_exports", "drivers")

@@ -1,4 +1,4 @@
-"""Car balance, next legs and association on requests whose results can be worked out by hand.
+"""Car balance, cars needed, idle drivers, next legs, cancel index and association on requests whose results can be worked out by hand.
 
 All requests are made up for the tests.
 """
@@ -9,7 +9,7 @@ import datetime as dt
 
 import pytest
 
-from curbside.jobs import association, profiling, supply
+from curbside.jobs import association, drivers, profiling, supply
 from curbside.streaming.requests import RAW_REQUEST_SCHEMA
 
 DONE, LOST, NONE = "Trip Completed", "Cancelled", "No Cars Available"
@@ -69,6 +69,44 @@ def test_what_drivers_do_after_a_drop_off(spark, log):
     }
 
 
+def test_cars_needed_to_serve_everyone(spark, log):
+    base = log(
+        ("City", 1, DONE, "08:00", "04-03-2025 09:00"),
+        ("City", 2, DONE, "08:10", "04-03-2025 08:40"),  # of the two trips the shorter counts as usual
+        ("City", None, NONE, "08:20", None),  # would arrive at 08:50
+        ("Airport", 1, DONE, "09:00", "05-03-2025 00:30"),  # leaves as the first car arrives; ends on another day
+        ("Airport", None, NONE, "08:40", None),
+        (None, 3, DONE, "09:40", "04-03-2025 10:10"),
+    )
+    day = dt.date(2025, 3, 4)
+    assert {tuple(r) for r in supply.cars_needed_daily(spark, base).collect()} == {(day, "City", 3, 2, 3), (day, "Airport", 2, 0, 0)}
+
+
+def test_drivers_idle_when_no_car_was_found(spark, log):
+    base = log(
+        ("City", 1, DONE, "06:00", "04-03-2025 07:00"),  # idle at the Airport until 08:00
+        ("Airport", 1, DONE, "08:00", "04-03-2025 08:30"),
+        ("City", 2, DONE, "06:30", "04-03-2025 07:30"),  # idle there until 09:30
+        ("City", 3, LOST, "06:30", None),
+        *[("Airport", None, NONE, t, None) for t in ("06:59", "07:00", "07:30", "08:00", "09:30", "09:31")],
+        ("City", None, NONE, "08:30", None),
+        ("City", None, NONE, None, None),
+    )
+    found = sorted((r.request_id, r.idle_drivers) for r in supply.no_car_idle_drivers(spark, base).collect())
+    assert found == list(zip(range(5, 12), [0, 1, 2, 1, 1, 0, 1]))
+
+
+def test_cancellations_against_the_usual_rate(spark, log):
+    """Half of the City's requests at eight are cancelled, none of the Airport's."""
+    base = log(
+        *[("City", 1, LOST, "08:00", None)] * 2,
+        *[("City", 2, DONE, "08:30", "04-03-2025 09:00")] * 2,
+        ("Airport", 3, DONE, "08:30", "04-03-2025 09:00"),
+        ("City", None, LOST, "08:00", None),
+    )
+    assert {tuple(r) for r in drivers.driver_cancel_index(spark, base).collect()} == {(1, 2, 2, 1.0, 2.0), (2, 2, 0, 1.0, 0.0), (3, 1, 0, 0.0, None)}
+
+
 def test_association_of_known_tables(spark, log):
     """The City always fails and the Airport never does; hours say nothing; all requests are on one weekday."""
     requests = [("City", 1, LOST, t, None) for t in ("08:00", "12:00") for _ in range(5)]
@@ -86,7 +124,7 @@ def test_association_of_known_tables(spark, log):
 
 def test_log_without_requests(spark, log):
     base = log()
-    for job in (supply.car_balance_hourly, supply.driver_next_leg, association.outcome_association):
+    for job in (supply.car_balance_hourly, supply.driver_next_leg, supply.cars_needed_daily, supply.no_car_idle_drivers, association.outcome_association):
         assert job(spark, base).count() == 0
 
 
