@@ -19,13 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.labels import normalise_status
+from curbside.functions.labels import CANCELLED, COMPLETED, NO_CARS, normalise_status
 from curbside.jobs.common import CLEAN_REQUESTS_SQL, change_feed, clean_table, export_lines, raw_log, with_clean_requests
 from curbside.jobs.exports import write_export_clean_table
 from curbside.jobs.reports import RATIOS_BY_PICKUP_SLOT_SQL
 from curbside.operators.latest import keep_first
 from curbside.operators.outcomes import OUTCOME_COLUMNS, outcome_ratios
-from curbside.plans.clean import CLEAN_COLUMNS, latest_records, to_clean_columns
+from curbside.plans.clean import CLEAN_COLUMNS, latest_first_order, latest_records, to_clean_columns
 from curbside.storage import new_run_dir, write_table
 
 STATE_COLUMNS = (*CLEAN_COLUMNS, "version_at", "is_deleted")
@@ -100,6 +100,47 @@ def corrected_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return both.select(*keys, *[F.col(f"{w}.{m}").alias(f"{m}_{w}") for w in ("before", "after") for m in measures])
 
 
+def versions_by_day(log: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per request and date on which news of it came: the version that held at the end of that date.
+
+    The latest version holds, a change before a log record of the same time. ``req_date`` is NULL for a deleted
+    request and for one without a request time.
+    """
+    logged = log.withColumn("reported_on", F.to_date("received_at"))
+    logged = to_clean_columns(keep_first(logged, ["request_id", "reported_on"], latest_first_order()), ("reported_on", "received_at"))
+    changed = changes.withColumn("reported_on", F.to_date("updated_at"))
+    changed = keep_first(changed, ["request_id", "reported_on"], [F.col("updated_at").desc(), F.col("update_id").desc()])
+    changed = to_clean_columns(changed, ("reported_on", "updated_at", "change_kind"))
+    day = F.to_date("request_ts")
+    both = logged.select("request_id", "reported_on", F.col("received_at").alias("at"), F.lit(0).alias("source"), day.alias("req_date"), "status")
+    kept_day = F.when(F.col("change_kind") != F.lit("delete"), day)
+    both = both.union(changed.select("request_id", "reported_on", "updated_at", F.lit(1), kept_day, "status"))
+    return keep_first(both, ["request_id", "reported_on"], [F.col("at").desc(), F.col("source").desc()])
+
+
+def daily_report_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each day's outcome counts changed as late records and corrections came in.
+
+    A new version of a request adds it to its day and takes the version before away. These differences are summed
+    per day and date of the news, and a running sum over the dates gives the figures.
+    """
+    versions = versions_by_day(raw_log(spark, base_dir), change_feed(spark, base_dir))
+    before = F.lag(F.struct("req_date", "status")).over(Window.partitionBy("request_id").orderBy("reported_on"))
+    versions = versions.withColumn("before", before)
+    new = F.struct("req_date", "status", F.lit(1).alias("change"))
+    old = F.struct("before.req_date", "before.status", F.lit(-1).alias("change"))
+    moves = versions.select("reported_on", F.inline(F.array(new, old))).where(F.col("req_date").isNotNull())
+    outcomes = {"completed": COMPLETED, "cancelled": CANCELLED, "no_cars": NO_CARS}
+    figures = ["requests", *outcomes]
+    news = moves.groupBy("req_date", "reported_on").agg(
+        F.sum("change").alias("requests"),
+        *[F.sum(F.when(F.col("status") == F.lit(label), F.col("change")).otherwise(0)).alias(n) for n, label in outcomes.items()],
+    )
+    news = news.where(" OR ".join(f"{n} != 0" for n in figures))
+    so_far = Window.partitionBy("req_date").orderBy("reported_on")
+    return news.select("req_date", "reported_on", *[F.sum(n).over(so_far).alias(n) for n in figures])
+
+
 def version_history(log_versions: DataFrame, changes: DataFrame) -> DataFrame:
     """Dated versions of every request from its clean log row and its changes.
 

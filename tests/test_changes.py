@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from curbside.jobs import changes, exports, quality
 from curbside.jobs.common import change_feed, clean_table, raw_log, roster
+from curbside.plans.clean import clean_requests
 
 
 def _rows(df):
@@ -57,6 +58,24 @@ def test_complete_table_adds_exported_requests_only(spark, sample_dir):
     assert exported and {tuple(r) for r in complete.where("source = 'export'").drop("source").collect()} == exported
 
 
+def test_daily_figures_equal_those_of_what_was_known(spark, sample_dir):
+    """On each date the last revisions equal the counts over the records and changes that had come by then."""
+    log, feed = raw_log(spark, sample_dir), change_feed(spark, sample_dir)
+    revisions = sorted(tuple(r) for r in changes.daily_report_revisions(spark, sample_dir).collect())
+    dates = sorted({r[1] for r in revisions})
+    assert len(revisions) == len({r[:2] for r in revisions})
+    for date in {*dates[:3], dates[len(dates) // 2], dates[-1]}:
+        known = clean_requests(log.where(F.to_date("received_at") <= F.lit(date)), keep_received_at=True)
+        merged = changes.merge_changes(changes.stored_state(known), feed.where(F.to_date("updated_at") <= F.lit(date)))
+        counts = changes.current_requests(merged).groupBy(F.to_date("request_ts").alias("day")).agg(
+            F.count("*"), *[F.count_if(F.col("status") == F.lit(s)) for s in ("Trip Completed", "Cancelled", "No Cars Available")]
+        )
+        latest = {day: tuple(figures) for day, on, *figures in revisions if on <= date}
+        assert {d: f for d, f in latest.items() if any(f)} == {r[0]: tuple(r)[1:] for r in counts.collect() if r[0]}
+    for (day, _, *old), (next_day, _, *new) in zip(revisions, revisions[1:]):
+        assert day != next_day or old != new
+
+
 def test_quality_gate_splits_accepted_and_quarantined(spark, sample_dir):
     checked = quality.checked_records(raw_log(spark, sample_dir), roster(spark, sample_dir)).cache()
     total = raw_log(spark, sample_dir).count()

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import glob
 import os
+from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
+from curbside.functions.masking import masked_number
 from curbside.jobs import exports, profiling
-from curbside.jobs.common import export_lines
+from curbside.jobs.common import clean_table, export_lines
 from curbside.plans.master import master_table
 from curbside.sources.exports import TYPED_COLUMNS, classified_lines, quarantine, read_export_files, typed_rows
 from curbside.streaming.exports import ingest_export_stream
@@ -64,6 +69,29 @@ def test_report_run_on_csv_files(spark, sample_dir, tmp_path):
     assert {"clean_requests", "quarantine", "master_table", "ratios_by_pickup_slot", "chart_status_by_slot"} <= written
 
 
+def test_published_files_hide_numbers_only(spark, sample_dir):
+    def text(ts):
+        return ts and ts.strftime("%d-%m-%Y %H:%M:%S")
+
+    clean = clean_table(spark, sample_dir).collect()
+    published = exports.masked_csv_export(spark, sample_dir).collect()
+    assert Counter((r.pickup_point, r.status, r.request_timestamp, r.drop_timestamp) for r in published) == Counter(
+        (r.pickup_point, r.status, text(r.request_ts), text(r.drop_ts)) for r in clean
+    )
+    assert len({r.request_id for r in published}) == len(clean) and min(r.request_id for r in published) > 0
+    assert not {r.request_id for r in published} & {r.request_id for r in clean}
+    drivers = [Counter(r.driver_id for r in rows) for rows in (clean, published)]
+    assert drivers[0][None] == drivers[1][None] and sorted(drivers[0].values()) == sorted(drivers[1].values())
+
+
+def test_masks_never_meet(spark):
+    ids = spark.range(20_000).union(spark.range(2**62 - 1000, 2**62)).select(F.col("id"), masked_number(F.col("id"), "a").alias("mask"))
+    assert ids.where("mask > 0").select("mask").distinct().count() == 21_000
+    assert ids.where(masked_number(F.col("id"), "b") == F.col("mask")).isEmpty()
+    with pytest.raises(Exception, match="cannot be masked"):
+        spark.range(-1, 0).select(masked_number(F.col("id"), "a")).collect()
+
+
 def test_feed_summary(spark, sample_dir):
     rows = {r.export_file: tuple(r)[1:] for r in exports.export_quarantine_summary(spark, sample_dir).collect()}
     assert rows == {F1: (12, 5, 3, 4), F2: (5, 3, 1, 1)}
