@@ -35,6 +35,12 @@ def test_parse_day_first(spark):
     assert got == cases
 
 
+def test_parsed_times_are_cheap_to_filter_on(spark):
+    """Spark repeats the expression in every condition, so it may name its text only twice."""
+    parsed = spark.sql("SELECT '' AS raw_text FROM range(2)").select(parse_day_first("raw_text").alias("ts"))
+    assert parsed._jdf.queryExecution().analyzed().toString().split("+-")[0].count("raw_text") == 2
+
+
 def test_time_slots_and_features(spark):
     rows = [(dt.datetime(2025, 3, 3, h, m, s),) for h, m, s in [(0, 0, 0), (2, 59, 59), (3, 0, 0), (23, 59, 59)]]
     df = spark.createDataFrame(rows + [(None,)], "ts timestamp_ntz")
