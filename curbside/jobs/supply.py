@@ -13,6 +13,7 @@ from curbside.functions.labels import AIRPORT, CITY, COMPLETED, NO_CARS
 from curbside.functions.timestamps import hour_start, minutes_between, time_slot
 from curbside.jobs.common import clean_table
 from curbside.jobs.timeline import completed_trips
+from curbside.operators.membership import stored_keys
 from curbside.operators.sequence import sequence_scan
 from curbside.storage import new_run_dir, write_table
 
@@ -154,7 +155,8 @@ def cars_needed_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     # A car that is not free on the same day still gives the other point a row for the date.
     taken = event(F.col("pickup_point"), F.col("request_ts"), one, one)
     freed = event(other_point("pickup_point"), F.when(same_day, free_at).otherwise(F.col("request_ts")), none, F.when(same_day, -one).otherwise(none))
-    events = rides.join(usual, "pickup_point").select(F.inline(F.array(taken, freed)))
+    # Stored, so Spark knows that there are two rows and broadcasts them: the rides have two keys, two tasks' worth in a shuffle.
+    events = rides.join(stored_keys(usual), "pickup_point").select(F.inline(F.array(taken, freed)))
     moments = events.groupBy("point", "at").agg(*[F.sum(c).alias(c) for c in ("requests", "cars", "trip_cars")])
     today = Window.partitionBy("point", F.to_date("at")).orderBy("at")
     balance = moments.select(

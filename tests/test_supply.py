@@ -82,6 +82,18 @@ def test_cars_needed_to_serve_everyone(spark, log):
     assert {tuple(r) for r in supply.cars_needed_daily(spark, base).collect()} == {(day, "City", 3, 2, 3), (day, "Airport", 2, 0, 0)}
 
 
+def test_rides_are_not_shuffled_by_their_two_points(spark, log):
+    base = log(*[(("City", "Airport")[i % 2], i, DONE, f"{i % 24:02}:{i % 60:02}", f"05-03-2025 {i % 23:02}:{i % 59:02}") for i in range(3000)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "3000")  # so that the rides count as a large table
+    try:
+        needed = supply.cars_needed_daily(spark, base)
+        assert sum(r.requests for r in needed.collect()) == 3000
+        plan = needed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_drivers_idle_when_no_car_was_found(spark, log):
     base = log(
         ("City", 1, DONE, "06:00", "04-03-2025 07:00"),  # idle at the Airport until 08:00
