@@ -46,6 +46,12 @@ def test_repartitioning_the_input_changes_nothing(spark, sample_dir):
     assert a == b
 
 
+def test_log_is_not_sorted_before_it_is_shuffled(spark, sample_dir):
+    """A sort there would hold a whole input split in memory to drop the few records that are replaced."""
+    plan = clean_requests(spark.read.parquet(f"{sample_dir}/ride_requests.parquet"))._jdf.queryExecution().sparkPlan().toString()
+    assert "Sort" not in plan.split("Exchange")[-1] and "WindowGroupLimit" not in plan.split("Exchange")[-1]
+
+
 def test_sequence_scan_equals_whole_key_window(spark, sample_dir):
     rows = clean_table(spark, sample_dir).where(F.col("request_ts").isNotNull() & F.col("pickup_point").isNotNull())
     rows = rows.select("pickup_point", "request_id", "request_ts", (F.col("status") == "No Cars Available").cast("int").alias("x"))
