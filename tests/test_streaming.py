@@ -70,6 +70,15 @@ def test_dedupe_keeps_first_record(spark, sample_dir):
     assert len(got) == len({r[0] for r in REQUESTS})
 
 
+def test_stored_log_is_not_sorted_before_it_is_shuffled(spark):
+    run = _local(new_run_dir(spark, "test-dedupe-plan"))
+    _land(f"{run}/landing", REQUESTS, 2)
+    first = rs.dedupe_requests(spark, f"{run}/landing", f"{run}/out")
+    assert first.count() == len({r[0] for r in REQUESTS})
+    before_shuffle = first._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    assert "Sort" not in before_shuffle and "WindowGroupLimit" not in before_shuffle
+
+
 def test_hourly_windows_count_first_records_in_time(spark):
     """Three requests of one hour: on time, at the last moment and late. The second is sent again later."""
     run = _local(new_run_dir(spark, "test-windows"))
