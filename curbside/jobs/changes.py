@@ -75,10 +75,12 @@ def request_complete_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current table of all requests, from the log, the change feed and the CSV exports, with each row's ``source``.
 
     An export only adds requests that neither the log nor the feed knows. Deleted requests are still rows of the
-    merged table, so they stay out too.
+    merged table, so they stay out too. The feed is merged into the log's clean rows while these still lie by
+    request, so the log is shuffled and written once.
     """
     run = new_run_dir(spark, "request_complete_table")
-    _, merged = _store_and_merge(spark, base_dir, run)
+    stored = stored_state(clean_table(spark, base_dir, keep_received_at=True))
+    merged = write_table(merge_changes(stored, change_feed(spark, base_dir)), f"{run}/merged_requests")
     exported = write_export_clean_table(export_lines(spark, base_dir), f"{run}/exports")
     known = merged.where(~F.col("is_deleted")).select(*CLEAN_COLUMNS, F.when(F.col("changed"), F.lit("change")).otherwise(F.lit("log")).alias("source"))
     added = exported.join(merged.select("request_id"), "request_id", "left_anti").select(*CLEAN_COLUMNS, F.lit("export").alias("source"))

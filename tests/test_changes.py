@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import re
+
 from pyspark.sql import functions as F
 
 from curbside.jobs import changes, exports, quality
@@ -58,6 +61,13 @@ def test_complete_table_adds_exported_requests_only(spark, sample_dir):
     assert exported and {tuple(r) for r in complete.where("source = 'export'").drop("source").collect()} == exported
 
 
+def test_log_is_written_once_for_the_complete_table(spark, sample_dir):
+    """The log's clean rows go straight into the merge."""
+    (complete,) = {f.rsplit("/", 1)[0] for f in changes.request_complete_table(spark, sample_dir).inputFiles()}
+    run = re.sub("^file:/+", "/", complete.rsplit("/", 1)[0])
+    assert sorted(os.listdir(run)) == ["complete_requests", "exports", "merged_requests"]
+
+
 def test_daily_figures_equal_those_of_what_was_known(spark, sample_dir):
     """On each date the last revisions equal the counts over the records and changes that had come by then."""
     log, feed = raw_log(spark, sample_dir), change_feed(spark, sample_dir)
