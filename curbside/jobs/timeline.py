@@ -87,38 +87,29 @@ def driver_turnaround_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 def driver_overlapping_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per driver: completed trips and the number of trip pairs whose spans intersect.
 
-    A sweep over each driver's trip starts and ends: at a start, every trip
-    still open overlaps the new one. Ends sort before starts at the same
-    instant (spans exclude their end), zero-length trips add no events, and
-    the open count is a running sum from ``sequence_scan``, so the pair
-    count grows with the number of trips, never with pairs.
+    A sweep over each driver's trip starts and ends: at a start, every trip still open overlaps the new one. Ends
+    come before starts at the same instant (spans exclude their end), and a zero-length trip opens nothing. The
+    sweep runs within hours, so no driver has to fit into one task. An hour is then one row, and its starts also
+    meet the trips left open by the hours before it. The work grows with the number of trips, never with pairs.
     """
     trips = completed_trips(clean_table(spark, base_dir)).where(F.col("drop_ts") >= F.col("request_ts"))
-    trips = write_table(
-        trips.select("driver_id", "request_id", "request_ts", "drop_ts"),
-        f"{new_run_dir(spark, 'driver_overlapping_trips')}/trips",
-    )
-    counts = trips.groupBy("driver_id").agg(F.count(F.lit(1)).alias("trips"))
-    spans = trips.where(F.col("drop_ts") > F.col("request_ts")).select("driver_id", "request_id", "request_ts", "drop_ts")
-    events = spans.select(
-        "driver_id",
-        F.explode(
-            F.array(
-                F.struct(F.col("request_ts").alias("at"), F.lit(1).alias("kind"), "request_id"),
-                F.struct(F.col("drop_ts").alias("at"), F.lit(0).alias("kind"), "request_id"),
-            )
-        ).alias("e"),
-    ).select("driver_id", "e.at", "e.kind", "e.request_id")
-    delta = F.when(F.col("kind") == 1, F.lit(1)).otherwise(F.lit(-1))
-    swept = sequence_scan(events, ["driver_id"], ["at", "kind", "request_id"], sums={"open_after": delta})
-    pairs = (
-        swept.where(F.col("kind") == 1)
-        .groupBy("driver_id")
-        .agg(F.sum(F.col("open_after") - 1).cast("bigint").alias("overlapping_pairs"))
-    )
-    return counts.join(pairs, "driver_id", "left").select(
-        "driver_id", "trips", F.coalesce("overlapping_pairs", F.lit(0)).cast("bigint").alias("overlapping_pairs")
+    opens = (F.col("drop_ts") > F.col("request_ts")).cast("int")
+    start = F.struct(F.col("request_ts").alias("at"), opens.alias("change"), F.lit(1).alias("trips"))
+    end = F.struct(F.col("drop_ts").alias("at"), (-opens).alias("change"), F.lit(0).alias("trips"))
+    events = trips.select("driver_id", F.inline(F.array(start, end))).withColumn("hour", time_bucket("at", 3600))
+
+    this_hour = Window.partitionBy("driver_id", "hour").orderBy("at", "change").rowsBetween(Window.unboundedPreceding, -1)
+    starts = F.col("change") == 1
+    hours = events.withColumn("open", F.coalesce(F.sum("change").over(this_hour), F.lit(0))).groupBy("driver_id", "hour").agg(
+        F.sum("trips").alias("trips"),
+        F.sum("change").alias("change"),
+        F.count_if(starts).alias("starts"),
+        F.sum(F.when(starts, F.col("open")).otherwise(0)).alias("pairs"),
     )
+    earlier = Window.partitionBy("driver_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    left_open = F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    hours = hours.withColumn("pairs", F.col("pairs") + F.col("starts") * left_open)
+    return hours.groupBy("driver_id").agg(F.sum("trips").alias("trips"), F.sum("pairs").alias("overlapping_pairs"))
 
 
 def trips_in_progress_hourly(spark: SparkSession, base_dir: str) -> DataFrame:

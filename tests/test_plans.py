@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
 from collections import Counter
+from itertools import combinations
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,6 +15,7 @@ from curbside.jobs.common import clean_table
 from curbside.operators.sequence import sequence_scan
 from curbside.plans.clean import clean_requests
 from curbside.plans.master import MASTER_COLUMNS, master_table
+from curbside.streaming.requests import RAW_REQUEST_SCHEMA
 
 
 def _plan(df) -> str:
@@ -68,3 +72,19 @@ def test_sequence_scan_equals_whole_key_window(spark, sample_dir):
     )
     cols = ["pickup_point", "request_id", "prev_request_id", "next_request_id", "run"]
     assert Counter(map(tuple, scanned.select(*cols).collect())) == Counter(map(tuple, brute.select(*cols).collect()))
+
+
+def test_overlapping_trips_equal_pairs_counted_one_by_one(spark, tmp_path):
+    """Made-up trips of minutes to hours, over hours and midnight; some touch, some take no time."""
+    rng, start = random.Random(5), dt.datetime(2025, 3, 4, 20)
+    spans = []
+    for _ in range(300):
+        begin = start + dt.timedelta(minutes=5 * rng.randrange(100))
+        spans.append((rng.randrange(4), begin, begin + dt.timedelta(minutes=rng.choice([0, 5, 10, 60, 200]))))
+    rows = [(i, "City", d, "Trip Completed", f"{a:%d-%m-%Y %H:%M:%S}", f"{b:%d-%m-%Y %H:%M:%S}", start) for i, (d, a, b) in enumerate(spans)]
+    spark.createDataFrame(rows, RAW_REQUEST_SCHEMA).write.parquet(f"{tmp_path}/ride_requests.parquet")
+    pairs = Counter(x[0] for x, y in combinations(spans, 2) if x[0] == y[0] and max(x[1], y[1]) < min(x[2], y[2]))
+    expected = {(d, n, pairs[d]) for d, n in Counter(s[0] for s in spans).items()}
+    found = timeline.driver_overlapping_trips(spark, str(tmp_path))
+    assert {tuple(r) for r in found.collect()} == expected
+    assert "Join" not in _plan(found)  # one pass over the trips
