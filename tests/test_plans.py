@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from curbside.jobs import drivers, reports, timeline
 from curbside.jobs.common import clean_table
+from curbside.operators.latest import keep_first
 from curbside.operators.sequence import sequence_scan
 from curbside.plans.clean import clean_requests
 from curbside.plans.master import MASTER_COLUMNS, master_table
@@ -56,6 +57,21 @@ def test_log_is_not_sorted_before_it_is_shuffled(spark, sample_dir):
     assert "Sort" not in plan.split("Exchange")[-1] and "WindowGroupLimit" not in plan.split("Exchange")[-1]
 
 
+def test_partitions_to_sort_do_not_grow_with_the_table(spark):
+    """The session has 8 partitions, which would each hold 2,500 rows. The rows of a key stay together, also those of key 0."""
+    rows = spark.range(20000).select(F.when(F.col("id") < 2000, 0).otherwise(F.col("id")).alias("key"), F.xxhash64("id").alias("value"))
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+    try:
+        for name, size in small.items():
+            spark.conf.set(name, size)
+        got = keep_first(rows, ["key"], [F.col("value").asc()]).select("key", "value", F.spark_partition_id().alias("part")).collect()
+    finally:
+        for name in small:
+            spark.conf.unset(name)
+    assert {(r.key, r.value) for r in got} == {tuple(r) for r in rows.groupBy("key").agg(F.min("value")).collect()}
+    assert len(got) == 18001 and max(Counter(r.part for r in got).values()) < 1000
+
+
 def test_sequence_scan_equals_whole_key_window(spark, sample_dir):
     rows = clean_table(spark, sample_dir).where(F.col("request_ts").isNotNull() & F.col("pickup_point").isNotNull())
     rows = rows.select("pickup_point", "request_id", "request_ts", (F.col("status") == "No Cars Available").cast("int").alias("x"))
